@@ -120,7 +120,7 @@ class BoostingSettings:
     patience: int = 30
     seed: int = 42
     max_bins: int = 256
-    first_budget: int = 100
+    first_budget: int = 40
     loss: str = "squared_error"
     eval_metric: str = "rmse"
     extra: dict = field(default_factory=dict)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pmcast.config import FEATURES_15M, LABEL_15M, SPEC_1H, SPEC_15M, STEP_15M
 from pmcast.functions.timecols import calendar_columns
 from pmcast.operators.accuracy import persistence_errors
-from pmcast.operators.features import build_feature_table, latest_complete
+from pmcast.operators.features import build_feature_table as make_feature_table, latest_complete
 from pmcast.operators.ingest import curated_pm25, curated_weather
 from pmcast.operators.reports import daily_quantiles, weather_coverage
 from pmcast.operators.series import resample, series_features, series_gaps
@@ -76,14 +76,14 @@ def join_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 15-minute feature table built from the raw measurement and weather feeds."""
-    return build_feature_table(
+    return make_feature_table(
         curated_readings(spark, data_dir), curated_weather_rows(spark, data_dir), SPEC_15M
     )
 
 
 def hourly_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly variant: one-hour lag, six-hour mean and one-hour-ahead label."""
-    return build_feature_table(
+    return make_feature_table(
         curated_readings(spark, data_dir), curated_weather_rows(spark, data_dir), SPEC_1H
     )
 
@@ -248,3 +248,35 @@ FROM (
   SELECT *, row_number() OVER (PARTITION BY station_id ORDER BY ts DESC) AS rn FROM ft
   WHERE """ + " AND ".join(f"isfinite(CAST({c} AS DOUBLE))" for c in FEATURES_15M) + r"""
 ) WHERE rn = 1"""
+
+
+FEATURE_TABLE_COLUMNS = ["station_id", "ts", *FEATURES_15M, LABEL_15M]
+
+
+def write_feature_table(table: DataFrame, path: str) -> None:
+    """Write a feature table partitioned by UTC date, replacing only the dates it holds."""
+    from pmcast.functions.timecols import utc_date
+
+    (
+        table.withColumn("date", utc_date("ts"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("date")
+        .parquet(path)
+    )
+
+
+def written_feature_table(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
+    """Build the 15-minute feature table from the raw feeds, write it to ``path`` and read it back."""
+    write_feature_table(feature_table(spark, data_dir), path)
+    return spark.read.parquet(path).select(*FEATURE_TABLE_COLUMNS)
+
+
+def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and write the 15-minute feature table (partitioned by date) from the raw feeds."""
+    import hashlib
+
+    from pmcast.session import work_path
+
+    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return written_feature_table(spark, data_dir, work_path(spark, "feature_tables", tag))
