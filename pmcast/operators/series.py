@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pmcast.config import STEP_15M, SeriesSpec
+from pmcast.functions.stats import mean_and_std
 from pmcast.functions.timecols import MICROS_PER_SECOND, bucket_start, shift_seconds
 
 
@@ -50,7 +51,9 @@ def series_features(
     a lag of ``k`` steps is the value of bucket ``t - k * step`` (null if
     absent); the trailing mean and sample deviation cover the present buckets
     starting in ``(t - window_steps * step, t]``; the label is the value of
-    bucket ``t + horizon_steps * step``.
+    bucket ``t + horizon_steps * step``.  The window values are gathered per
+    row and reduced by :func:`pmcast.functions.stats.mean_and_std`, so the
+    statistics do not depend on the order in which partials were merged.
     """
     offsets = _shift_offsets(spec)
     step_us = spec.step_s * MICROS_PER_SECOND
@@ -67,17 +70,19 @@ def series_features(
         "_k",
         "_v",
     )
-    in_window = F.when(k.between(0, spec.window_steps - 1), v)
     aggs = [F.max(F.when(k == 0, v)).alias(value_col), F.count(F.when(k == 0, 1)).alias("_here")]
     if lags:
         aggs += [F.max(F.when(k == lag, v)).alias(name) for lag, name in spec.lags]
     if window:
-        aggs.append(F.avg(in_window).alias(spec.mean_name))
-        if spec.std_name:
-            aggs.append(F.stddev_samp(in_window).alias(spec.std_name))
+        aggs += [F.max(F.when(k == j, v)).alias(f"_w{j}") for j in range(spec.window_steps)]
     if label:
         aggs.append(F.max(F.when(k == -spec.horizon_steps, v)).alias(spec.label))
-    return shifted.groupBy("station_id", "ts").agg(*aggs).where(F.col("_here") > 0).drop("_here")
+    out = shifted.groupBy("station_id", "ts").agg(*aggs).where(F.col("_here") > 0).drop("_here")
+    if window:
+        mean, std = mean_and_std([F.col(f"_w{j}") for j in range(spec.window_steps)])
+        stats = [mean.alias(spec.mean_name)] + ([std.alias(spec.std_name)] if spec.std_name else [])
+        out = out.select("*", *stats).drop(*[f"_w{j}" for j in range(spec.window_steps)])
+    return out
 
 
 def series_gaps(series: DataFrame, step_s: int = STEP_15M) -> DataFrame:

@@ -46,6 +46,26 @@ def affected_buckets(new_readings: DataFrame, new_weather: DataFrame) -> DataFra
     return from_readings.unionByName(from_weather).distinct()
 
 
+def _differs(a, b, rel: float = 1e-12):
+    both_null = a.isNull() & b.isNull()
+    one_null = a.isNull() != b.isNull()
+    both_nan = F.isnan(a) & F.isnan(b)
+    close = F.abs(a - b) <= F.lit(rel) * F.greatest(F.abs(a), F.abs(b))
+    return ~both_null & (one_null | (~both_nan & ~F.coalesce(close | (a == b), F.lit(False))))
+
+
+def changed_rows(fresh: DataFrame, old: DataFrame) -> DataFrame:
+    """Rows of ``fresh`` that are new or differ from ``old`` beyond rounding noise."""
+    keys = ["station_id", "ts"]
+    values = [c for c in fresh.columns if c not in keys]
+    o = old.select(*keys, *[F.col(c).alias(f"_old_{c}") for c in values], F.lit(True).alias("_had"))
+    joined = fresh.join(o, keys, "left")
+    diff = F.col("_had").isNull()
+    for c in values:
+        diff = diff | _differs(F.col(c).cast("double"), F.col(f"_old_{c}").cast("double"))
+    return joined.where(diff).select(*fresh.columns)
+
+
 class FeatureTableStore:
     """A date-partitioned feature table kept in step with curated stores."""
 
@@ -99,7 +119,7 @@ class FeatureTableStore:
         )
         try:
             old = self.spark.read.parquet(self.table_path).where(F.col("date").isin(days)).select(*FEATURE_TABLE_COLUMNS)
-            changed = fresh.exceptAll(old).checkpoint(eager=True)
+            changed = changed_rows(fresh, old).checkpoint(eager=True)
         except AnalysisException:
             changed = fresh
         n_changed = changed.count()
