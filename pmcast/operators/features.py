@@ -96,16 +96,15 @@ def build_feature_table(
 def latest_complete(features: DataFrame, cols: list[str], keys: list[str] = KEYS) -> DataFrame:
     """Per station, the newest row whose features are all present and finite.
 
-    A partial-aggregated ``max`` over ``struct(ts, features)`` keeps the work
-    even when one station holds most rows.
+    Partial-aggregated ``max_by`` over ``ts`` (unique per station) keeps the
+    work even when one station holds most rows.
     """
     station, ts = keys
-    newest = (
+    return (
         usable_rows(features, cols, None)
         .groupBy(station)
-        .agg(F.max(F.struct(ts, *cols)).alias("_r"))
+        .agg(F.max(ts).alias(ts), *[F.max_by(c, ts).alias(c) for c in cols])
     )
-    return newest.select(station, *[F.col(f"_r.{c}").alias(c) for c in [ts, *cols]])
 
 
 WEATHER_COLUMNS = ["weather_ts", *WEATHER_MEASURES]

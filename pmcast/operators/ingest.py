@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pmcast.config import PM25_MAX, PM25_MIN, PM25_UNITS
+from pmcast.functions.ordering import rank_landed_at, rank_record_id, version_rank
 
 LIVE_START_TS = datetime(2024, 1, 1, tzinfo=timezone.utc)
 LIVE_END_TS = datetime(2024, 4, 1, tzinfo=timezone.utc)
@@ -60,6 +61,23 @@ def pm25_issue() -> Column:
     )
 
 
+def pm25_is_valid() -> Column:
+    """The validity rule as a plain conjunction, so each part reaches the Parquet scan."""
+    v = F.col("value")
+    return (
+        v.isNotNull()
+        & ~F.isnan(v)
+        & (v >= PM25_MIN)
+        & (v <= PM25_MAX)
+        & F.col("unit").isin(PM25_UNITS)
+        & in_live_period("ts")
+    )
+
+
+def is_pm25_row() -> Column:
+    return normalized_parameter() == "pm25"
+
+
 def classify_pm25(raw: DataFrame) -> DataFrame:
     """PM2.5 rows of the raw feed with an ``issue`` column (null when valid)."""
     return raw.where(normalized_parameter() == "pm25").withColumn("issue", pm25_issue())
@@ -67,7 +85,7 @@ def classify_pm25(raw: DataFrame) -> DataFrame:
 
 def valid_pm25(raw: DataFrame) -> DataFrame:
     """Valid PM2.5 rows (copies not yet collapsed)."""
-    return classify_pm25(raw).where(F.col("issue").isNull()).drop("issue")
+    return raw.where(is_pm25_row() & pm25_is_valid())
 
 
 def quarantined_pm25(raw: DataFrame) -> DataFrame:
@@ -87,14 +105,17 @@ def merge_versions(versions: DataFrame) -> DataFrame:
     fetched_at``.  ``n_versions`` counts distinct record ids of the key, so
     repeated deliveries count once.
     """
-    winner = F.max(F.struct("fetched_at", "reading_id", "value")).alias("w")
-    return versions.groupBy(*READING_KEY).agg(
-        winner, F.count_distinct("reading_id").cast("int").alias("n_versions")
-    ).select(
+    rank = version_rank("fetched_at", "reading_id")
+    merged = versions.groupBy(*READING_KEY).agg(
+        F.max_by("value", rank).alias("pm25"),
+        F.max(rank).alias("_rank"),
+        F.count_distinct("reading_id").cast("int").alias("n_versions"),
+    )
+    return merged.select(
         *READING_KEY,
-        F.col("w.value").alias("pm25"),
-        F.col("w.reading_id").alias("reading_id"),
-        F.col("w.fetched_at").alias("fetched_at"),
+        "pm25",
+        rank_record_id(F.col("_rank")).alias("reading_id"),
+        rank_landed_at(F.col("_rank")).alias("fetched_at"),
         "n_versions",
     )
 
@@ -111,22 +132,18 @@ def weather_winners(raw: DataFrame) -> DataFrame:
     copied as doubles with their nulls.  ``fetched_at`` of the winner is kept
     so that later landings can be merged against it.
     """
-    winner = F.max(
-        F.struct("fetched_at", "obs_id", "temp", "humidity", "wind_speed", "wind_deg")
-    ).alias("w")
-    return (
+    rank = version_rank("fetched_at", "obs_id")
+    measures = ["temp", "humidity", "wind_speed", "wind_deg"]
+    merged = (
         raw.where(in_live_period("observed_at"))
         .groupBy(*WEATHER_KEY)
-        .agg(winner)
-        .select(
-            *WEATHER_KEY,
-            F.col("w.temp").cast("double").alias("temp"),
-            F.col("w.humidity").cast("double").alias("humidity"),
-            F.col("w.wind_speed").cast("double").alias("wind_speed"),
-            F.col("w.wind_deg").cast("double").alias("wind_deg"),
-            F.col("w.obs_id").alias("obs_id"),
-            F.col("w.fetched_at").alias("fetched_at"),
-        )
+        .agg(*[F.max_by(F.col(m).cast("double"), rank).alias(m) for m in measures], F.max(rank).alias("_rank"))
+    )
+    return merged.select(
+        *WEATHER_KEY,
+        *measures,
+        rank_record_id(F.col("_rank")).alias("obs_id"),
+        rank_landed_at(F.col("_rank")).alias("fetched_at"),
     )
 
 
