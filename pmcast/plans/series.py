@@ -280,3 +280,36 @@ def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
     tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
     return written_feature_table(spark, data_dir, work_path(spark, "feature_tables", tag))
+
+
+HOURLY_FEATURE_TABLE_SQL = "WITH " + CURATED_PM25_SQL + ",\n" + CURATED_WEATHER_SQL + r""",
+hourly AS (
+  SELECT station_id, to_timestamp((epoch_us(ts) // 3600000000) * 3600) AS ts, avg(pm25) AS pm25
+  FROM curated GROUP BY 1, 2
+),
+wx AS (
+  SELECT s.station_id, s.ts,
+         CASE WHEN s.ts - w.observed_at <= INTERVAL 3 HOUR THEN w.temp END AS temp,
+         CASE WHEN s.ts - w.observed_at <= INTERVAL 3 HOUR THEN w.humidity END AS humidity,
+         CASE WHEN s.ts - w.observed_at <= INTERVAL 3 HOUR THEN w.wind_speed END AS wind_speed,
+         CASE WHEN s.ts - w.observed_at <= INTERVAL 3 HOUR THEN w.wind_deg END AS wind_deg
+  FROM hourly s ASOF LEFT JOIN weather w ON w.station_id = s.station_id AND w.observed_at <= s.ts
+)
+SELECT s.station_id, s.ts, s.pm25, l.pm25 AS pm25_lag_1h,
+       (SELECT avg(r.pm25) FROM hourly r WHERE r.station_id = s.station_id
+          AND r.ts > s.ts - INTERVAL 6 HOUR AND r.ts <= s.ts) AS pm25_roll_mean_6h,
+       a.temp, a.humidity, a.wind_speed, a.wind_deg,
+       CAST(hour(timezone('UTC', s.ts)) AS INTEGER) AS hour,
+       CAST(isodow(timezone('UTC', s.ts)) - 1 AS INTEGER) AS dow,
+       CAST(CASE WHEN isodow(timezone('UTC', s.ts)) >= 6 THEN 1 ELSE 0 END AS INTEGER) AS is_weekend,
+       CAST(month(timezone('UTC', s.ts)) AS INTEGER) AS month,
+       t.pm25 AS target_pm25_next_1h
+FROM hourly s
+LEFT JOIN hourly l ON l.station_id = s.station_id AND l.ts = s.ts - INTERVAL 1 HOUR
+LEFT JOIN hourly t ON t.station_id = s.station_id AND t.ts = s.ts + INTERVAL 1 HOUR
+LEFT JOIN wx a ON a.station_id = s.station_id AND a.ts = s.ts"""
+
+# Exact daily order statistics per station, the reference for the approximate quantiles.
+DAILY_SORTED_VALUES_SQL = "WITH " + CURATED_PM25_SQL + r"""
+SELECT station_id, CAST(timezone('UTC', ts) AS DATE) AS day, list(pm25 ORDER BY pm25) AS sorted_values
+FROM curated GROUP BY 1, 2"""

@@ -18,6 +18,7 @@ CASES = [
     ("calendar_features", series.calendar_features, series.CALENDAR_FEATURES_SQL, ["issued_at"]),
     ("join_weather_asof", series.join_weather, series.JOIN_WEATHER_ASOF_SQL, ["station_id", "ts"]),
     ("build_feature_table", series.feature_table, series.BUILD_FEATURE_TABLE_SQL, ["station_id", "ts"]),
+    ("hourly_feature_table", series.hourly_feature_table, series.HOURLY_FEATURE_TABLE_SQL, ["station_id", "ts"]),
     ("latest_station_features", series.latest_station_features, series.LATEST_STATION_FEATURES_SQL, ["station_id"]),
     ("series_gap_report", series.series_gap_report, series.SERIES_GAP_REPORT_SQL, ["station_id", "gap_start"]),
     ("weather_coverage_report", series.weather_coverage_report, series.WEATHER_COVERAGE_REPORT_SQL, ["station_id"]),
@@ -49,3 +50,25 @@ ODD_CASES = [c for c in CASES if c[0] in {
 @pytest.mark.parametrize("name,job,sql,key", ODD_CASES, ids=[c[0] for c in ODD_CASES])
 def test_matches_sql_on_odd_rows(spark, odd_dir, name, job, sql, key):
     assert_same(job(spark, odd_dir), odd_dir, sql, key=None)
+
+
+def test_daily_quantiles_within_rank_error(spark, mid_dir):
+    import math
+
+    from tests.compare import duck
+
+    exact = {
+        (r["station_id"], r["day"]): r["sorted_values"]
+        for r in duck(mid_dir, series.DAILY_SORTED_VALUES_SQL).to_pylist()
+    }
+    got = series.station_value_quantiles(spark, mid_dir).collect()
+    assert len(got) == len(exact)
+    for r in got:
+        values = exact[(r.station_id, r.day)]
+        n = len(values)
+        assert r.n == n
+        for q, v in [(0.5, r.p50), (0.9, r.p90), (0.99, r.p99)]:
+            rank = math.ceil(q * n)
+            tol = max(1, 0.01 * n)
+            ok = [j for j in range(1, n + 1) if abs(j - rank) <= tol and values[j - 1] == v]
+            assert ok, (r, q)
