@@ -66,3 +66,48 @@ FROM k a JOIN k b ON a.horizon_min = b.horizon_min AND a.station_id = b.station_
   AND a.target_ts = b.target_ts AND a.model_version < b.model_version
 GROUP BY 1, 2, 3"""
 )
+
+
+def forecast_skill_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Served forecast error next to the persistence forecast, per station, version and day.
+
+    Persistence predicts the PM2.5 of the issue bucket for the target bucket;
+    a forecast counts when its actual, its prediction and the persistence
+    value are all present.  ``skill = 1 - rmse_model / rmse_persistence``.
+    """
+    from pyspark.sql import functions as F
+
+    from pmcast.functions.metrics import squared_error
+    from pmcast.functions.quality import is_present
+    from pmcast.functions.timecols import utc_date
+
+    series = pm25_series(spark, data_dir)
+    now = series.select("station_id", F.col("ts").alias("issued_at"), F.col("pm25").alias("y_now"))
+    actual = series.select("station_id", F.col("ts").alias("target_ts"), F.col("pm25").alias("y_true"))
+    pairs = (
+        acc.distinct_forecasts(read_feed(spark, data_dir, "forecasts"))
+        .join(actual, ["station_id", "target_ts"])
+        .join(now, ["station_id", "issued_at"])
+        .where(is_present("y_pred"))
+    )
+    rmse_model = F.sqrt(F.avg(squared_error("y_true", "y_pred")))
+    rmse_persist = F.sqrt(F.avg(squared_error("y_true", "y_now")))
+    out = pairs.groupBy("station_id", "model_version", utc_date("target_ts").alias("day")).agg(
+        F.count(F.lit(1)).alias("n"), rmse_model.alias("rmse_model"), rmse_persist.alias("rmse_persistence")
+    )
+    return out.withColumn(
+        "skill",
+        F.when(F.col("rmse_persistence") > 0, 1 - F.col("rmse_model") / F.col("rmse_persistence")),
+    )
+
+
+FORECAST_SKILL_BY_STATION_SQL = "WITH " + SERIES_SQL + r""",
+f AS (SELECT DISTINCT * FROM forecasts)
+SELECT f.station_id, f.model_version, CAST(timezone('UTC', f.target_ts) AS DATE) AS day, count(*) AS n,
+       sqrt(avg((a.pm25 - f.y_pred) ^ 2)) AS rmse_model, sqrt(avg((a.pm25 - p.pm25) ^ 2)) AS rmse_persistence,
+       CASE WHEN sqrt(avg((a.pm25 - p.pm25) ^ 2)) > 0
+            THEN 1 - sqrt(avg((a.pm25 - f.y_pred) ^ 2)) / sqrt(avg((a.pm25 - p.pm25) ^ 2)) END AS skill
+FROM f JOIN series a ON a.station_id = f.station_id AND a.ts = f.target_ts
+       JOIN series p ON p.station_id = f.station_id AND p.ts = f.issued_at
+WHERE f.y_pred IS NOT NULL AND NOT isnan(f.y_pred)
+GROUP BY 1, 2, 3"""

@@ -313,3 +313,50 @@ LEFT JOIN wx a ON a.station_id = s.station_id AND a.ts = s.ts"""
 DAILY_SORTED_VALUES_SQL = "WITH " + CURATED_PM25_SQL + r"""
 SELECT station_id, CAST(timezone('UTC', ts) AS DATE) AS day, list(pm25 ORDER BY pm25) AS sorted_values
 FROM curated GROUP BY 1, 2"""
+
+
+def station_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per listed station: span, coverage and gaps of its 15-minute PM2.5 series.
+
+    Every station of ``stations`` appears, so stations that sent nothing
+    usable show up with zero buckets.  ``coverage`` is the share of buckets
+    present between the first and last present bucket.
+    """
+    from pmcast.operators.series import series_gaps
+
+    series = pm25_series(spark, data_dir)
+    spans = series.groupBy("station_id").agg(
+        F.min("ts").alias("first_bucket"), F.max("ts").alias("last_bucket"), F.count(F.lit(1)).alias("n_buckets")
+    )
+    gaps = series_gaps(series, STEP_15M).groupBy("station_id").agg(
+        F.count(F.lit(1)).alias("n_gaps"), F.max("missing_buckets").alias("longest_gap_buckets")
+    )
+    expected = (F.unix_seconds("last_bucket") - F.unix_seconds("first_bucket")) / STEP_15M + 1
+    stations = read_feed(spark, data_dir, "stations").select("station_id")
+    return (
+        stations.join(spans, "station_id", "left")
+        .join(gaps, "station_id", "left")
+        .select(
+            "station_id",
+            "first_bucket",
+            "last_bucket",
+            F.coalesce("n_buckets", F.lit(0)).alias("n_buckets"),
+            (F.col("n_buckets") / expected).alias("coverage"),
+            F.coalesce("n_gaps", F.lit(0)).alias("n_gaps"),
+            F.coalesce("longest_gap_buckets", F.lit(0)).cast("long").alias("longest_gap_buckets"),
+        )
+    )
+
+
+STATION_HEALTH_REPORT_SQL = "WITH " + SERIES_SQL + r""",
+spans AS (SELECT station_id, min(ts) AS first_bucket, max(ts) AS last_bucket, count(*) AS n_buckets
+          FROM series GROUP BY 1),
+gaps AS (
+  SELECT station_id, count(*) AS n_gaps, max((epoch_us(ts) - epoch_us(prev_ts)) // 900000000 - 1) AS longest
+  FROM (SELECT station_id, ts, lag(ts) OVER (PARTITION BY station_id ORDER BY ts) AS prev_ts FROM series)
+  WHERE epoch_us(ts) - epoch_us(prev_ts) > 900000000 GROUP BY 1
+)
+SELECT st.station_id, s.first_bucket, s.last_bucket, COALESCE(s.n_buckets, 0) AS n_buckets,
+       s.n_buckets / ((epoch(s.last_bucket) - epoch(s.first_bucket)) / 900 + 1) AS coverage,
+       COALESCE(g.n_gaps, 0) AS n_gaps, CAST(COALESCE(g.longest, 0) AS BIGINT) AS longest_gap_buckets
+FROM stations st LEFT JOIN spans s USING (station_id) LEFT JOIN gaps g USING (station_id)"""
