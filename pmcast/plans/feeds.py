@@ -7,7 +7,8 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pmcast.operators.ingest import classify_pm25, normalized_parameter, READING_KEY
+from pmcast.functions.ordering import version_rank
+from pmcast.operators.ingest import READING_KEY, classify_pm25
 from pmcast.operators.reports import ingest_delays, reading_outcomes
 from pmcast.operators.split import number_rows
 from pmcast.plans.series import CURATED_PM25_SQL, CURATED_WEATHER_SQL
@@ -77,7 +78,7 @@ def batch_log(raw: DataFrame) -> DataFrame:
         ordered.select("batch_file", "batch_order"), "batch_file"
     )
     per_file_key = valid.groupBy(*READING_KEY, "batch_order", "batch_file").agg(
-        F.max(F.struct("fetched_at", "reading_id")).alias("best")
+        F.max(version_rank("fetched_at", "reading_id")).alias("best")
     )
     w = Window.partitionBy(*READING_KEY).orderBy("batch_order").rowsBetween(Window.unboundedPreceding, -1)
     before = F.max("best").over(w)

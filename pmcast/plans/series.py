@@ -309,7 +309,7 @@ LEFT JOIN hourly l ON l.station_id = s.station_id AND l.ts = s.ts - INTERVAL 1 H
 LEFT JOIN hourly t ON t.station_id = s.station_id AND t.ts = s.ts + INTERVAL 1 HOUR
 LEFT JOIN wx a ON a.station_id = s.station_id AND a.ts = s.ts"""
 
-# Exact daily order statistics per station, the reference for the approximate quantiles.
+# Exact daily order statistics per station, to check the approximate quantiles against.
 DAILY_SORTED_VALUES_SQL = "WITH " + CURATED_PM25_SQL + r"""
 SELECT station_id, CAST(timezone('UTC', ts) AS DATE) AS day, list(pm25 ORDER BY pm25) AS sorted_values
 FROM curated GROUP BY 1, 2"""
@@ -360,3 +360,49 @@ SELECT st.station_id, s.first_bucket, s.last_bucket, COALESCE(s.n_buckets, 0) AS
        s.n_buckets / ((epoch(s.last_bucket) - epoch(s.first_bucket)) / 900 + 1) AS coverage,
        COALESCE(g.n_gaps, 0) AS n_gaps, CAST(COALESCE(g.longest, 0) AS BIGINT) AS longest_gap_buckets
 FROM stations st LEFT JOIN spans s USING (station_id) LEFT JOIN gaps g USING (station_id)"""
+
+
+def sensor_agreement_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily agreement of a station's PM2.5 sensors, to catch drifting or failing sensors.
+
+    Each sensor's curated values are averaged per 15-minute bucket; for every
+    bucket seen by two or more sensors the spread (largest minus smallest
+    sensor mean) is taken.  Per station and UTC day: sensors reporting,
+    buckets with several sensors, and the mean and largest spread.  No
+    sensor pairs are formed, so a station with many sensors costs no more
+    than one with two.
+    """
+    from pmcast.functions.timecols import bucket_start, utc_date
+
+    per_sensor = curated_readings(spark, data_dir).groupBy(
+        "station_id", "sensor_id", bucket_start("ts", STEP_15M).alias("ts")
+    ).agg(F.avg("pm25").alias("v"))
+    per_bucket = per_sensor.groupBy("station_id", "ts").agg(
+        F.count(F.lit(1)).alias("n_sensors"), (F.max("v") - F.min("v")).alias("spread")
+    )
+    multi = F.col("n_sensors") >= 2
+    daily = per_bucket.groupBy("station_id", utc_date("ts").alias("day")).agg(
+        F.count(F.when(multi, 1)).alias("n_shared_buckets"),
+        F.avg(F.when(multi, F.col("spread"))).alias("mean_spread"),
+        F.max(F.when(multi, F.col("spread"))).alias("max_spread"),
+    )
+    sensors = per_sensor.groupBy("station_id", utc_date("ts").alias("day")).agg(
+        F.count_distinct("sensor_id").alias("n_sensors")
+    )
+    return sensors.join(daily, ["station_id", "day"]).select(
+        "station_id", "day", "n_sensors", "n_shared_buckets", "mean_spread", "max_spread"
+    )
+
+
+SENSOR_AGREEMENT_REPORT_SQL = "WITH " + CURATED_PM25_SQL + r""",
+ps AS (SELECT station_id, sensor_id, to_timestamp((epoch_us(ts) // 900000000) * 900) AS ts, avg(pm25) AS v
+       FROM curated GROUP BY 1, 2, 3),
+pb AS (SELECT station_id, ts, count(*) AS n_sensors, max(v) - min(v) AS spread FROM ps GROUP BY 1, 2)
+SELECT d.station_id, d.day, d.n_sensors, b.n_shared_buckets, b.mean_spread, b.max_spread
+FROM (SELECT station_id, CAST(timezone('UTC', ts) AS DATE) AS day, count(DISTINCT sensor_id) AS n_sensors
+      FROM ps GROUP BY 1, 2) d
+JOIN (SELECT station_id, CAST(timezone('UTC', ts) AS DATE) AS day,
+             count(*) FILTER (WHERE n_sensors >= 2) AS n_shared_buckets,
+             avg(spread) FILTER (WHERE n_sensors >= 2) AS mean_spread,
+             max(spread) FILTER (WHERE n_sensors >= 2) AS max_spread
+      FROM pb GROUP BY 1, 2) b USING (station_id, day)"""

@@ -102,7 +102,7 @@ def run_training(
     split_ts=None,
 ) -> TrainingRun:
     """Fit with early stopping, measure on the validation rows and write every artifact."""
-    check_trainer_kind = mdl.check_trainer_kind(trainer)
+    trainer_kind = mdl.check_trainer_kind(trainer)
     check_features(train_df, features)
     check_features(val_df, features)
     t0 = time.time()
@@ -140,7 +140,7 @@ def run_training(
         SUMMARY_SCHEMA,
     )
     write_run_record(
-        spark, folder, experiment, settings.seed, check_trainer_kind, settings.as_params(),
+        spark, folder, experiment, settings.seed, trainer_kind, settings.as_params(),
         metrics.rmse, metrics.mape, t0, time.time(),
     )
     summary.coalesce(1).write.mode("overwrite").json(posixpath.join(folder, "summary"))

@@ -2,7 +2,6 @@
 
 import math
 
-from pyspark.sql import functions as F
 
 from pmcast.functions.metrics import error_metrics
 from pmcast.operators.drift import population_stability

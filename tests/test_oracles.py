@@ -19,6 +19,7 @@ CASES = [
     ("join_weather_asof", series.join_weather, series.JOIN_WEATHER_ASOF_SQL, ["station_id", "ts"]),
     ("build_feature_table", series.feature_table, series.BUILD_FEATURE_TABLE_SQL, ["station_id", "ts"]),
     ("hourly_feature_table", series.hourly_feature_table, series.HOURLY_FEATURE_TABLE_SQL, ["station_id", "ts"]),
+    ("sensor_agreement_report", series.sensor_agreement_report, series.SENSOR_AGREEMENT_REPORT_SQL, ["station_id", "day"]),
     ("station_health_report", series.station_health_report, series.STATION_HEALTH_REPORT_SQL, ["station_id"]),
     ("forecast_skill_by_station", monitoring.forecast_skill_by_station, monitoring.FORECAST_SKILL_BY_STATION_SQL, ["station_id", "model_version", "day"]),
     ("latest_station_features", series.latest_station_features, series.LATEST_STATION_FEATURES_SQL, ["station_id"]),

@@ -28,7 +28,7 @@ def _csv_value(text):
     return (None if math.isnan(v) else v), False
 
 
-def reference_decode(content_type, body):
+def plain_decode(content_type, body):
     """(format, reason, missing, records) with records as (pos, n_fields, values)."""
     if content_type == "text/csv":
         lines = [ln[:-1] if ln.endswith("\r") else ln for ln in body.split("\n")]
@@ -76,12 +76,12 @@ def reference_decode(content_type, body):
     return "json", ("bad_type" if bad else None), [], recs
 
 
-def test_whole_log_matches_reference(spark, mid_dir):
+def test_whole_log_matches_plain_decoder(spark, mid_dir):
     table = pq.read_table(os.path.join(mid_dir, "score_requests.parquet")).to_pylist()
     first = {}
     for row in sorted(table, key=lambda r: (r["request_id"], r["received_at"])):
         first.setdefault(row["request_id"], row)
-    expected = {rid: reference_decode(r["content_type"], r["body"]) for rid, r in first.items()}
+    expected = {rid: plain_decode(r["content_type"], r["body"]) for rid, r in first.items()}
 
     judged = parsed_requests(spark, mid_dir)
     got = {r.request_id: r for r in judged.collect()}
