@@ -32,8 +32,16 @@ def number_rows(df: DataFrame, order_by: list[str], partitions: int | None = Non
     """
     spark = df.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    order = [F.col(c).asc_nulls_last() for c in order_by]
-    ordered = df.repartitionByRange(n_parts, *order).sortWithinPartitions(*order).checkpoint(eager=True)
+    # A seeded random last key lets a large group of equal keys spread over
+    # several range partitions; equal rows are interchangeable in the order.
+    order = [F.col(c).asc_nulls_last() for c in order_by] + [F.col("_tie")]
+    ordered = (
+        df.withColumn("_tie", F.rand(seed=17))
+        .repartitionByRange(n_parts, *order)
+        .sortWithinPartitions(*order)
+        .drop("_tie")
+        .checkpoint(eager=True)
+    )
     tagged = ordered.select("*", F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_mid"))
     counts = sorted(tuple(r) for r in tagged.groupBy("_pid").count().collect())
     offsets, total = [], 0
