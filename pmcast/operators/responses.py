@@ -27,9 +27,12 @@ def response_json(predictions: str = "predictions"):
     return F.to_json(F.struct(F.col(predictions).alias("predictions")))
 
 
-def encode_responses(scored: DataFrame, accepted: DataFrame, pred_col: str = "y_pred") -> DataFrame:
-    """One JSON response per accepted request: ``request_id, n_predictions, response``."""
-    gathered = gather_predictions(scored.join(accepted.select("request_id"), "request_id", "left_semi"), pred_col)
+def encode_responses(scored: DataFrame, pred_col: str = "y_pred") -> DataFrame:
+    """One JSON response per request of ``scored``: ``request_id, n_predictions, response``.
+
+    ``scored`` holds the scored records of accepted requests only.
+    """
+    gathered = gather_predictions(scored, pred_col)
     return gathered.select(
         "request_id", F.col("n_records").alias("n_predictions"), response_json().alias("response")
     )

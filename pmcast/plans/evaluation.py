@@ -18,7 +18,6 @@ def evaluate_predictions_file(spark: SparkSession, path: str) -> DataFrame:
     """
     try:
         preds = spark.read.option("header", True).schema(PREDICTIONS_SCHEMA).csv(path)
-        preds.limit(0).collect()
     except AnalysisException as exc:
         raise FileNotFoundError(f"predictions file not found: {path}") from exc
     return preds.agg(F.count(F.lit(1)).alias("n"), *error_metrics("y_true", "y_pred"))

@@ -82,8 +82,8 @@ def test_decode_requests_once_per_request(spark, log):
 
 def test_encode_responses_in_input_order(spark, log):
     parsed = req.judge_requests(req.parse_requests(req.distinct_requests(log), FEATURES), FEATURES)
-    records = req.explode_records(parsed, FEATURES).withColumn("y_pred", F.col("a"))
-    out = {r.request_id: r for r in encode_responses(records, parsed.where("accepted")).collect()}
+    records = req.explode_records(parsed.where("accepted"), FEATURES).withColumn("y_pred", F.col("a"))
+    out = {r.request_id: r for r in encode_responses(records).collect()}
     import json
 
     assert json.loads(out[2].response) == {"predictions": [1.0, 3.0]}
