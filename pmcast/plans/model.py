@@ -77,7 +77,7 @@ def _estimator(label: str, rounds: int, s: BoostingSettings) -> GBTRegressor:
         featureSubsetStrategy=str(s.colsample),
         maxBins=s.max_bins,
         seed=s.seed,
-        cacheNodeIds=True,
+        cacheNodeIds=False,
         checkpointInterval=10,
     )
 
