@@ -169,3 +169,46 @@ def test_stream_monitor_equals_batch_on_settled_days(spark, small_dir, split_dir
         assert (g.n, g.n_unmatched) == (r.n, r.n_unmatched), (g, r)
         checked += 1
     assert checked > 0
+
+
+def _land(src_dir, name, out_dir, parts, which):
+    """Copy the given parts of a table split into ``parts`` files, in landing order."""
+    table = pq.read_table(os.path.join(src_dir, f"{name}.parquet"))
+    step = (table.num_rows + parts - 1) // parts
+    base = time.time() - 1000
+    for i in which:
+        path = os.path.join(out_dir, f"{name}-{i:03d}.parquet")
+        pq.write_table(table.slice(i * step, step), path)
+        os.utime(path, (base + i, base + i))
+
+
+def test_stream_scoring_resumes_without_loss_or_repeats(spark, small_dir, tmp_path):
+    from pmcast.plans import scoring, training
+
+    run = training.trained_forecaster(spark, small_dir)
+    landing = str(tmp_path / "landing2")
+    os.makedirs(landing)
+    folder = str(tmp_path / "score_stream")
+    _land(small_dir, "score_requests", landing, 4, [0, 1])
+    first = s_requests.score_stream_to(spark, landing, folder, run.folder, max_files_per_trigger=1)
+    n_first = first.count()
+    _land(small_dir, "score_requests", landing, 4, [2, 3])
+    final = s_requests.score_stream_to(spark, landing, folder, run.folder, max_files_per_trigger=1)
+    batch = scoring.score_request_log(spark, small_dir)
+    assert 0 < n_first < final.count()
+    assert final.select("request_id").distinct().count() == final.count()
+    got = {r.request_id: (r.status, r.n_records, r.predictions) for r in final.collect()}
+    exp = {r.request_id: (r.status, r.n_records, r.predictions) for r in batch.collect()}
+    assert got == exp
+
+
+def test_stream_ingest_resumes_after_stop(spark, small_dir, tmp_path):
+    landing = str(tmp_path / "landing3")
+    os.makedirs(landing)
+    folder = str(tmp_path / "ingest_resume")
+    _land(small_dir, "air_readings", landing, 5, [0, 1, 2])
+    s_ingest.ingest_readings_stream(spark, landing, folder, max_files_per_trigger=2)
+    _land(small_dir, "air_readings", landing, 5, [3, 4])
+    store = s_ingest.ingest_readings_stream(spark, landing, folder, max_files_per_trigger=2)
+    raw = read_feed(spark, small_dir, "air_readings")
+    assert rows_of(store.table()) == rows_of(curated_pm25(raw))
