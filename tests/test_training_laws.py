@@ -68,3 +68,35 @@ def test_table_and_request_scoring_agree(spark, small_dir, run):
     ok = [r for r in results if r.status == "ok"]
     assert ok and all(len(r.predictions) == r.n_records and all(math.isfinite(p) for p in r.predictions) for r in ok)
     assert all(r.predictions is None and r.n_records == 0 for r in results if r.status != "ok")
+
+
+def _mean_rmse(train, val, label):
+    mean = train.agg(F.avg(label)).first()[0]
+    return math.sqrt(val.agg(F.avg((F.col(label) - mean) ** 2)).first()[0])
+
+
+def test_retrain_from_raw_splits_by_time_and_beats_mean(spark, small_dir):
+    from pmcast.plans.series import feature_table
+
+    out = training.retrain_from_raw(spark, small_dir).first()
+    usable = feature_table(spark, small_dir).where(all_finite(FEATURES_15M + [LABEL_15M]))
+    n = usable.count()
+    assert out.n_train == math.floor(n * 0.8) and out.n_train + out.n_val == n
+    ordered = usable.orderBy("ts", "station_id").collect()
+    train, val = ordered[: out.n_train], ordered[out.n_train :]
+    assert max(r.ts for r in train) == out.split_ts <= min(r.ts for r in val)
+    mean = sum(r[LABEL_15M] for r in train) / len(train)
+    base = math.sqrt(sum((r[LABEL_15M] - mean) ** 2 for r in val) / len(val))
+    assert out.rmse < base
+
+
+def test_hourly_model_scores_requests(spark, small_dir):
+    out = training.train_hourly_model(spark, small_dir).first()
+    assert out.n_train > 0 and out.n_val > 0 and math.isfinite(out.rmse)
+    results = scoring.score_hourly_requests(spark, small_dir).collect()
+    assert {r.status for r in results} <= {"ok", "malformed", "field_count", "missing_feature", "bad_type"}
+
+
+def test_fixed_round_fit_beats_label_spread(spark, small_dir):
+    out = training.fit_boosted_trees(spark, small_dir, rounds=40).first()
+    assert out.n_trees == 40 and out.train_rmse < out.label_std
