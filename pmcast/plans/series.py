@@ -406,3 +406,44 @@ JOIN (SELECT station_id, CAST(timezone('UTC', ts) AS DATE) AS day,
              avg(spread) FILTER (WHERE n_sensors >= 2) AS mean_spread,
              max(spread) FILTER (WHERE n_sensors >= 2) AS max_spread
       FROM pb GROUP BY 1, 2) b USING (station_id, day)"""
+
+
+def weather_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gaps in each station's curated weather longer than the as-of tolerance.
+
+    While such a gap lasts, the 15-minute buckets find no weather and their
+    weather features are empty.  One row per gap: the observations before and
+    after it, its length in hours, and the 15-minute buckets it blanks
+    (grid points later than ``before + tolerance`` and earlier than ``after``).
+    The weather of a station has one row per observation time, so the
+    per-station order is bounded by the observation cadence and time span.
+    """
+    from pyspark.sql import Window
+
+    from pmcast.config import WEATHER_TOLERANCE_S
+    from pmcast.functions.timecols import MICROS_PER_SECOND
+
+    wx = curated_weather_rows(spark, data_dir).select("station_id", "observed_at")
+    prev = F.lag("observed_at").over(Window.partitionBy("station_id").orderBy("observed_at"))
+    pairs = wx.select("station_id", prev.alias("before"), F.col("observed_at").alias("after"))
+    gap_us = F.unix_micros("after") - F.unix_micros("before")
+    step = STEP_15M * MICROS_PER_SECOND
+    covered_until = F.unix_micros("before") + F.lit(WEATHER_TOLERANCE_S * MICROS_PER_SECOND)
+    first_blank = F.floor(covered_until / F.lit(step)) + 1
+    last_blank = F.ceil(F.unix_micros("after") / F.lit(step)) - 1
+    return pairs.where(gap_us > WEATHER_TOLERANCE_S * MICROS_PER_SECOND).select(
+        "station_id",
+        "before",
+        "after",
+        (gap_us / F.lit(3600.0 * MICROS_PER_SECOND)).alias("gap_hours"),
+        F.greatest(last_blank - first_blank + 1, F.lit(0)).cast("long").alias("blank_buckets"),
+    )
+
+
+WEATHER_GAP_REPORT_SQL = "WITH " + CURATED_WEATHER_SQL + r"""
+SELECT station_id, before, after, (epoch_us(after) - epoch_us(before)) / 3600000000.0 AS gap_hours,
+       CAST(greatest((ceil(epoch_us(after) / 900000000.0) - 1)
+                     - (floor((epoch_us(before) + 10800000000) / 900000000.0) + 1) + 1, 0) AS BIGINT) AS blank_buckets
+FROM (SELECT station_id, lag(observed_at) OVER (PARTITION BY station_id ORDER BY observed_at) AS before,
+             observed_at AS after FROM weather)
+WHERE epoch_us(after) - epoch_us(before) > 10800000000"""
