@@ -48,8 +48,9 @@ def _tag(*parts: str) -> str:
     return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
 
 
-def model_folder(spark: SparkSession, variant: str, data_dir: str) -> str:
-    return work_path(spark, "models", variant, _tag(data_dir.rstrip("/")))
+def model_folder(spark: SparkSession, variant: str, data_dir: str, settings: BoostingSettings = DEFAULT_BOOSTING) -> str:
+    """Folder of the run trained on ``data_dir`` with ``settings`` (one per input and settings)."""
+    return work_path(spark, "models", variant, _tag(data_dir.rstrip("/"), repr(settings)))
 
 
 @dataclass
@@ -159,14 +160,24 @@ def load_run(spark: SparkSession, folder: str, label: str) -> TrainingRun | None
     return TrainingRun(folder, model, features, label, summary)
 
 
-def trained_forecaster(spark: SparkSession, data_dir: str) -> TrainingRun:
-    """The 30-minute forecaster trained on ``train_rows`` and stopped on ``val_rows``."""
-    folder = model_folder(spark, "15m", data_dir)
+def trained_forecaster(
+    spark: SparkSession,
+    data_dir: str,
+    settings: BoostingSettings = DEFAULT_BOOSTING,
+    trainer: str = TRAINER,
+) -> TrainingRun:
+    """The 30-minute forecaster trained on ``train_rows`` and stopped on ``val_rows``.
+
+    A run already saved for the same input folder and settings is loaded
+    instead of fitting again.
+    """
+    mdl.check_trainer_kind(trainer)
+    folder = model_folder(spark, "15m", data_dir, settings)
     run = load_run(spark, folder, LABEL_15M)
     if run is None:
         run = run_training(
             spark, read_feed(spark, data_dir, "train_rows"), read_feed(spark, data_dir, "val_rows"),
-            FEATURES_15M, LABEL_15M, folder,
+            FEATURES_15M, LABEL_15M, folder, settings=settings, trainer=trainer,
         )
     return run
 
@@ -207,9 +218,18 @@ def retrained_from_raw(spark: SparkSession, data_dir: str) -> TrainingRun:
     return run
 
 
-def train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train the 30-minute forecaster, measure it on the validation table, write its artifacts."""
-    s = trained_forecaster(spark, data_dir).summary
+def train_and_evaluate(
+    spark: SparkSession,
+    data_dir: str,
+    settings: BoostingSettings = DEFAULT_BOOSTING,
+    trainer: str = TRAINER,
+) -> DataFrame:
+    """Train the 30-minute forecaster, measure it on the validation table, write its artifacts.
+
+    Fails before any fitting on an unknown trainer kind, a missing feature or
+    a non-numeric feature.
+    """
+    s = trained_forecaster(spark, data_dir, settings, trainer).summary
     return spark.createDataFrame(
         [(s.n_train, s.n_val, s.n_train_dropped, s.n_val_dropped, s.rounds, s.rmse, s.mape)],
         "n_train long, n_val long, n_train_dropped long, n_val_dropped long, rounds int, rmse double, mape double",

@@ -100,3 +100,14 @@ def test_hourly_model_scores_requests(spark, small_dir):
 def test_fixed_round_fit_beats_label_spread(spark, small_dir):
     out = training.fit_boosted_trees(spark, small_dir, rounds=40).first()
     assert out.n_trees == 40 and out.train_rmse < out.label_std
+
+
+def test_bad_trainer_kind_and_missing_features_fail_before_fitting(spark, small_dir, tmp_path):
+    with pytest.raises(ValueError):
+        training.train_and_evaluate(spark, small_dir, trainer="random_forest")
+    rows = read_feed(spark, small_dir, "train_rows").drop("wind_deg", "hour")
+    with pytest.raises(KeyError, match="wind_deg"):
+        training.run_training(spark, rows, rows, FEATURES_15M, LABEL_15M, str(tmp_path / "never"))
+    typed = read_feed(spark, small_dir, "train_rows").withColumn("temp", F.col("temp").cast("string"))
+    with pytest.raises(TypeError, match="temp"):
+        training.run_training(spark, typed, typed, FEATURES_15M, LABEL_15M, str(tmp_path / "never2"))
