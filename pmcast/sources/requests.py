@@ -189,7 +189,10 @@ def judge_requests(parsed: DataFrame, features: list[str]) -> DataFrame:
 def explode_records(parsed: DataFrame, features: list[str], keep: list[str] | None = None) -> DataFrame:
     """One row per decoded record: ``request_id, format, pos, n_fields`` and the features."""
     cols = ["request_id", *(keep or []), "format"]
-    rec = parsed.select(*cols, F.explode("records").alias("_r"))
+    # explode_outer plus a filter on the generated column: with a plain explode the
+    # optimizer infers a size(records) > 0 filter below the projection, which would
+    # parse every body twice.
+    rec = parsed.select(*cols, F.explode_outer("records").alias("_r")).where(F.col("_r").isNotNull())
     return rec.select(
         *cols,
         F.col("_r.pos").alias("pos"),
