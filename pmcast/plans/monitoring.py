@@ -111,3 +111,44 @@ FROM f JOIN series a ON a.station_id = f.station_id AND a.ts = f.target_ts
        JOIN series p ON p.station_id = f.station_id AND p.ts = f.issued_at
 WHERE f.y_pred IS NOT NULL AND NOT isnan(f.y_pred)
 GROUP BY 1, 2, 3"""
+
+
+def forecast_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each station's 15-minute buckets that a model version issued a forecast for.
+
+    Per station, model version and UTC day: ``n_buckets`` (present buckets of
+    the PM2.5 series), ``n_forecast`` (those buckets with at least one forecast
+    of the version issued at the bucket) and ``coverage``.  A drop shows a
+    scoring outage or a station the model stopped serving.
+    """
+    from pyspark.sql import functions as F
+
+    from pmcast.functions.timecols import utc_date
+
+    series = pm25_series(spark, data_dir).select("station_id", "ts")
+    per_day = series.groupBy("station_id", utc_date("ts").alias("day")).agg(F.count(F.lit(1)).alias("n_buckets"))
+    issued = (
+        acc.distinct_forecasts(read_feed(spark, data_dir, "forecasts"))
+        .select("station_id", "model_version", F.col("issued_at").alias("ts"))
+        .distinct()
+        .join(series, ["station_id", "ts"])
+    )
+    served = issued.groupBy("station_id", "model_version", utc_date("ts").alias("day")).agg(
+        F.count(F.lit(1)).alias("n_forecast")
+    )
+    return served.join(per_day, ["station_id", "day"]).select(
+        "station_id", "model_version", "day", "n_buckets", "n_forecast",
+        (F.col("n_forecast") / F.col("n_buckets")).alias("coverage"),
+    )
+
+
+FORECAST_COVERAGE_REPORT_SQL = "WITH " + SERIES_SQL + r""",
+per_day AS (SELECT station_id, CAST(timezone('UTC', ts) AS DATE) AS day, count(*) AS n_buckets FROM series GROUP BY 1, 2),
+served AS (
+  SELECT f.station_id, f.model_version, CAST(timezone('UTC', f.issued_at) AS DATE) AS day, count(*) AS n_forecast
+  FROM (SELECT DISTINCT station_id, model_version, issued_at FROM forecasts) f
+  JOIN series s ON s.station_id = f.station_id AND s.ts = f.issued_at
+  GROUP BY 1, 2, 3
+)
+SELECT s.station_id, s.model_version, s.day, p.n_buckets, s.n_forecast, s.n_forecast / p.n_buckets AS coverage
+FROM served s JOIN per_day p USING (station_id, day)"""

@@ -21,6 +21,7 @@ CASES = [
     ("hourly_feature_table", series.hourly_feature_table, series.HOURLY_FEATURE_TABLE_SQL, ["station_id", "ts"]),
     ("sensor_agreement_report", series.sensor_agreement_report, series.SENSOR_AGREEMENT_REPORT_SQL, ["station_id", "day"]),
     ("weather_gap_report", series.weather_gap_report, series.WEATHER_GAP_REPORT_SQL, ["station_id", "after"]),
+    ("forecast_coverage_report", monitoring.forecast_coverage_report, monitoring.FORECAST_COVERAGE_REPORT_SQL, ["station_id", "model_version", "day"]),
     ("station_health_report", series.station_health_report, series.STATION_HEALTH_REPORT_SQL, ["station_id"]),
     ("forecast_skill_by_station", monitoring.forecast_skill_by_station, monitoring.FORECAST_SKILL_BY_STATION_SQL, ["station_id", "model_version", "day"]),
     ("latest_station_features", series.latest_station_features, series.LATEST_STATION_FEATURES_SQL, ["station_id"]),
