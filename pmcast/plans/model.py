@@ -45,8 +45,9 @@ def training_frame(df: DataFrame, features: list[str], label: str, keys: list[st
 
     Row sampling in boosting draws per partition, so the same rows must land
     in the same partitions in the same order on every run: rows are
-    hash-partitioned by key into a count that depends only on the row count,
-    sorted within partitions, and checkpointed to shared storage.
+    hash-partitioned by key and scan position into a count that depends only
+    on the row count, sorted within partitions, and checkpointed to shared
+    storage.
     """
     check_features(df, features)
     rows = df.where(all_finite(features + [label])).select(
@@ -56,7 +57,10 @@ def training_frame(df: DataFrame, features: list[str], label: str, keys: list[st
     spark = df.sparkSession
     cap = int(spark.conf.get("spark.sql.shuffle.partitions"))
     parts = max(1, min(cap, math.ceil(n / ROWS_PER_PARTITION)))
-    laid_out = rows.repartition(parts, *keys).sortWithinPartitions(*keys, *features, label)
+    # The row position joins the key in the hash, so a large group of repeated rows
+    # spreads over partitions; the scan order is fixed, and so is the layout.
+    salted = rows.withColumn("_salt", F.xxhash64(*keys, F.monotonically_increasing_id()))
+    laid_out = salted.repartition(parts, "_salt").sortWithinPartitions(*keys, *features, label).drop("_salt")
     return laid_out.checkpoint(eager=True), n
 
 
