@@ -56,3 +56,32 @@ def test_matches_brute_force(spark, rows):
             if spec.std_name:
                 assert close(r[spec.std_name], std)
             assert close(r[spec.label], label)
+
+
+obs_strategy = st.lists(
+    st.tuples(st.sampled_from(["A", "B"]), st.integers(0, 600), st.floats(-10, 40, allow_nan=False) | st.none()),
+    min_size=0,
+    max_size=30,
+    unique_by=lambda t: (t[0], t[1]),
+)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(buckets=st.lists(st.tuples(st.sampled_from(["A", "B"]), st.integers(0, 40)), min_size=1, max_size=30, unique=True), obs=obs_strategy)
+def test_asof_matches_brute_force(spark, buckets, obs):
+    from pmcast.operators.weather import join_weather_asof
+
+    series = spark.createDataFrame(
+        [(s, T0 + timedelta(minutes=15 * k)) for s, k in buckets], "station_id string, ts timestamp"
+    )
+    weather = spark.createDataFrame(
+        [(s, T0 + timedelta(minutes=m), t, 50.0, 1.0, None) for s, m, t in obs],
+        "station_id string, observed_at timestamp, temp double, humidity double, wind_speed double, wind_deg double",
+    )
+    got = {(r.station_id, r.ts): (r.weather_ts, r.temp) for r in join_weather_asof(series, weather).collect()}
+    for s, k in buckets:
+        t = T0 + timedelta(minutes=15 * k)
+        cands = [(T0 + timedelta(minutes=m), temp) for s2, m, temp in obs
+                 if s2 == s and t - timedelta(hours=3) <= T0 + timedelta(minutes=m) <= t]
+        exp = max(cands) if cands else (None, None)
+        assert got[(s, t)] == exp, (s, k)
