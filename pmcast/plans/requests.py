@@ -20,7 +20,7 @@ def parsed_requests(spark: SparkSession, data_dir: str, features: list[str] = FE
 def _records(spark: SparkSession, data_dir: str, kind: str | None = None) -> DataFrame:
     parsed = parsed_requests(spark, data_dir)
     if kind:
-        parsed = parsed.where(F.col("kind") == kind)
+        parsed = req.keep_records(parsed, F.col("kind") == kind)
     return req.explode_records(parsed, FEATURES_15M)
 
 

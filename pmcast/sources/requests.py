@@ -102,15 +102,25 @@ def parse_requests(requests: DataFrame, features: list[str]) -> DataFrame:
     and kind ``malformed``.
     """
     is_csv = F.coalesce(F.col("content_type") == F.lit("text/csv"), F.lit(False))
-    v = F.try_parse_json(F.col("body"))
+    # Parse once into columns; everything below refers to them, and the
+    # optimizer keeps an expensive column that is used many times in its own step.
+    base = requests.select(
+        "*",
+        F.when(is_csv, F.lit("csv")).otherwise(F.lit("json")).alias("format"),
+        F.when(~is_csv, F.try_parse_json(F.col("body"))).alias("_v"),
+        F.when(
+            is_csv,
+            F.filter(
+                F.transform(F.split(F.col("body"), "\n", -1), lambda s: F.regexp_replace(s, "\r$", "")),
+                lambda s: F.trim(s) != F.lit(""),
+            ),
+        ).alias("_lines"),
+    )
+    v = F.col("_v")
     shape = F.schema_of_variant(v)
     items = F.variant_get(v, "$", "array<variant>")
-    lines = F.filter(
-        F.transform(F.split(F.col("body"), "\n", -1), lambda s: F.regexp_replace(s, "\r$", "")),
-        lambda s: F.trim(s) != F.lit(""),
-    )
     kind = (
-        F.when(is_csv, F.when(F.size(lines) > 0, F.lit("csv")).otherwise(F.lit("malformed")))
+        F.when(F.col("format") == "csv", F.when(F.size("_lines") > 0, F.lit("csv")).otherwise(F.lit("malformed")))
         .when(v.isNull(), F.lit("malformed"))
         .when(shape.startswith("OBJECT"), F.lit("object"))
         .when(
@@ -125,13 +135,7 @@ def parse_requests(requests: DataFrame, features: list[str]) -> DataFrame:
         )
         .otherwise(F.lit("malformed"))
     )
-    parsed = requests.select(
-        "*",
-        F.when(is_csv, F.lit("csv")).otherwise(F.lit("json")).alias("format"),
-        kind.alias("kind"),
-        v.alias("_v"),
-        lines.alias("_lines"),
-    )
+    parsed = base.withColumn("kind", kind)
     k = F.col("kind")
     pv = F.col("_v")
     pitems = F.variant_get(pv, "$", "array<variant>")
@@ -186,6 +190,16 @@ def judge_requests(parsed: DataFrame, features: list[str]) -> DataFrame:
     )
 
 
+def keep_records(parsed: DataFrame, condition) -> DataFrame:
+    """Empty the records of requests that fail ``condition`` instead of dropping the rows.
+
+    A row filter on a parse outcome would be pushed below the projection that
+    parses the bodies and parse them a second time; emptying the record array
+    keeps a single parse, and the empty requests yield no records.
+    """
+    return parsed.withColumn("records", F.when(condition, F.col("records")).otherwise(F.array()))
+
+
 def explode_records(parsed: DataFrame, features: list[str], keep: list[str] | None = None) -> DataFrame:
     """One row per decoded record: ``request_id, format, pos, n_fields`` and the features."""
     cols = ["request_id", *(keep or []), "format"]
