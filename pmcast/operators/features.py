@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pmcast.config import CALENDAR_COLUMNS, SPEC_15M, WEATHER_MEASURES, SeriesSpec
+from pmcast.config import CALENDAR_COLUMNS, SPEC_15M, SeriesSpec
 from pmcast.functions.quality import all_finite, all_present
 from pmcast.functions.timecols import calendar_columns
 from pmcast.operators.series import resample, series_features
@@ -106,5 +106,3 @@ def latest_complete(features: DataFrame, cols: list[str], keys: list[str] = KEYS
         .agg(F.max(ts).alias(ts), *[F.max_by(c, ts).alias(c) for c in cols])
     )
 
-
-WEATHER_COLUMNS = ["weather_ts", *WEATHER_MEASURES]
