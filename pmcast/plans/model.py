@@ -116,6 +116,20 @@ def patience_rule(curve: list[float], patience: int, cap: int) -> tuple[int, int
     return best, None
 
 
+def next_budget(budget: int, best: int, patience: int, allow_exact: bool) -> tuple[int, bool]:
+    """Round budget of the next search fit when the patience rule has not fired.
+
+    If the curve has already been flat for a quarter of the patience, the rule
+    will probably fire ``patience`` rounds after the current best, so the next
+    fit stops exactly there and needs no refit.  Otherwise, or right after
+    such a guess failed, the budget doubles, which bounds the number of fits.
+    Returns the budget and whether it is such an exact guess.
+    """
+    if allow_exact and (budget - 1) - best >= max(1, patience // 4):
+        return max(best + patience + 1, budget + 1), True
+    return max(2 * budget, best + patience + 1), False
+
+
 @dataclass
 class EarlyStopped:
     model: PipelineModel
@@ -133,13 +147,15 @@ def fit_early_stopped(
 ) -> EarlyStopped:
     """Fit with patience on the validation RMSE, growing the budget until the rule fires."""
     budget = min(s.first_budget, s.max_rounds)
+    guessed = False
     while True:
         model = fit(train, features, label, budget, s)
         curve = rmse_curve(model, val)
         best, stop = patience_rule(curve, s.patience, s.max_rounds)
         if stop is not None:
             break
-        budget = min(max(budget * 2, best + s.patience + 1), s.max_rounds)
+        budget, guessed = next_budget(budget, best, s.patience, allow_exact=not guessed)
+        budget = min(budget, s.max_rounds)
     if stop + 1 != budget:
         model = fit(train, features, label, stop + 1, s)
     return EarlyStopped(model, best, stop, curve[: stop + 1])

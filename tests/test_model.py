@@ -89,3 +89,12 @@ def test_request_scoring_equals_table_scoring(spark, planted):
     via_table = [r.y_pred for r in mdl.predict(fitted.model, table).collect()]
     assert via_request[0] == via_table[0]
     assert via_request[1] == via_table[1] and math.isfinite(via_table[1])
+
+
+def test_next_budget_guesses_then_doubles():
+    # Flat for 7 of 40 rounds with patience 30: stop exactly where the rule would fire.
+    assert mdl.next_budget(40, 32, 30, allow_exact=True) == (63, True)
+    # Still improving at the end: double.
+    assert mdl.next_budget(40, 38, 30, allow_exact=True) == (80, False)
+    # Right after a failed guess: double even when flat.
+    assert mdl.next_budget(63, 40, 30, allow_exact=False) == (126, False)
