@@ -212,3 +212,20 @@ def test_stream_ingest_resumes_after_stop(spark, small_dir, tmp_path):
     store = s_ingest.ingest_readings_stream(spark, landing, folder, max_files_per_trigger=2)
     raw = read_feed(spark, small_dir, "air_readings")
     assert rows_of(store.table()) == rows_of(curated_pm25(raw))
+
+
+def test_batches_leave_table_equal_to_ingest(spark, small_dir):
+    feeds.merge_reading_batches(spark, small_dir)
+    store = ReadingStore(spark, feeds.store_root(spark, "air_readings_batches", small_dir))
+    raw = read_feed(spark, small_dir, "air_readings")
+    assert rows_of(store.table()) == rows_of(curated_pm25(raw))
+
+
+def test_quality_report_accepted_equals_curated_rows(spark, small_dir):
+    report = {
+        r.station_id: r.n for r in feeds.reading_quality_report(spark, small_dir).where("outcome = 'accepted'").collect()
+    }
+    curated = {
+        r.station_id: r["count"] for r in curated_pm25(read_feed(spark, small_dir, "air_readings")).groupBy("station_id").count().collect()
+    }
+    assert report == curated
