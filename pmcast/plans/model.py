@@ -24,6 +24,7 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 from pmcast.config import DEFAULT_BOOSTING, BoostingSettings
 from pmcast.functions.quality import all_finite
@@ -184,8 +185,37 @@ FEATURE_LIST_SCHEMA = T.StructType(
 )
 
 
+def _listing_file(spark: SparkSession, folder: str) -> list[str] | None:
+    """A feature list kept as one JSON file: ``schema.json`` wins over ``features.json``.
+
+    The file may hold a bare list of names or an object with a ``features``
+    list.  Returns None when neither file exists.
+    """
+    import json
+
+    for name in ("schema.json", "features.json"):
+        path = posixpath.join(folder, name)
+        try:
+            row = spark.read.text(path, wholetext=True).first()
+        except AnalysisException:
+            continue
+        try:
+            data = json.loads(row.value if row else "")
+        except ValueError as exc:
+            raise ValueError(f"unreadable feature list {path}") from exc
+        names = data.get("features") if isinstance(data, dict) else data
+        if not isinstance(names, list) or not names or not all(isinstance(n, str) for n in names):
+            raise ValueError(f"unreadable feature list {path}")
+        return names
+    return None
+
+
 def load_feature_list(spark: SparkSession, folder: str) -> list[str]:
-    """The ordered feature list saved with a model; fails when it is missing or unreadable."""
+    """The ordered feature list saved with a model; fails when it is missing or unreadable.
+
+    The list written by :func:`save_model` is read first; a folder without it
+    may carry the list as a single JSON file instead (see :func:`_listing_file`).
+    """
     try:
         rows = (
             spark.read.schema(FEATURE_LIST_SCHEMA)
@@ -193,6 +223,11 @@ def load_feature_list(spark: SparkSession, folder: str) -> list[str]:
             .json(posixpath.join(folder, "features"))
             .collect()
         )
+    except AnalysisException:
+        names = _listing_file(spark, folder)
+        if names is None:
+            raise ValueError(f"no feature list in {folder}") from None
+        return names
     except Exception as exc:
         raise ValueError(f"unreadable feature list in {folder}: {exc}") from exc
     rows = sorted(rows, key=lambda r: (r.position is None, r.position))
