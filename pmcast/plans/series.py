@@ -2,21 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import hashlib
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pmcast.config import FEATURES_15M, LABEL_15M, SPEC_1H, SPEC_15M, STEP_15M
-from pmcast.functions.timecols import calendar_columns
+from pmcast.config import FEATURES_15M, LABEL_15M, SPEC_1H, SPEC_15M, STEP_15M, WEATHER_TOLERANCE_S
+from pmcast.functions.timecols import MICROS_PER_SECOND, bucket_start, calendar_columns, utc_date
 from pmcast.operators.accuracy import persistence_errors
 from pmcast.operators.features import build_feature_table as make_feature_table, latest_complete
 from pmcast.operators.ingest import curated_pm25, curated_weather
 from pmcast.operators.reports import daily_quantiles, weather_coverage
 from pmcast.operators.series import resample, series_features, series_gaps
 from pmcast.operators.weather import join_weather_asof
+from pmcast.session import work_path
 from pmcast.sources.tables import read_feed
 
-SERIES_COLUMNS = ["station_id", "ts"]
-
 
 def curated_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curated PM2.5 rows of the measurement feed (computed, not stored)."""
@@ -255,8 +256,6 @@ FEATURE_TABLE_COLUMNS = ["station_id", "ts", *FEATURES_15M, LABEL_15M]
 
 def write_feature_table(table: DataFrame, path: str) -> None:
     """Write a feature table partitioned by UTC date, replacing only the dates it holds."""
-    from pmcast.functions.timecols import utc_date
-
     (
         table.withColumn("date", utc_date("ts"))
         .write.mode("overwrite")
@@ -274,10 +273,6 @@ def written_feature_table(spark: SparkSession, data_dir: str, path: str) -> Data
 
 def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and write the 15-minute feature table (partitioned by date) from the raw feeds."""
-    import hashlib
-
-    from pmcast.session import work_path
-
     tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
     return written_feature_table(spark, data_dir, work_path(spark, "feature_tables", tag))
 
@@ -322,8 +317,6 @@ def station_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
     usable show up with zero buckets.  ``coverage`` is the share of buckets
     present between the first and last present bucket.
     """
-    from pmcast.operators.series import series_gaps
-
     series = pm25_series(spark, data_dir)
     spans = series.groupBy("station_id").agg(
         F.min("ts").alias("first_bucket"), F.max("ts").alias("last_bucket"), F.count(F.lit(1)).alias("n_buckets")
@@ -372,8 +365,6 @@ def sensor_agreement_report(spark: SparkSession, data_dir: str) -> DataFrame:
     sensor pairs are formed, so a station with many sensors costs no more
     than one with two.
     """
-    from pmcast.functions.timecols import bucket_start, utc_date
-
     per_sensor = curated_readings(spark, data_dir).groupBy(
         "station_id", "sensor_id", bucket_start("ts", STEP_15M).alias("ts")
     ).agg(F.avg("pm25").alias("v"))
@@ -418,11 +409,6 @@ def weather_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     The weather of a station has one row per observation time, so the
     per-station order is bounded by the observation cadence and time span.
     """
-    from pyspark.sql import Window
-
-    from pmcast.config import WEATHER_TOLERANCE_S
-    from pmcast.functions.timecols import MICROS_PER_SECOND
-
     wx = curated_weather_rows(spark, data_dir).select("station_id", "observed_at")
     prev = F.lag("observed_at").over(Window.partitionBy("station_id").orderBy("observed_at"))
     pairs = wx.select("station_id", prev.alias("before"), F.col("observed_at").alias("after"))
