@@ -1,5 +1,6 @@
 """Curated stores, batch logs, incremental refresh and streams against their batch versions."""
 
+import math
 import os
 import time
 from datetime import datetime, timezone
@@ -229,3 +230,76 @@ def test_quality_report_accepted_equals_curated_rows(spark, small_dir):
         r.station_id: r["count"] for r in curated_pm25(read_feed(spark, small_dir, "air_readings")).groupBy("station_id").count().collect()
     }
     assert report == curated
+
+
+def _stream_exemptions(spark, small_dir, parts, lateness_s):
+    """Buckets a file stream may legitimately get wrong, and the largest valid ts.
+
+    Files are read one per micro-batch; a row is late when its ts lies more
+    than ``lateness_s`` before the largest valid ts of earlier files.  Buckets
+    holding a late row or a superseded version are exempt.
+    """
+    from datetime import timedelta
+
+    from pmcast.operators.ingest import valid_pm25
+
+    table = pq.read_table(os.path.join(small_dir, "air_readings.parquet"))
+    step = (table.num_rows + parts - 1) // parts
+    raw = read_feed(spark, small_dir, "air_readings")
+    valid = {
+        r.reading_id: r
+        for r in valid_pm25(raw).select("reading_id", "station_id", "sensor_id", "ts").collect()
+    }
+    order = table.column("reading_id").to_pylist()
+    seen_max, bad = None, set()
+    file_max = None
+    for i, rid in enumerate(order):
+        if i % step == 0:
+            seen_max = file_max if seen_max is None else max(seen_max, file_max or seen_max)
+        row = valid.get(rid)
+        if row is None:
+            continue
+        if seen_max is not None and row.ts < seen_max - timedelta(seconds=lateness_s):
+            bad.add((row.station_id, row.ts.replace(minute=row.ts.minute // 15 * 15, second=0, microsecond=0)))
+        file_max = row.ts if file_max is None else max(file_max, row.ts)
+    for r in curated_pm25(raw).where("n_versions > 1").collect():
+        bad.add((r.station_id, r.ts.replace(minute=r.ts.minute // 15 * 15, second=0, microsecond=0)))
+    max_ts = max(r.ts for r in valid.values())
+    return bad, max_ts
+
+
+def test_stream_resample_exact_on_settled_buckets(spark, small_dir, split_dir, tmp_path):
+    from datetime import timedelta
+
+    got = {(r.station_id, r.ts): r for r in s_series.resample_stream_to(spark, split_dir, str(tmp_path / "rs2"), 1).collect()}
+    bad, max_ts = _stream_exemptions(spark, small_dir, 4, 1800)
+    checked = 0
+    for r in series.resample_readings(spark, small_dir).collect():
+        key = (r.station_id, r.ts)
+        if key in bad or r.ts + timedelta(minutes=15) > max_ts - timedelta(minutes=30):
+            continue
+        assert key in got, key
+        assert math.isclose(got[key].pm25, r.pm25, rel_tol=1e-12) and got[key].n_values == r.n_values
+        checked += 1
+    assert checked > 0
+
+
+def test_stream_features_exact_on_settled_buckets(spark, small_dir, split_dir, tmp_path):
+    from datetime import timedelta
+
+    got = {(r.station_id, r.ts): r for r in s_series.features_stream_to(spark, split_dir, str(tmp_path / "fs2"), 1).collect()}
+    bad, max_ts = _stream_exemptions(spark, small_dir, 4, 1800)
+    cols = ["pm25", "pm25_lag_15m", "pm25_lag_30m", "pm25_lag_60m", "pm25_roll_mean_60m", "pm25_roll_std_60m",
+            "hour", "dow", "is_weekend", "month"]
+    checked = 0
+    for r in series.feature_table(spark, small_dir).collect():
+        window = {(r.station_id, r.ts - timedelta(minutes=15 * j)) for j in range(5)}
+        if window & bad or r.ts + timedelta(minutes=15) > max_ts - timedelta(minutes=60):
+            continue
+        key = (r.station_id, r.ts)
+        assert key in got, key
+        g = got[key]
+        for c in cols:
+            assert (g[c] is None and r[c] is None) or math.isclose(g[c], r[c], rel_tol=1e-9, abs_tol=1e-9), (key, c)
+        checked += 1
+    assert checked > 0
