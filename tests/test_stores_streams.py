@@ -303,3 +303,30 @@ def test_stream_features_exact_on_settled_buckets(spark, small_dir, split_dir, t
             assert (g[c] is None and r[c] is None) or math.isclose(g[c], r[c], rel_tol=1e-9, abs_tol=1e-9), (key, c)
         checked += 1
     assert checked > 0
+
+
+def test_live_forecasts_equal_batch_scoring_on_settled_buckets(spark, small_dir, split_dir, tmp_path):
+    from datetime import timedelta
+
+    from pmcast.config import FEATURES_15M
+    from pmcast.functions.quality import all_finite
+    from pmcast.plans import model as mdl
+    from pmcast.plans import training
+    from pmcast.streaming import live
+
+    run = training.trained_forecaster(spark, small_dir)
+    got = {(r.station_id, r.issued_at): r for r in live.live_forecasts_to(spark, split_dir, str(tmp_path / "live"), run.folder, 1).collect()}
+    assert len(got) > 0
+    assert all(r.target_ts == r.issued_at + timedelta(minutes=30) for r in got.values())
+    batch = mdl.predict(run.model, series.feature_table(spark, small_dir).where(all_finite(FEATURES_15M)))
+    bad, max_ts = _stream_exemptions(spark, small_dir, 4, 1800)
+    checked = 0
+    for r in batch.collect():
+        window = {(r.station_id, r.ts - timedelta(minutes=15 * j)) for j in range(5)}
+        if window & bad or r.ts + timedelta(minutes=15) > max_ts - timedelta(minutes=60):
+            continue
+        key = (r.station_id, r.ts)
+        assert key in got, key
+        assert math.isclose(got[key].y_pred, r.y_pred, rel_tol=1e-9), key
+        checked += 1
+    assert checked > 0
