@@ -51,9 +51,13 @@ def ingest_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_delays(read_feed(spark, data_dir, "air_readings"))
 
 
-def batch_log(raw: DataFrame) -> DataFrame:
+def batch_log(raw: DataFrame, prior: DataFrame | None = None, order_offset: int = 0) -> DataFrame:
     """What each landing file changes when files are applied one at a time in landing order.
 
+    ``prior`` is the curated table the files are applied to (``station_id,
+    sensor_id, ts, reading_id, fetched_at``), or None for an empty table;
+    the files are numbered after ``order_offset``.
+
     Files are ordered by their earliest ``fetched_at``, ties by name.  The
     curated winner of a key after file ``b`` is the largest
     ``(fetched_at, reading_id)`` among its valid rows in files up to ``b``, so
@@ -66,7 +70,7 @@ def batch_log(raw: DataFrame) -> DataFrame:
         F.min("fetched_at").alias("first_fetch"), F.count(F.lit(1)).alias("n_rows")
     )
     ordered = number_rows(files, ["first_fetch", "batch_file"]).select(
-        "batch_file", "n_rows", (F.col("row_index") + 1).alias("batch_order")
+        "batch_file", "n_rows", (F.col("row_index") + 1 + order_offset).alias("batch_order")
     )
     classified = classify_pm25(raw)
     invalid = (
@@ -80,6 +84,17 @@ def batch_log(raw: DataFrame) -> DataFrame:
     per_file_key = valid.groupBy(*READING_KEY, "batch_order", "batch_file").agg(
         F.max(version_rank("fetched_at", "reading_id")).alias("best")
     )
+    if prior is not None:
+        # The stored winner of each touched key comes before every new file.
+        touched = prior.join(valid.select(*READING_KEY).distinct(), READING_KEY, "left_semi")
+        per_file_key = per_file_key.unionByName(
+            touched.select(
+                *READING_KEY,
+                F.lit(order_offset).cast("long").alias("batch_order"),
+                F.lit(None).cast("string").alias("batch_file"),
+                version_rank("fetched_at", "reading_id").alias("best"),
+            )
+        )
     w = Window.partitionBy(*READING_KEY).orderBy("batch_order").rowsBetween(Window.unboundedPreceding, -1)
     before = F.max("best").over(w)
     changes = per_file_key.select(
@@ -87,7 +102,7 @@ def batch_log(raw: DataFrame) -> DataFrame:
         before.isNull().alias("inserted"),
         (before.isNotNull() & (F.col("best") > before)).alias("updated"),
     )
-    effects = changes.groupBy("batch_file").agg(
+    effects = changes.where(F.col("batch_file").isNotNull()).groupBy("batch_file").agg(
         F.count(F.when(F.col("inserted"), 1)).alias("n_inserted"),
         F.count(F.when(F.col("updated"), 1)).alias("n_updated"),
     )
@@ -114,9 +129,12 @@ def merge_reading_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     store = ReadingStore(spark, store_root(spark, "air_readings_batches", data_dir))
     raw = read_feed(spark, data_dir, "air_readings")
     applied = store.applied_batches()
+    prior, offset = None, 0
     if applied is not None:
         raw = raw.join(applied.select("batch_file"), "batch_file", "left_anti")
-    log = batch_log(raw).checkpoint(eager=True)
+        offset = applied.agg(F.max("batch_order")).first()[0] or 0
+        prior = store.table()
+    log = batch_log(raw, prior, offset).checkpoint(eager=True)
     if not log.isEmpty():
         store.upsert(raw)
         store.record_batches(log)

@@ -330,3 +330,25 @@ def test_live_forecasts_equal_batch_scoring_on_settled_buckets(spark, small_dir,
         assert math.isclose(got[key].y_pred, r.y_pred, rel_tol=1e-9), key
         checked += 1
     assert checked > 0
+
+
+def test_batch_log_continues_across_runs(spark, small_dir, tmp_path):
+    import pyarrow.compute as pc
+
+    table = pq.read_table(os.path.join(small_dir, "air_readings.parquet"))
+    files = sorted(set(table.column("batch_file").to_pylist()))
+    early = set(files[: len(files) // 2])
+    data = tmp_path / "landing_batches"
+    data.mkdir()
+    target = str(data / "air_readings.parquet")
+    mask = pc.is_in(table.column("batch_file"), value_set=__import__("pyarrow").array(sorted(early)))
+    pq.write_table(table.filter(mask), target)
+    feeds.merge_reading_batches(spark, str(data))
+    pq.write_table(table, target)
+    two_runs = {r.batch_file: r for r in feeds.merge_reading_batches(spark, str(data)).collect()}
+    one_run = {r.batch_file: r for r in feeds.merge_reading_batches(spark, small_dir).collect()}
+    assert set(two_runs) == set(one_run)
+    assert sum(r.n_inserted for r in two_runs.values()) == sum(r.n_inserted for r in one_run.values())
+    assert sorted(r.batch_order for r in two_runs.values()) == list(range(1, len(files) + 1))
+    store = ReadingStore(spark, feeds.store_root(spark, "air_readings_batches", str(data)))
+    assert rows_of(store.table()) == rows_of(curated_pm25(read_feed(spark, small_dir, "air_readings")))
