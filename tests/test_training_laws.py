@@ -111,3 +111,20 @@ def test_bad_trainer_kind_and_missing_features_fail_before_fitting(spark, small_
     typed = read_feed(spark, small_dir, "train_rows").withColumn("temp", F.col("temp").cast("string"))
     with pytest.raises(TypeError, match="temp"):
         training.run_training(spark, typed, typed, FEATURES_15M, LABEL_15M, str(tmp_path / "never2"))
+
+
+def test_validation_error_by_hour_matches_rows(spark, small_dir, run):
+    from pmcast.plans import model as mdl
+
+    out = {(r.station_id, r.hour): r for r in scoring.validation_error_by_hour(spark, small_dir).collect()}
+    rows = read_feed(spark, small_dir, "val_rows").where(all_finite(FEATURES_15M + [LABEL_15M]))
+    scored = mdl.predict(run.model, rows).collect()
+    groups = {}
+    for r in scored:
+        groups.setdefault((r.station_id, r.ts.hour), []).append((r[LABEL_15M], r.y_pred))
+    assert set(groups) == set(out)
+    for key, pairs in groups.items():
+        rmse = math.sqrt(sum((y - p) ** 2 for y, p in pairs) / len(pairs))
+        mape = sum(abs(y - p) / max(abs(y), 2.220446049250313e-16) for y, p in pairs) / len(pairs)
+        assert out[key].n == len(pairs)
+        assert math.isclose(out[key].rmse, rmse, rel_tol=1e-9) and math.isclose(out[key].mape, mape, rel_tol=1e-9)
