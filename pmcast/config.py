@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from datetime import datetime, timezone
 
 # The 14 model features of the 15-minute forecaster, in model order.
 FEATURES_15M = [
@@ -51,8 +52,8 @@ PM25_MIN = 0.0
 PM25_MAX = 999.0
 
 # Live period of the feeds: [start, end) in UTC.
-LIVE_START = "2024-01-01 00:00:00"
-LIVE_END = "2024-04-01 00:00:00"
+LIVE_START = datetime(2024, 1, 1, tzinfo=timezone.utc)
+LIVE_END = datetime(2024, 4, 1, tzinfo=timezone.utc)
 
 STEP_15M = 15 * 60
 STEP_1H = 60 * 60

@@ -70,8 +70,3 @@ def calendar_columns(ts: Column | str) -> list[Column]:
 def utc_week_start(ts: Column | str) -> Column:
     """Monday (UTC) of the week holding ``ts``."""
     return F.date_sub(utc_date(ts), utc_weekday(ts))
-
-
-def utc_timestamp(text: str) -> Column:
-    """A literal instant given as ``YYYY-MM-DD hh:mm:ss`` in UTC."""
-    return F.to_timestamp(F.lit(text + "+00:00"), "yyyy-MM-dd HH:mm:ssXXX")

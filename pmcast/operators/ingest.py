@@ -11,17 +11,12 @@ shuffle.
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pmcast.config import PM25_MAX, PM25_MIN, PM25_UNITS
+from pmcast.config import LIVE_END, LIVE_START, PM25_MAX, PM25_MIN, PM25_UNITS
 from pmcast.functions.ordering import rank_landed_at, rank_record_id, version_rank
 
-LIVE_START_TS = datetime(2024, 1, 1, tzinfo=timezone.utc)
-LIVE_END_TS = datetime(2024, 4, 1, tzinfo=timezone.utc)
-
 READING_KEY = ["station_id", "sensor_id", "ts"]
 WEATHER_KEY = ["station_id", "observed_at"]
 
@@ -45,7 +40,7 @@ def normalized_parameter(c: str = "parameter") -> Column:
 
 
 def in_live_period(ts: str) -> Column:
-    return (F.col(ts) >= F.lit(LIVE_START_TS)) & (F.col(ts) < F.lit(LIVE_END_TS))
+    return (F.col(ts) >= F.lit(LIVE_START)) & (F.col(ts) < F.lit(LIVE_END))
 
 
 def pm25_issue() -> Column:
