@@ -46,10 +46,8 @@ def test_matches_sql(spark, mid_dir, name, job, sql, key):
     assert_same(job(spark, mid_dir), mid_dir, sql, key=key)
 
 
-ODD_CASES = [c for c in CASES if c[0] in {
-    "resample_readings", "lag_features", "build_feature_table", "reading_quality_report",
-    "ingest_weather_obs", "forecast_actuals", "profile_feature_table", "time_split",
-}]
+# The odd tables hold nulls, repeated rows and repeated keys; every statement holds there too.
+ODD_CASES = CASES
 
 
 @pytest.mark.parametrize("name,job,sql,key", ODD_CASES, ids=[c[0] for c in ODD_CASES])
