@@ -100,3 +100,28 @@ def per_text(values: np.ndarray, first: np.ndarray) -> np.ndarray:
     """Sum of the values of each text, given the index of its first value."""
     sums = np.concatenate([np.zeros(1, dtype=values.dtype), np.cumsum(values)])
     return sums[first[1:]] - sums[first[:-1]]
+
+
+def by_block(ids: np.ndarray, blocks: int, *values: np.ndarray) -> pa.RecordBatch:
+    """Values of many documents as one row of byte arrays per block of document ids.
+
+    A task's findings for a block travel together, so rows don't multiply with tasks and documents.
+    """
+    block = ids % blocks
+    order = np.lexsort((ids, block))
+    cut = np.searchsorted(block[order], np.arange(blocks + 1))
+    rows = [(b, *[v[order[cut[b] : cut[b + 1]]].tobytes() for v in (ids, *values)]) for b in range(blocks) if cut[b + 1] > cut[b]]
+    names = ["block", *map(str, range(len(values) + 1))]
+    columns = zip(*rows, strict=True) if rows else [()] * len(names)
+    return pa.RecordBatch.from_arrays([pa.array(c, pa.binary() if k else pa.int64()) for k, c in enumerate(columns)], names)
+
+
+def block_schema(values: int) -> str:
+    """Schema of ``by_block`` rows."""
+    return "block long, " + ", ".join(f"`{k}` binary" for k in range(values + 1))
+
+
+def from_blocks(batches: Iterator[pa.RecordBatch], *kinds: str) -> list[np.ndarray]:
+    """Ids and values of all ``by_block`` rows a task got; ``kinds`` are the values' types."""
+    held = list(batches)
+    return [np.frombuffer(b"".join(x.as_py() for b in held for x in b.column(str(k))), dtype=t) for k, t in enumerate(("<i8", *kinds))]

@@ -29,11 +29,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pmcast.llm.arrays import chunks, mix, text_array
+from pmcast.llm.arrays import block_schema, by_block, chunks, from_blocks, mix, text_array
 
 SPAN = 50
 GRAM = 20
 REACH = SPAN - GRAM
+#: Bytes of text looked at together; arrays over them stay in the processor's cache.
+CHUNK = 1 << 17
+#: Buckets of fetched bytes for each bucket of anchors.
+FINER = 16
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _ASKED = np.uint64(1)
 
@@ -94,15 +98,26 @@ def _firsts(*keys: np.ndarray) -> np.ndarray:
     return new
 
 
-def split_known(gram: np.ndarray, around: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted row order, and whether an earlier document in that order has equal surroundings.
+def perhaps_repeated(hashes: np.ndarray) -> np.ndarray:
+    """Whether each hash may occur again; it is surely alone where this is false."""
+    bits = max(8, int(len(hashes)).bit_length() + 2)
+    slot = (hashes >> np.uint64(64 - bits)).astype(np.int64)
+    order = np.arange(len(hashes), dtype=np.int32)
+    last = np.zeros(1 << bits, dtype=np.int32)
+    last[slot] = order
+    shared = np.zeros(1 << bits, dtype=bool)
+    shared[slot[last[slot] != order]] = True
+    return shared[slot]
 
-    Repeats within a document are dropped from the order.
-    """
-    order = np.lexsort((doc, around, gram))
-    g, a, d = gram[order], around[order], doc[order]
-    order = order[_firsts(g, a, d)]
-    return order, ~_firsts(gram[order], around[order])
+
+def split_known(around: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows whose surroundings no smaller document has, one for each, and rows whose surroundings one has."""
+    again = perhaps_repeated(around)
+    some = np.flatnonzero(again)
+    some = some[np.lexsort((doc[some], around[some]))]
+    some = some[_firsts(around[some], doc[some])] if some.size else some
+    new = _firsts(around[some]) if some.size else np.zeros(0, dtype=bool)
+    return np.concatenate([np.flatnonzero(~again), some[new]]), some[~new]
 
 
 def refine(data: np.ndarray, depth: int) -> np.ndarray:
@@ -110,55 +125,75 @@ def refine(data: np.ndarray, depth: int) -> np.ndarray:
 
     Strings that reach past the end are compared as if zeros followed.
     """
-    if not len(data):
-        return np.zeros(0, dtype=np.int64)
-    _, bucket = np.unique(_eights(data)[: len(data)], return_inverse=True)
-    reach = 8
+    n, reach = len(data), 16
+    eights = _eights(data)
+    grams = mix(eights[:n] * _ODD + mix(eights[8 : n + 8]))
+    bucket = _buckets(grams, perhaps_repeated(grams))
     while reach < depth:
         step = min(reach, depth - reach)
-        later = np.concatenate([bucket[step:], np.full(min(step, len(bucket)), bucket.max() + 1)])[: len(bucket)]
-        shared = np.flatnonzero(np.bincount(bucket)[bucket] > 1)  # a bucket of one stays as it is
-        _, finer = np.unique(bucket[shared] * (int(later.max()) + 1) + later[shared], return_inverse=True)
-        bucket = np.arange(len(bucket)) + len(shared)
-        bucket[shared] = finer
+        later = np.full(n, 2 * n, dtype=np.int64)
+        later[: max(0, n - step)] = bucket[step:]
+        # Buckets of one, numbered from n on, are done.
+        bucket = _buckets(bucket * (2 * n + 1) + later, bucket < n)
         reach += step
     return bucket
 
 
+def _buckets(keys: np.ndarray, shared: np.ndarray) -> np.ndarray:
+    """Numbers for equal keys: below the number of keys if several have it, above if one does."""
+    out = np.arange(len(keys)) + len(keys)
+    some = np.flatnonzero(shared)
+    some = some[np.argsort(keys[some])]
+    if some.size:
+        new = _firsts(keys[some])
+        number = np.cumsum(new) - 1
+        several = np.bincount(number)[number] > 1
+        out[some[several]] = number[several]
+    return out
+
+
 def _send(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
     """Anchors of each batch, one row of arrays per bucket; known ones travel along for their documents."""
     for batch in batches:
         ids, parts = batch.column("doc_id").to_numpy(), []
-        for first, _, data, offsets in chunks(text_array(batch, "text")):
+        for first, _, data, offsets in chunks(text_array(batch, "text"), CHUNK):
             found = anchors(data, offsets)
             parts.append((found.gram, found.around, ids[first + found.text]))
         if not parts:
             continue
         gram, around, doc = (np.concatenate(p) for p in zip(*parts, strict=True))
-        order, known = split_known(gram, around, doc)
-        fresh, known = order[~known], order[known]
-        fresh = fresh[np.argsort(gram[fresh] % np.uint64(buckets), kind="stable")]
-        known = known[np.argsort(doc[known] % buckets, kind="stable")]
-        cut = np.searchsorted(gram[fresh] % np.uint64(buckets), np.arange(buckets + 1, dtype=np.uint64))
+        fresh, known = split_known(around, doc)
+        bucket = (gram % np.uint64(buckets)).astype(np.int64)
+        fresh = fresh[np.lexsort((doc[fresh], bucket[fresh]))]
+        known = known[np.lexsort((doc[known], doc[known] % buckets))]
+        cut = np.searchsorted(bucket[fresh], np.arange(buckets + 1))
         cut_known = np.searchsorted(doc[known] % buckets, np.arange(buckets + 1))
         rows = []
         for b in range(buckets):
             f, k = fresh[cut[b] : cut[b + 1]], known[cut_known[b] : cut_known[b + 1]]
             if f.size or k.size:
-                rows.append((b, *[x.tobytes() for x in (gram[f], around[f], doc[f], around[k], doc[k])]))
+                short = (gram[f] >> np.uint64(32)).astype(np.uint32)
+                rows.append((b, short.tobytes(), around[f].tobytes(), *_pack(doc[f]), around[k].tobytes(), *_pack(doc[k])))
         if rows:
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)], _SENT)
 
 
-_SENT = ["bucket", "gram", "around", "doc", "known_around", "known_doc"]
+def _pack(doc: np.ndarray) -> tuple[bytes, bytes]:
+    """Sorted ids as distinct ones and their counts."""
+    ids, counts = np.unique(doc, return_counts=True)
+    return ids.tobytes(), counts.astype(np.uint32).tobytes()
+
+
+_SENT = ["bucket", "gram", "around", "doc", "times", "known_around", "known_doc", "known_times"]
 
 
 def _join(batches: list[pa.RecordBatch], column: str, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(x.as_py() for b in batches for x in b.column(column)), dtype=kind)
 
 
-def _per_document(doc: np.ndarray, *values: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _per_document(batches: Iterator[pa.RecordBatch], values: int) -> Iterator[pa.RecordBatch]:
     """One row per document with its values, interleaved, as bytes."""
+    doc, *values = from_blocks(batches, *["<u8"] * values)
     order = np.argsort(doc, kind="stable")
     doc = doc[order]
     table = np.stack([v[order] for v in values], axis=1)
@@ -170,22 +205,26 @@ def _per_document(doc: np.ndarray, *values: np.ndarray) -> Iterator[pa.RecordBat
         yield pa.RecordBatch.from_arrays([pa.array(doc[starts[some]]), pa.array(notes, pa.binary())], ["doc_id", "notes"])
 
 
-def _sort_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sort_anchors(batches: Iterator[pa.RecordBatch], blocks: int) -> Iterator[pa.RecordBatch]:
     """Per document: hashes of surroundings that go, and marked ones whose bytes are asked for."""
     held = list(batches)
-    gram, around = _join(held, "gram", np.uint64), _join(held, "around", np.uint64)
-    doc = _join(held, "doc", np.int64)
-    gone_around, gone_doc = _join(held, "known_around", np.uint64), _join(held, "known_doc", np.int64)
-    order, known = split_known(gram, around, doc)
-    first = order[~known]
-    new = _firsts(gram[first]) if first.size else np.zeros(0, dtype=bool)
-    group = np.cumsum(new) - 1
-    starts = np.flatnonzero(new)
-    least, most = (f.reduceat(doc[first], starts) if first.size else doc[:0] for f in (np.minimum, np.maximum))
-    asked = first[(least < most)[group]] if first.size else first
-    yield from _per_document(
-        np.concatenate([doc[order[known]], gone_doc, doc[asked]]),
-        np.concatenate([around[order[known]], gone_around, around[asked] | _ASKED]),
+    gram, around = _join(held, "gram", np.uint32), _join(held, "around", np.uint64)
+    doc = np.repeat(_join(held, "doc", np.int64), _join(held, "times", np.uint32))
+    gone_around = _join(held, "known_around", np.uint64)
+    gone_doc = np.repeat(_join(held, "known_doc", np.int64), _join(held, "known_times", np.uint32))
+    first, known = split_known(around, doc)
+    first = first[perhaps_repeated(gram[first].astype(np.uint64) << np.uint64(32))]
+    first = first[np.argsort(gram[first])]
+    asked = first
+    if first.size:
+        new = _firsts(gram[first])
+        starts = np.flatnonzero(new)
+        least, most = np.minimum.reduceat(doc[first], starts), np.maximum.reduceat(doc[first], starts)
+        asked = first[(least < most)[np.cumsum(new) - 1]]
+    yield by_block(
+        np.concatenate([doc[known], gone_doc, doc[asked]]),
+        blocks,
+        np.concatenate([around[known], gone_around, around[asked] | _ASKED]),
     )
 
 
@@ -193,9 +232,8 @@ def _noted(batch: pa.RecordBatch, column: str, width: int) -> tuple[np.ndarray,
     """Row index and values of all notes in a batch."""
     rows, values = [], []
     for i, notes in enumerate(batch.column(column).to_pylist()):
-        joined = b"".join(notes or ())
-        if joined:
-            values.append(np.frombuffer(joined, dtype=np.uint64).reshape(-1, width))
+        if notes:
+            values.append(np.frombuffer(notes, dtype=np.uint64).reshape(-1, width))
             rows.append(np.full(len(values[-1]), i))
     if not rows:
         return np.zeros(0, dtype=np.int64), np.zeros((0, width), dtype=np.uint64)
@@ -211,20 +249,23 @@ def _fetch(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.Recor
     for batch in batches:
         row, notes = _noted(batch, "notes", 1)
         wanted = (notes[:, 0] & _ASKED).astype(bool)
-        keys = _key(row[wanted], notes[wanted, 0] & ~_ASKED)
-        ids = batch.column("doc_id").to_numpy()
-        for first, _, data, offsets in chunks(text_array(batch, "text")):
+        row, keys = row[wanted], _key(row[wanted], notes[wanted, 0] & ~_ASKED)
+        ids = batch.column("doc_id")
+        for first, end, data, offsets in chunks(text_array(batch, "text"), CHUNK):
+            a, b = np.searchsorted(row, (first, end))
+            if a == b:
+                continue
             found = anchors(data, offsets)
             key = _key(first + found.text, found.around)
-            _, once = np.unique(key, return_index=True)
-            at = once[np.isin(key[once], keys)]
+            at = np.flatnonzero(np.isin(key, keys[a:b]))
+            at = at[np.unique(key[at], return_index=True)[1]]
             if at.size:
                 raw = data.tobytes()
                 pieces = [raw[s:e] for s, e in zip(found.start[at].tolist(), found.end[at].tolist(), strict=True)]
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array((found.gram[at] % np.uint64(buckets)).astype(np.int64)),
-                        pa.array(ids[first + found.text[at]]),
+                        ids.take(pa.array(first + found.text[at])),
                         pa.array(found.around[at].view(np.int64)),
                         pa.array(pieces, pa.binary()),
                     ],
@@ -232,12 +273,24 @@ def _fetch(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.Recor
                 )
 
 
-def _sort_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per document: surroundings and a bit for each string in them that an earlier document holds."""
+def _sort_suffixes(batches: Iterator[pa.RecordBatch], blocks: int) -> Iterator[pa.RecordBatch]:
+    """Per document: surroundings and a bit for each string in them that an earlier document holds.
+
+    One bucket of grams is sorted at a time, whatever number of them a task gets.
+    """
     held = [b for b in batches if b.num_rows]
     if not held:
         return
     table = pa.Table.from_batches(held)
+    order = np.argsort(table.column("bucket").to_numpy(), kind="stable")
+    bucket = table.column("bucket").to_numpy()[order]
+    starts = np.flatnonzero(_firsts(bucket))
+    found = [_shared_strings(table.take(pa.array(order[s:e]))) for s, e in zip(starts, np.append(starts[1:], len(order)), strict=True)]
+    doc, around, bits = (np.concatenate(column) for column in zip(*found, strict=True))
+    yield by_block(doc, blocks, around, bits)
+
+
+def _shared_strings(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     doc, around = table.column("doc_id").to_numpy(), table.column("around").to_numpy().view(np.uint64)
     pieces = table.column("piece").to_pylist()
     size = np.array([len(p) for p in pieces])
@@ -246,14 +299,16 @@ def _sort_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     strings = np.maximum(size - SPAN + 1, 0)
     piece = np.repeat(np.arange(len(pieces)), strings)
     shift = np.arange(len(piece)) - np.repeat(np.cumsum(strings) - strings, strings)
-    bucket, owner = bucket[start[piece] + shift], doc[piece]
+    bucket = bucket[start[piece] + shift]
+    several = np.flatnonzero(bucket < size.sum())
+    bucket, piece, shift = bucket[several], piece[several], shift[several]
     least = np.full(int(bucket.max(initial=0)) + 1, np.iinfo(np.int64).max)
-    np.minimum.at(least, bucket, owner)
-    earlier = least[bucket] < owner
+    np.minimum.at(least, bucket, doc[piece])
+    earlier = least[bucket] < doc[piece]
     bits = np.zeros(len(pieces), dtype=np.uint64)
     np.bitwise_or.at(bits, piece[earlier], np.uint64(1) << shift[earlier].astype(np.uint64))
     hit = bits > 0
-    yield from _per_document(doc[hit], around[hit], bits[hit])
+    return doc[hit], around[hit], bits[hit]
 
 
 def _cover(size: int, start: np.ndarray, end: np.ndarray) -> np.ndarray:
@@ -261,23 +316,29 @@ def _cover(size: int, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     return np.cumsum(change[:size]) > 0
 
 
-def _remove(batches: Iterator[pa.RecordBatch], with_text: bool) -> Iterator[pa.RecordBatch]:
+def _remove(batches: Iterator[pa.RecordBatch], with_text: bool, keep: list[str]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         row, notes = _noted(batch, "notes", 1)
-        gone = np.sort(_key(row, notes[:, 0])[(notes[:, 0] & _ASKED) == 0])
-        row, strings = _noted(batch, "strings", 2)
-        part = _key(row, strings[:, 0])
-        order = np.argsort(part)
-        part, bits = part[order], strings[order, 1]
+        gone = (notes[:, 0] & _ASKED) == 0
+        row, gone = row[gone], _key(row[gone], notes[gone, 0])
+        part_row, strings = _noted(batch, "strings", 2)
+        part = _key(part_row, strings[:, 0])
         rows = []
-        for _, _, data, offsets, key, found in _anchored(batch):
-            whole = np.isin(key, gone)
-            starts, ends = [found.start[whole]], [found.end[whole]]
-            if part.size:
-                at = np.minimum(np.searchsorted(part, key), len(part) - 1)
-                some = np.flatnonzero(part[at] == key)
+        for first, end, data, offsets in chunks(text_array(batch, "text"), CHUNK):
+            (a, b), (c, d) = np.searchsorted(row, (first, end)), np.searchsorted(part_row, (first, end))
+            starts = ends = [np.zeros(0, dtype=np.int64)]
+            if a < b or c < d:
+                found = anchors(data, offsets)
+                key = _key(first + found.text, found.around)
+                whole = np.isin(key, gone[a:b])
+                starts, ends = [found.start[whole]], [found.end[whole]]
+            if c < d:
+                order = c + np.argsort(part[c:d])
+                at = np.minimum(np.searchsorted(part[order], key), d - c - 1)
+                some = np.flatnonzero(part[order][at] == key)
+                bits = strings[order[at[some]], 1]
                 for shift in range(REACH + 1):
-                    hit = some[(bits[at[some]] >> np.uint64(shift) & np.uint64(1)) == 1]
+                    hit = some[(bits >> np.uint64(shift) & np.uint64(1)) == 1]
                     starts.append(found.start[hit] + shift)
                     ends.append(found.start[hit] + shift + SPAN)
             removed = _cover(len(data), np.concatenate(starts), np.concatenate(ends))
@@ -288,42 +349,48 @@ def _remove(batches: Iterator[pa.RecordBatch], with_text: bool) -> Iterator[pa.R
                 rows.append((b - a, int(out.sum()), runs, hashlib.sha256(kept).hexdigest(), *[kept.decode(errors="ignore")] * with_text))
         columns = list(zip(*rows, strict=True)) or [()] * (4 + with_text)
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), *[pa.array(c, t) for c, t in zip(columns, [*[pa.int64()] * 3, *[pa.string()] * 2], strict=False)]],
-            ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", *["kept_text"] * with_text],
+            [batch.column("doc_id"), *map(batch.column, keep), *[pa.array(c, t) for c, t in zip(columns, [*[pa.int64()] * 3, *[pa.string()] * 2], strict=False)]],
+            ["doc_id", *keep, "n_bytes", "n_removed", "n_spans", "kept_sha256", *["kept_text"] * with_text],
         )
 
 
-def _anchored(batch: pa.RecordBatch) -> Iterator[tuple]:
-    for first, end, data, offsets in chunks(text_array(batch, "text")):
-        found = anchors(data, offsets)
-        yield first, end, data, offsets, _key(first + found.text, found.around), found
-
-
-def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", with_text: bool = False) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", with_text: bool = False, keep: tuple[str, ...] = ()
+) -> DataFrame:
     """Per document: bytes, removed bytes, removed runs and the SHA-256 of the bytes kept.
 
     Texts are compared as UTF-8 bytes, as given, not as left by other removals; a null text is
     empty.  Overlapping strings count.  ``with_text`` adds the text kept, without characters
-    of which only some bytes are left.
+    of which only some bytes are left; ``keep`` names columns of ``docs`` to carry along.
     """
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    kept = [f"_kept{i}" for i in range(len(keep))]
+    texts = docs.select(
+        F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"), *[F.col(c).alias(k) for c, k in zip(keep, kept, strict=True)]
+    )
     known = texts.where("doc_id is not null")
 
     sent = known.mapInArrow(
         lambda batches: _send(batches, buckets),
-        "bucket long, gram binary, around binary, doc binary, known_around binary, known_doc binary",
+        "bucket long, " + ", ".join(f"{name} binary" for name in _SENT[1:]),
     )
-    noted = sent.repartition(buckets, "bucket").mapInArrow(_sort_anchors, "doc_id long, notes binary")
-    notes = noted.groupBy("doc_id").agg(F.collect_list("notes").alias("notes"))
-    fetched = texts.join(notes, "doc_id").mapInArrow(
-        lambda batches: _fetch(batches, buckets), "bucket long, doc_id long, around long, piece binary"
+
+    def per_document(found: DataFrame, values: int) -> DataFrame:
+        return found.repartition(buckets, "block").mapInArrow(lambda b: _per_document(b, values), "doc_id long, notes binary")
+
+    noted = sent.repartition(buckets, "bucket").mapInArrow(lambda b: _sort_anchors(b, buckets), block_schema(1))
+    notes = per_document(noted, 1)
+    # Both joins read texts alike, so that Spark shuffles them once for the two.
+    fetched = texts.join(notes, "doc_id", "left").mapInArrow(
+        lambda batches: _fetch(batches, FINER * buckets), "bucket long, doc_id long, around long, piece binary"
     )
-    shared = fetched.repartition(buckets, "bucket").mapInArrow(_sort_suffixes, "doc_id long, notes binary")
-    strings = shared.groupBy("doc_id").agg(F.collect_list("notes").alias("strings"))
-    schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string" + ", kept_text string" * with_text
+    shared = fetched.repartition(buckets, "bucket").mapInArrow(lambda b: _sort_suffixes(b, buckets), block_schema(2))
+    strings = per_document(shared, 2).withColumnRenamed("notes", "strings")
+    carried = "".join(f", {f.name} {f.dataType.simpleString()}" for f in texts.schema[2:])
+    schema = f"doc_id long{carried}, n_bytes long, n_removed long, n_spans long, kept_sha256 string" + ", kept_text string" * with_text
     return (
         texts.join(notes, "doc_id", "left")
         .join(strings, "doc_id", "left")
-        .mapInArrow(lambda batches: _remove(batches, with_text), schema)
+        .mapInArrow(lambda batches: _remove(batches, with_text, kept), schema)
+        .withColumnsRenamed(dict(zip(kept, keep, strict=True)))
     )
