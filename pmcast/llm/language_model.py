@@ -22,8 +22,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pmcast.llm.arrays import LOWER, chunks, per_text, span_hashes, text_array, word_spans
+from pmcast.llm.arrays import LOWER, block_schema, by_block, chunks, from_blocks, per_text, span_hashes, text_array, word_spans
 
+#: About so many documents are drawn, by a hash of their id.
 SAMPLE_DOCUMENTS = 3000
 #: Longer documents aren't drawn into the sample; they are counted and scored like any other.
 SAMPLE_MAX_CHARS = 20_000
@@ -310,10 +311,10 @@ def _send_rare(vocabulary: Vocabulary, buckets: int, batches: Iterator[pa.Record
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)], ["bucket", "word", "doc"])
 
 
-def _count_rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_rare(batches: Iterator[pa.RecordBatch], blocks: int) -> Iterator[pa.RecordBatch]:
     """Per document: sum of log10(count + 1) over its rare words, and how many are known.
 
-    Rows without a document hold the tokens and words of each class.
+    A last row, of block -1, holds the tokens and words of each class.
     """
     held = list(batches)
     word, doc = (
@@ -326,20 +327,25 @@ def _count_rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     ids, owner = np.unique(doc, return_inverse=True)
     logs = np.bincount(owner, np.log10(counts + 1)[at], len(ids))
     held_known = np.bincount(owner, known[at], len(ids)).astype(np.int64)
-    classes = np.arange(CLASSES)
-    tokens = np.bincount(kind, counts, CLASSES).astype(np.int64)
-    words = np.bincount(kind[known], minlength=CLASSES)
-    zeros = np.zeros(CLASSES)
-    yield pa.RecordBatch.from_arrays(
-        [
-            pa.array(np.append(ids, classes)),
-            pa.array(np.append(np.zeros(len(ids), dtype=bool), np.ones(CLASSES, dtype=bool))),
-            pa.array(np.append(logs, zeros)),
-            pa.array(np.append(held_known, tokens)),
-            pa.array(np.append(np.zeros(len(ids), dtype=np.int64), words)),
-        ],
-        ["id", "is_class", "logs", "known", "words"],
-    )
+    yield by_block(ids, blocks, logs, held_known)
+    tokens = np.bincount(kind, counts, CLASSES)
+    words = np.bincount(kind[known], minlength=CLASSES).astype(np.int64)
+    row = (-1, *[v.tobytes() for v in (np.arange(CLASSES), tokens, words)])
+    yield pa.RecordBatch.from_arrays([pa.array([x]) for x in row], ["block", "0", "1", "2"])
+
+
+def _sum_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sums per document and, apart from them, per class."""
+    held = list(batches)
+    for is_class in (False, True):
+        some = [b.filter(pa.array((b.column("block").to_numpy() < 0) == is_class)) for b in held]
+        ids, logs, known = from_blocks(iter(some), "<f8", "<i8")
+        names, at = np.unique(ids, return_inverse=True)
+        sums = [np.bincount(at, v, len(names)) for v in (logs, known)]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(names), pa.array(np.full(len(names), is_class)), pa.array(sums[0].astype(np.float64)), pa.array(sums[1].astype(np.int64))],
+            ["id", "is_class", "logs", "known"],
+        )
 
 
 def score_documents(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -352,13 +358,10 @@ def score_documents(docs: DataFrame, learn: Column, id_col: str = "doc_id", text
     spark = docs.sparkSession
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"), learn.alias("learn"))
-    sample = (
-        texts.where(F.col("learn") & (F.char_length("text") <= SAMPLE_MAX_CHARS))
-        .select("text", F.xxhash64("doc_id").alias("draw"))
-        .orderBy("draw", "text")
-        .limit(SAMPLE_DOCUMENTS)
-    )
-    vocabulary, model = train([r["text"] for r in sample.collect()])
+    learned = texts.where("learn").count()
+    luck = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) / 1_000_003.0
+    sample = texts.where(F.col("learn") & (luck * learned < SAMPLE_DOCUMENTS) & (F.char_length("text") <= SAMPLE_MAX_CHARS))
+    vocabulary, model = train([r["text"] for r in sorted(sample.select("doc_id", "text").collect())])
     sent = spark.sparkContext.broadcast((vocabulary, model))
 
     counts = np.zeros(len(vocabulary.hashes), dtype=np.int64)
@@ -368,15 +371,14 @@ def score_documents(docs: DataFrame, learn: Column, id_col: str = "doc_id", text
     rare = (
         texts.mapInArrow(lambda b: _send_rare(sent.value[0], buckets, b), "bucket long, word binary, doc binary")
         .repartition(buckets, "bucket")
-        .mapInArrow(_count_rare, "id long, is_class boolean, logs double, known long, words long")
-        .groupBy("id", "is_class")
-        .agg(F.sum("logs").alias("logs"), F.sum("known").alias("known"), F.sum("words").alias("words"))
+        .mapInArrow(lambda b: _count_rare(b, buckets), block_schema(2))
+        .repartition(buckets, "block")
+        .mapInArrow(_sum_up, "id long, is_class boolean, logs double, known long")
         .checkpoint()
     )
-    learned = texts.where("learn").count()
     rest_tokens, rest_words = np.zeros(CLASSES), np.zeros(CLASSES)
     for row in rare.where("is_class").collect():
-        rest_tokens[row["id"]], rest_words[row["id"]] = row["known"], row["words"]
+        rest_tokens[row["id"]], rest_words[row["id"]] = row["logs"], row["known"]
     n_tokens = int(counts.sum() + rest_tokens.sum()) + learned
     n_words = int((counts > 0).sum() + rest_words.sum()) + (learned > 0)
 

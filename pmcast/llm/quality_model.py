@@ -98,11 +98,13 @@ class SupportVectors:
 
 
 def fit(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> SupportVectors:
-    """Model from at most ``rows`` labelled texts, drawn by a hash of their id.
+    """Model from about ``rows`` labelled texts, drawn by a hash of their id.
 
     ``docs`` needs doc_id and text, ``labels`` doc_id and a label, 0 or 1; null labels are left out.
     """
-    drawn = labels.where("doc_id is not null and label is not null").orderBy(F.xxhash64("doc_id", F.lit(3)), "doc_id").limit(rows)
+    known = labels.where("doc_id is not null and label is not null")
+    luck = F.pmod(F.xxhash64("doc_id", F.lit(3)), F.lit(1_000_003)) / 1_000_003.0
+    drawn = known.where(luck * known.count() < rows)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scratch = np.zeros(FEATURES, dtype=np.int64)
