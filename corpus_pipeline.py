@@ -29,9 +29,9 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir:
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, without passages that an earlier one holds."""
-    kept = repeats.remove_repeats(docs, with_text=True).select("doc_id", F.col("kept_text").alias("text"))
-    joined = docs.drop("text").join(kept, "doc_id")
-    return joined.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
+    others = tuple(c for c in docs.columns if c not in ("doc_id", "text", "n_chars"))
+    kept = repeats.remove_repeats(docs, with_text=True, keep=others).withColumnRenamed("kept_text", "text")
+    return kept.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
 
 
 def remove_benchmark_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
