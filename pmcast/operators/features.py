@@ -15,23 +15,37 @@ from pmcast.operators.weather import join_weather_asof
 KEYS = ["station_id", "ts"]
 
 
-def _is_numeric(dt: T.DataType) -> bool:
-    return isinstance(dt, (T.NumericType, T.BooleanType))
+class UnfitFeatures(ValueError):
+    """A table lacks features of a model, or holds them in types it can't take."""
+
+
+def feature_report(schema: T.StructType, cols: list[str]) -> dict[str, list[str]]:
+    """State of each listed feature in a schema: ``ready``, ``absent``, or the type that is in the way.
+
+    Gives the features by state, so that reports and checks can use it alike.  Names must match in case.
+    """
+    states: dict[str, list[str]] = {}
+    types = dict(zip(schema.names, schema.fields, strict=True))
+    for name in dict.fromkeys(cols):
+        state = "absent"
+        if field := types.get(name):
+            usable = isinstance(field.dataType, (T.NumericType, T.BooleanType))
+            state = "ready" if usable else field.dataType.simpleString()
+        states.setdefault(state, []).append(name)
+    return states
 
 
 def check_features(df: DataFrame, cols: list[str]) -> None:
-    """Fail unless every name is a column (exact case) and every such column is numeric.
+    """Raise ``UnfitFeatures`` unless the table has every feature as a number or boolean.
 
-    Raises ``KeyError`` naming every absent column, otherwise ``TypeError``
-    naming every non-numeric one.  Only the schema is read.
+    Absent features are named first; types are complained of only when none is absent.
+    No row is read.
     """
-    present = {f.name: f.dataType for f in df.schema.fields}
-    missing = [c for c in cols if c not in present]
-    if missing:
-        raise KeyError(f"missing required features: {missing}")
-    non_numeric = [c for c in cols if not _is_numeric(present[c])]
-    if non_numeric:
-        raise TypeError(f"non-numeric features: {non_numeric}")
+    states = feature_report(df.schema, cols)
+    states.pop("ready", None)
+    faults = {"absent": states["absent"]} if "absent" in states else states
+    if faults:
+        raise UnfitFeatures("; ".join(f"{state}: {', '.join(names)}" for state, names in faults.items()))
 
 
 def select_features(df: DataFrame, cols: list[str]) -> DataFrame:

@@ -55,9 +55,7 @@ def training_frame(df: DataFrame, features: list[str], label: str, keys: list[st
         *keys, *[F.col(c).cast("double").alias(c) for c in features], F.col(label).cast("double").alias(label)
     )
     n = rows.count()
-    spark = df.sparkSession
-    cap = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    parts = max(1, min(cap, math.ceil(n / ROWS_PER_PARTITION)))
+    parts = max(1, math.ceil(n / ROWS_PER_PARTITION))
     # The row position joins the key in the hash, so a large group of repeated rows
     # spreads over partitions; the scan order is fixed, and so is the layout.
     salted = rows.withColumn("_salt", F.xxhash64(*keys, F.monotonically_increasing_id()))
@@ -185,37 +183,8 @@ FEATURE_LIST_SCHEMA = T.StructType(
 )
 
 
-def _listing_file(spark: SparkSession, folder: str) -> list[str] | None:
-    """A feature list kept as one JSON file: ``schema.json`` wins over ``features.json``.
-
-    The file may hold a bare list of names or an object with a ``features``
-    list.  Returns None when neither file exists.
-    """
-    import json
-
-    for name in ("schema.json", "features.json"):
-        path = posixpath.join(folder, name)
-        try:
-            row = spark.read.text(path, wholetext=True).first()
-        except AnalysisException:
-            continue
-        try:
-            data = json.loads(row.value if row else "")
-        except ValueError as exc:
-            raise ValueError(f"unreadable feature list {path}") from exc
-        names = data.get("features") if isinstance(data, dict) else data
-        if not isinstance(names, list) or not names or not all(isinstance(n, str) for n in names):
-            raise ValueError(f"unreadable feature list {path}")
-        return names
-    return None
-
-
 def load_feature_list(spark: SparkSession, folder: str) -> list[str]:
-    """The ordered feature list saved with a model; fails when it is missing or unreadable.
-
-    The list written by :func:`save_model` is read first; a folder without it
-    may carry the list as a single JSON file instead (see :func:`_listing_file`).
-    """
+    """The ordered feature list saved with a model; fails when it is missing or unreadable."""
     try:
         rows = (
             spark.read.schema(FEATURE_LIST_SCHEMA)
@@ -224,10 +193,7 @@ def load_feature_list(spark: SparkSession, folder: str) -> list[str]:
             .collect()
         )
     except AnalysisException:
-        names = _listing_file(spark, folder)
-        if names is None:
-            raise ValueError(f"no feature list in {folder}") from None
-        return names
+        raise ValueError(f"no feature list in {folder}") from None
     except Exception as exc:
         raise ValueError(f"unreadable feature list in {folder}: {exc}") from exc
     rows = sorted(rows, key=lambda r: (r.position is None, r.position))

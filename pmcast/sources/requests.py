@@ -70,14 +70,38 @@ def _positional_record(e: Column, pos: Column, features: list[str]) -> Column:
     )
 
 
+#: Decimal numbers and the names of the special ones; casts also take type suffixes and hexadecimal text.
+CSV_NUMBER = r"(?i)^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)(e[+-]?[0-9]+)?$|^[+-]?(nan|inf|infinity)$"
+
+
+def _csv_number(text: Column) -> Column:
+    t = F.trim(text)
+    return F.when(t.rlike(CSV_NUMBER), t.try_cast("double"))
+
+
+def _whole_json(body: Column) -> Column:
+    """The body's one JSON value, or null.
+
+    The parser ignores what follows a value, so the body is read as the first of two
+    array elements: only a single whole value leaves the mark in second place.
+    """
+    pair = F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{END_MARK}"]')))
+    items = F.try_variant_get(pair, "$", "array<variant>")
+    marked = (F.size(items) == 2) & (F.try_variant_get(F.get(items, F.lit(1)), "$", "string") == END_MARK)
+    return F.when(marked, F.get(items, F.lit(0)))
+
+
+END_MARK = "end of body"
+
+
 def _csv_value(text: Column) -> Column:
-    x = F.trim(text).try_cast("double")
+    x = _csv_number(text)
     return F.when(~F.isnan(x), x)
 
 
 def _csv_bad(text: Column) -> Column:
     t = F.trim(text)
-    return (t != F.lit("")) & t.try_cast("double").isNull()
+    return (t != F.lit("")) & _csv_number(text).isNull()
 
 
 def _csv_record(line: Column, pos: Column, features: list[str]) -> Column:
@@ -107,12 +131,12 @@ def parse_requests(requests: DataFrame, features: list[str]) -> DataFrame:
     base = requests.select(
         "*",
         F.when(is_csv, F.lit("csv")).otherwise(F.lit("json")).alias("format"),
-        F.when(~is_csv, F.try_parse_json(F.col("body"))).alias("_v"),
+        F.when(~is_csv, _whole_json(F.col("body"))).alias("_v"),
         F.when(
             is_csv,
             F.filter(
                 F.transform(F.split(F.col("body"), "\n", -1), lambda s: F.regexp_replace(s, "\r$", "")),
-                lambda s: F.trim(s) != F.lit(""),
+                lambda s: s.rlike(r"\S"),
             ),
         ).alias("_lines"),
     )

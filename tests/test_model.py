@@ -98,17 +98,3 @@ def test_next_budget_guesses_then_doubles():
     assert mdl.next_budget(40, 38, 30, allow_exact=True) == (80, False)
     # Right after a failed guess: double even when flat.
     assert mdl.next_budget(63, 40, 30, allow_exact=False) == (126, False)
-
-
-def test_feature_list_from_a_single_json_file(spark, tmp_path):
-    folder = tmp_path / "plain"
-    folder.mkdir()
-    (folder / "features.json").write_text('["x1", "x2"]')
-    assert mdl.load_feature_list(spark, str(folder)) == ["x1", "x2"]
-    (folder / "schema.json").write_text('{"features": ["x2", "x1"]}')
-    assert mdl.load_feature_list(spark, str(folder)) == ["x2", "x1"]
-    (folder / "schema.json").write_text('{"features": ')
-    with pytest.raises(ValueError):
-        mdl.load_feature_list(spark, str(folder))
-    with pytest.raises(ValueError):
-        mdl.load_feature_list(spark, str(tmp_path / "nothing_here"))

@@ -90,3 +90,26 @@ def test_encode_responses_in_input_order(spark, log):
     assert json.loads(out[3].response) == {"predictions": [1.0, None]}
     assert out[2].n_predictions == 2
     assert 5 not in out
+
+
+def test_bodies_must_be_one_whole_value(spark):
+    # Bodies made up for the test: each is well-formed up to a point.
+    bodies = {
+        1: ('{"a": 1, "b": 2}', "application/json", 1),
+        2: ('{"a": 1, "b": 2} trailing', "application/json", 0),
+        3: ('{"a": 1, "b": 2}]', "application/json", 0),
+        4: ('{"a": 1, "b": 2}, {"a": 1, "b": 2}', "application/json", 0),
+        5: ("1,2\n\t\n3,4", "text/csv", 2),
+        6: ("", "application/json", 0),
+    }
+    rows = [(i, kind, body) for i, (body, kind, _) in bodies.items()]
+    parsed = req.parse_requests(spark.createDataFrame(rows, "request_id long, content_type string, body string"), ["a", "b"])
+    assert {r["request_id"]: len(r["records"]) for r in parsed.collect()} == {i: n for i, (_, _, n) in bodies.items()}
+
+
+def test_csv_takes_decimal_numbers_only(spark):
+    rows = [(1, "text/csv", "1d,0x1p3"), (2, "text/csv", "1.5e2,-.5")]
+    parsed = req.parse_requests(spark.createDataFrame(rows, "request_id long, content_type string, body string"), ["a", "b"])
+    found = {r["request_id"]: r["records"][0] for r in parsed.collect()}
+    assert found[1]["values"] == [None, None] and found[1]["bad"]
+    assert found[2]["values"] == [150.0, -0.5] and not found[2]["bad"]
