@@ -62,15 +62,15 @@ def text_counts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     return (
         words.withColumn("_windows", windows)
         .withColumn("_places", F.sort_array(F.transform(twice, lambda x: x.bitwiseAND(F.expr("shiftleft(1L, _bits) - 1L")))))
-        .select(
-            "doc_id",
-            *keep,
+        # Filters on the counts would be pushed below them and work them out again for every word;
+        # they stay above a generator.
+        .select("doc_id", *keep, F.inline(F.array(F.struct(
             F.col("_n").cast("long").alias("n_words"),
             "word_chars",
             "n_symbols",
             F.expr("cast(size(_lines) - size(array_distinct(_lines)) as long)").alias("n_dup_lines"),
             covered.alias("n_repeat_words"),
-        )
+        ))))
     )
 
 
@@ -186,10 +186,7 @@ def keep_good(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", h
     to every task if there are few, so texts are not shuffled for them.
     """
     whole = docs.select(F.col(id_col), F.col(text_col), F.struct("*").alias("_row"))
-    # A filter would be pushed below the counts and work them out again for every word; a generator is not.
-    good = text_counts(whole, id_col, text_col, "_row").select(
-        "doc_id", F.explode(F.when(~base_failed(), F.array("_row"))).alias("_row")
-    )
+    good = text_counts(whole, id_col, text_col, "_row").where(~base_failed())
     out = boilerplate_words(docs, id_col, text_col, host_col).where(depleted()).select("doc_id").checkpoint()
     if out.count() <= SENT_IDS:
         out = F.broadcast(out)
