@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 WORD = r"[^ \\t-\\r]+"
 GAP = r"[ \\t-\\r]+"
+#: Gaps other than a single space.
+WIDE_GAP = r"[ \\t-\\r]{2,}|[\\t-\\r]"
 SYMBOLS = r"[#*$%&|<>]"
 
 MIN_WORDS = 50
@@ -40,17 +42,27 @@ def text_counts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         *[F.col(c) for c in keep],
         F.coalesce(F.col(text_col), F.lit("")).alias("_text"),
     )
-    words = rows.select(
-        "doc_id",
-        *keep,
-        F.expr(f"filter(split(_text, '{GAP}'), w -> w != '')").alias("_words"),
-        F.expr(f"filter(split(_text, '\\n'), l -> l rlike '{WORD}')").alias("_lines"),
-        F.expr(f"char_length(_text) - regexp_count(_text, '[ \\\\t-\\\\r]')").cast("long").alias("word_chars"),
-        F.expr(f"regexp_count(_text, '{SYMBOLS}')").cast("long").alias("n_symbols"),
-    ).withColumns({"_n": F.size("_words"), "_bits": F.expr("length(bin(size(_words)))")})
+    words = (
+        rows.withColumns({
+            "_words": F.expr(f"array_remove(split(_text, '{GAP}'), '')"),
+            "_lines": F.expr(f"filter(split(_text, '\\n'), l -> l rlike '{WORD}')"),
+        })
+        .withColumns({
+            "word_chars": F.expr("cast(char_length(array_join(_words, '')) as long)"),
+            "n_symbols": F.expr(f"cast(regexp_count(_text, '{SYMBOLS}') as long)"),
+            "_n": F.size("_words"),
+            "_bits": F.expr("length(bin(size(_words)))"),
+        })
+        .drop("_text")
+    )
+    hashes = F.expr(
+        """if(_n < 4, cast(array() as array<bigint>), transform(sequence(0, greatest(_n, 3) - 3),
+           i -> shiftleft(xxhash64(get(_words, i), get(_words, i + 1), get(_words, i + 2)), _bits)))"""
+    )
+    # Most texts repeat no window; only the others are sorted.
     windows = F.expr(
-        """if(_n < 4, cast(array() as array<bigint>), sort_array(transform(sequence(0, greatest(_n, 3) - 3),
-           i -> shiftleft(xxhash64(get(_words, i), get(_words, i + 1), get(_words, i + 2)), _bits) | i)))"""
+        """if(size(array_distinct(_hashes)) = size(_hashes), cast(array() as array<bigint>),
+           sort_array(transform(_hashes, (x, i) -> x | i)))"""
     )
     twice = F.expr(
         """filter(_windows, (x, k) -> coalesce(shiftright(x, _bits) = shiftright(get(_windows, k - 1), _bits), false)
@@ -60,7 +72,8 @@ def text_counts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         """aggregate(transform(_places, (p, k) -> least(3L, coalesce(get(_places, k + 1) - p, 3L))), 0L, (a, x) -> a + x)"""
     )
     return (
-        words.withColumn("_windows", windows)
+        words.withColumn("_hashes", hashes)
+        .withColumn("_windows", windows)
         .withColumn("_places", F.sort_array(F.transform(twice, lambda x: x.bitwiseAND(F.expr("shiftleft(1L, _bits) - 1L")))))
         # Filters on the counts would be pushed below them and work them out again for every word;
         # they stay above a generator.
@@ -89,9 +102,10 @@ def line_table(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         F.col(id_col).alias("doc_id"),
         F.coalesce(F.col(host_col).cast("string"), F.lit("")).alias("host"),
         F.expr(
-            f"""transform(filter(split(coalesce({text_col}, ''), '\\n'), l -> l rlike '{WORD}'),
-                l -> struct(xxhash64(lower(trim(regexp_replace(l, '{GAP}', ' ')))) as line,
-                            cast(regexp_count(l, '{WORD}') as long) as words))"""
+            f"""transform(
+                array_remove(transform(split(coalesce({text_col}, ''), '\\n'), l -> trim(regexp_replace(l, '{WIDE_GAP}', ' '))), ''),
+                l -> struct(xxhash64(lower(l)) as line,
+                            cast(octet_length(l) - octet_length(replace(l, ' ', '')) + 1 as long) as words))"""
         ).alias("_all"),
     ).withColumns(
         {
@@ -135,7 +149,8 @@ def boilerplate_words(
     max_documents: int = MAX_DOCUMENTS,
 ) -> DataFrame:
     """Words that each document has in boilerplate lines; documents without any are left out."""
-    lines = line_table(docs, id_col, text_col, host_col)
+    # Hashes are a small part of the texts; stored once, they serve both the count and the join.
+    lines = line_table(docs, id_col, text_col, host_col).checkpoint()
     return (
         lines.join(boilerplate_lines(lines, max_documents), ["host", "line"])
         .groupBy("doc_id")
