@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from datetime import datetime, timezone
 
 # The 14 model features of the 15-minute forecaster, in model order.
@@ -109,7 +109,7 @@ class BoostingSettings:
 
     ``max_rounds`` caps the number of trees, ``patience`` is the number of
     rounds without a strictly lower validation RMSE after which training
-    stops.  ``max_bins`` mirrors the 256-bin histograms of common boosting
+    stops.  ``loss`` is ``squared_error`` or ``absolute_error``.  ``max_bins`` mirrors the 256-bin histograms of common boosting
     libraries.
     """
 
@@ -123,8 +123,6 @@ class BoostingSettings:
     max_bins: int = 256
     first_budget: int = 40
     loss: str = "squared_error"
-    eval_metric: str = "rmse"
-    extra: dict = field(default_factory=dict)
 
     def as_params(self) -> dict[str, str]:
         """Settings as text, as stored in a run record."""
@@ -134,7 +132,7 @@ class BoostingSettings:
             "subsample": str(self.subsample),
             "colsample": str(self.colsample),
             "loss": self.loss,
-            "eval_metric": self.eval_metric,
+            "eval_metric": "rmse",
         }
 
 

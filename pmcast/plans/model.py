@@ -67,12 +67,17 @@ def _assembler(features: list[str]) -> VectorAssembler:
     return VectorAssembler(inputCols=features, outputCol="features_vec", handleInvalid="keep")
 
 
+LOSSES = {"squared_error": "squared", "absolute_error": "absolute"}
+
+
 def _estimator(label: str, rounds: int, s: BoostingSettings) -> GBTRegressor:
+    if s.loss not in LOSSES:
+        raise ValueError(f"unknown loss {s.loss!r}; known: {', '.join(LOSSES)}")
     return GBTRegressor(
         featuresCol="features_vec",
         labelCol=label,
         predictionCol="y_pred",
-        lossType="squared",
+        lossType=LOSSES[s.loss],
         maxIter=rounds,
         maxDepth=s.max_depth,
         stepSize=s.learning_rate,

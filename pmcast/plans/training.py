@@ -8,9 +8,9 @@ A training run writes below one folder:
 * ``curve/``                   -- train and validation RMSE per round,
 * ``summary/``                 -- counts, rounds and validation metrics.
 
-Runs are kept per input folder below the session's work folder, so the jobs
-that score with "the trained model" load the saved one instead of fitting
-again.
+Training jobs always fit, each run in a folder of its own below the session's
+work folder.  Jobs that score with "the trained model" load the newest run made
+from the same rows and settings, and fit one only if there is none.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from __future__ import annotations
 import hashlib
 import posixpath
 import time
+import uuid
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -31,13 +32,15 @@ from pmcast.functions.quality import all_finite
 from pmcast.operators.features import check_features
 from pmcast.operators.split import time_split as split_rows
 from pmcast.plans import model as mdl
-from pmcast.session import work_path
+from pmcast.session import run_path, work_path
 from pmcast.sources.tables import read_feed
 
 KEYS = ["station_id", "ts"]
+RAW_FEEDS = ["air_readings", "weather_obs"]
 EXPERIMENT = "pm25_gbt_baseline"
 TRAINER = "boosted_trees"
 
+RUNS_SCHEMA = "run string, finished_at double"
 SUMMARY_SCHEMA = (
     "n_train long, n_val long, n_train_dropped long, n_val_dropped long, rounds int, rmse double, "
     "mape double, best_round int, stop_round int, best_val_rmse double, split_ts timestamp"
@@ -48,9 +51,18 @@ def _tag(*parts: str) -> str:
     return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
 
 
-def model_folder(spark: SparkSession, variant: str, data_dir: str, settings: BoostingSettings = DEFAULT_BOOSTING) -> str:
-    """Folder of the run trained on ``data_dir`` with ``settings`` (one per input and settings)."""
-    return work_path(spark, "models", variant, _tag(data_dir.rstrip("/"), repr(settings)))
+def rows_digest(table: DataFrame) -> str:
+    """Count and sum of the row hashes of a table, whatever the order of its rows."""
+    total = F.sum(F.xxhash64(*table.columns).cast("decimal(20,0)"))
+    return "{}:{}".format(*table.agg(F.count(F.lit(1)), total).first())
+
+
+def runs_folder(
+    spark: SparkSession, variant: str, data_dir: str, tables: list[str], settings: BoostingSettings = DEFAULT_BOOSTING
+) -> str:
+    """Folder of all runs of ``variant`` made with ``settings`` from the rows that ``tables`` hold now."""
+    digests = [rows_digest(read_feed(spark, data_dir, t)) for t in tables]
+    return work_path(spark, "models", variant, _tag(repr(settings), *digests))
 
 
 @dataclass
@@ -160,26 +172,44 @@ def load_run(spark: SparkSession, folder: str, label: str) -> TrainingRun | None
     return TrainingRun(folder, model, features, label, summary)
 
 
-def trained_forecaster(
+def newest_run(spark: SparkSession, runs: str, label: str) -> TrainingRun | None:
+    """The run below ``runs`` that finished last, or None."""
+    try:
+        newest = spark.read.schema(RUNS_SCHEMA).json(posixpath.join(runs, "finished")).orderBy(F.desc("finished_at")).first()
+    except AnalysisException:
+        return None
+    return load_run(spark, posixpath.join(runs, newest.run), label) if newest else None
+
+
+def train_in(spark: SparkSession, runs: str, *args, **kwargs) -> TrainingRun:
+    """``run_training`` into a new folder below ``runs``, listed there once it has finished."""
+    name = uuid.uuid4().hex
+    run = run_training(spark, *args, folder=posixpath.join(runs, name), **kwargs)
+    finished = spark.createDataFrame([(name, time.time())], RUNS_SCHEMA)
+    finished.coalesce(1).write.mode("append").json(posixpath.join(runs, "finished"))
+    return run
+
+
+def train_forecaster(
     spark: SparkSession,
     data_dir: str,
     settings: BoostingSettings = DEFAULT_BOOSTING,
     trainer: str = TRAINER,
+    runs: str | None = None,
 ) -> TrainingRun:
-    """The 30-minute forecaster trained on ``train_rows`` and stopped on ``val_rows``.
-
-    A run already saved for the same input folder and settings is loaded
-    instead of fitting again.
-    """
+    """Fit the 30-minute forecaster on ``train_rows``, stopped on ``val_rows``."""
     mdl.check_trainer_kind(trainer)
-    folder = model_folder(spark, "15m", data_dir, settings)
-    run = load_run(spark, folder, LABEL_15M)
-    if run is None:
-        run = run_training(
-            spark, read_feed(spark, data_dir, "train_rows"), read_feed(spark, data_dir, "val_rows"),
-            FEATURES_15M, LABEL_15M, folder, settings=settings, trainer=trainer,
-        )
-    return run
+    return train_in(
+        spark, runs or runs_folder(spark, "15m", data_dir, ["train_rows", "val_rows"], settings),
+        read_feed(spark, data_dir, "train_rows"), read_feed(spark, data_dir, "val_rows"),
+        FEATURES_15M, LABEL_15M, settings=settings, trainer=trainer,
+    )
+
+
+def trained_forecaster(spark: SparkSession, data_dir: str, settings: BoostingSettings = DEFAULT_BOOSTING) -> TrainingRun:
+    """The newest 30-minute forecaster made from the present rows; fitted now if there is none."""
+    runs = runs_folder(spark, "15m", data_dir, ["train_rows", "val_rows"], settings)
+    return newest_run(spark, runs, LABEL_15M) or train_forecaster(spark, data_dir, settings, runs=runs)
 
 
 def _split_usable(features_df: DataFrame, features: list[str], label: str, ratio: float = 0.8):
@@ -191,31 +221,33 @@ def _split_usable(features_df: DataFrame, features: list[str], label: str, ratio
     return train, val, split_ts
 
 
-def trained_hourly_forecaster(spark: SparkSession, data_dir: str) -> TrainingRun:
-    """The one-hour forecaster trained on hourly features built from the raw feeds."""
+def train_hourly_forecaster(spark: SparkSession, data_dir: str, runs: str | None = None) -> TrainingRun:
+    """Fit the one-hour forecaster on hourly features built from the raw feeds."""
     from pmcast.plans.series import hourly_feature_table
 
-    folder = model_folder(spark, "1h", data_dir)
-    run = load_run(spark, folder, LABEL_1H)
-    if run is None:
-        train, val, split_ts = _split_usable(hourly_feature_table(spark, data_dir), FEATURES_1H, LABEL_1H)
-        run = run_training(spark, train, val, FEATURES_1H, LABEL_1H, folder, split_ts=split_ts,
-                           experiment="pm25_gbt_hourly")
-    return run
+    train, val, split_ts = _split_usable(hourly_feature_table(spark, data_dir), FEATURES_1H, LABEL_1H)
+    return train_in(
+        spark, runs or runs_folder(spark, "1h", data_dir, RAW_FEEDS), train, val, FEATURES_1H, LABEL_1H,
+        split_ts=split_ts, experiment="pm25_gbt_hourly",
+    )
+
+
+def trained_hourly_forecaster(spark: SparkSession, data_dir: str) -> TrainingRun:
+    """The newest one-hour forecaster made from the present raw feeds; fitted now if there is none."""
+    runs = runs_folder(spark, "1h", data_dir, RAW_FEEDS)
+    return newest_run(spark, runs, LABEL_1H) or train_hourly_forecaster(spark, data_dir, runs)
 
 
-def retrained_from_raw(spark: SparkSession, data_dir: str) -> TrainingRun:
-    """The 30-minute forecaster trained on the feature table built from the raw feeds."""
+def retrain_forecaster(spark: SparkSession, data_dir: str) -> TrainingRun:
+    """Fit the 30-minute forecaster on the feature table built from the raw feeds."""
     from pmcast.plans.series import written_feature_table
 
-    folder = model_folder(spark, "raw15m", data_dir)
-    run = load_run(spark, folder, LABEL_15M)
-    if run is None:
-        table = written_feature_table(spark, data_dir, posixpath.join(folder, "feature_table"))
-        train, val, split_ts = _split_usable(table, FEATURES_15M, LABEL_15M)
-        run = run_training(spark, train, val, FEATURES_15M, LABEL_15M, folder, split_ts=split_ts,
-                           experiment="pm25_gbt_from_raw")
-    return run
+    table = written_feature_table(spark, data_dir, run_path(spark, "training_features"))
+    train, val, split_ts = _split_usable(table, FEATURES_15M, LABEL_15M)
+    return train_in(
+        spark, runs_folder(spark, "raw15m", data_dir, RAW_FEEDS), train, val, FEATURES_15M, LABEL_15M,
+        split_ts=split_ts, experiment="pm25_gbt_from_raw",
+    )
 
 
 def train_and_evaluate(
@@ -229,7 +261,7 @@ def train_and_evaluate(
     Fails before any fitting on an unknown trainer kind, a missing feature or
     a non-numeric feature.
     """
-    s = trained_forecaster(spark, data_dir, settings, trainer).summary
+    s = train_forecaster(spark, data_dir, settings, trainer).summary
     return spark.createDataFrame(
         [(s.n_train, s.n_val, s.n_train_dropped, s.n_val_dropped, s.rounds, s.rmse, s.mape)],
         "n_train long, n_val long, n_train_dropped long, n_val_dropped long, rounds int, rmse double, mape double",
@@ -253,23 +285,16 @@ def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_boosted_trees(spark: SparkSession, data_dir: str, rounds: int = 500) -> DataFrame:
     """Fit the full round budget without early stopping and report the fit on the training rows."""
-    folder = model_folder(spark, f"fixed{rounds}", data_dir)
-    schema = "n_rows long, n_trees int, train_rmse double, label_std double"
-    try:
-        done = spark.read.schema(schema).json(posixpath.join(folder, "summary"))
-        if done.first() is not None:
-            return done
-    except AnalysisException:
-        pass
     train, n = mdl.training_frame(read_feed(spark, data_dir, "train_rows"), FEATURES_15M, LABEL_15M, KEYS)
     model = mdl.fit(train, FEATURES_15M, LABEL_15M, rounds)
     fit_stats = mdl.predict(model, train).agg(
         *error_metrics(LABEL_15M, "y_pred")[:1], F.stddev_pop(LABEL_15M).alias("label_std")
     ).first()
     n_trees = len(model.stages[-1].trees)
-    out = spark.createDataFrame([(n, n_trees, fit_stats.rmse, fit_stats.label_std)], schema)
-    out.coalesce(1).write.mode("overwrite").json(posixpath.join(folder, "summary"))
-    return out
+    return spark.createDataFrame(
+        [(n, n_trees, fit_stats.rmse, fit_stats.label_std)],
+        "n_rows long, n_trees int, train_rmse double, label_std double",
+    )
 
 
 def score_with_best_round(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -287,13 +312,13 @@ def score_with_best_round(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_hourly_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and evaluate the hourly variant on hourly features built from the raw feeds."""
-    s = trained_hourly_forecaster(spark, data_dir).summary
+    s = train_hourly_forecaster(spark, data_dir).summary
     return spark.createDataFrame([(s.n_train, s.n_val, s.rmse, s.mape)], "n_train long, n_val long, rmse double, mape double")
 
 
 def retrain_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build features from the raw feeds, split by time, train, evaluate and write everything."""
-    s = retrained_from_raw(spark, data_dir).summary
+    s = retrain_forecaster(spark, data_dir).summary
     return spark.createDataFrame(
         [(s.n_train, s.n_val, s.split_ts, s.rmse, s.mape)],
         "n_train long, n_val long, split_ts timestamp, rmse double, mape double",

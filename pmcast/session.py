@@ -55,8 +55,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def work_path(spark: SparkSession, *parts: str) -> str:
-    """A path below the shared work folder of this application."""
-    return posixpath.join(checkpoint_root(spark), "pmcast", *parts)
+    """A path below the shared work folder.
+
+    Where ``spark.checkpoint.dir`` is set, every application finds the same folder, so stores and
+    streams go on where the last one stopped.  Spark's own checkpoints get a new folder each time.
+    """
+    own = checkpoint_root(spark)
+    shared = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    return posixpath.join(shared or own, "pmcast", *parts)
 
 
 def run_path(spark: SparkSession, *parts: str) -> str:

@@ -16,17 +16,13 @@ def read_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_feed_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read table ``name`` as a file stream, in landing (file) order.
 
-    The folder may hold other tables, so only files named like the table are
-    picked up.  New files that land later are picked up by later micro-batches.
+    The table is every file named like it and every file in folders named like it.
+    New files that land later are picked up by later micro-batches.
     """
-    reader = (
-        spark.readStream.schema(BY_NAME[name])
-        .option("pathGlobFilter", f"{name}*.parquet")
-        .option("latestFirst", "false")
-    )
+    reader = spark.readStream.schema(BY_NAME[name]).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(data_dir.rstrip("/"))
+    return reader.parquet(table_path(data_dir, f"{name}*"))
 
 
 def read_table(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:

@@ -50,7 +50,7 @@ def test_best_round_scoring_reproduces_curve(spark, small_dir, run):
     rmse = math.sqrt(joined.agg(F.avg((F.col(LABEL_15M) - F.col("y_pred")) ** 2)).first()[0])
     e = training.early_stopping_fit(spark, small_dir).first()
     assert math.isclose(rmse, e.best_val_rmse, rel_tol=1e-9)
-    assert rmse <= training.train_and_evaluate(spark, small_dir).first().rmse + 1e-12
+    assert rmse <= run.summary.rmse + 1e-12
 
 
 def test_round_trip_equal(spark, small_dir, run):
