@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pmcast.config import FEATURES_15M, LABEL_15M
 from pmcast.functions.quality import all_finite
+from pmcast.operators.features import UnfitFeatures
 from pmcast.plans import scoring, training
 from pmcast.sources.tables import read_feed
 
@@ -106,10 +107,10 @@ def test_bad_trainer_kind_and_missing_features_fail_before_fitting(spark, small_
     with pytest.raises(ValueError):
         training.train_and_evaluate(spark, small_dir, trainer="random_forest")
     rows = read_feed(spark, small_dir, "train_rows").drop("wind_deg", "hour")
-    with pytest.raises(KeyError, match="wind_deg"):
+    with pytest.raises(UnfitFeatures, match="absent: wind_deg, hour"):
         training.run_training(spark, rows, rows, FEATURES_15M, LABEL_15M, str(tmp_path / "never"))
     typed = read_feed(spark, small_dir, "train_rows").withColumn("temp", F.col("temp").cast("string"))
-    with pytest.raises(TypeError, match="temp"):
+    with pytest.raises(UnfitFeatures, match="string: temp"):
         training.run_training(spark, typed, typed, FEATURES_15M, LABEL_15M, str(tmp_path / "never2"))
 
 
