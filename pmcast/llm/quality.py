@@ -4,10 +4,12 @@ Everything here is DataFrame expressions: words, repeated lines and repeated
 word windows are counted inside the row, and only line hashes are shuffled.
 
 A line is *boilerplate* on a host when more than ``max_documents`` documents
-there hold it and those documents are not mostly copies of one another.  Copies
-are told from boilerplate by a companion: the smallest hash among a document's
-other lines.  Copies share it, unrelated documents do not.  A document that has
-too few of its words outside boilerplate lines is rejected.
+there hold it, where documents with the same lines count once, so that copies of
+an article don't look like a template.  A document that has too few of its words
+outside boilerplate lines is rejected.
+
+What is boilerplate in a document depends on its host and lines alone.  It is looked
+up by a hash of them, so ids may be null or repeated.
 """
 
 from __future__ import annotations
@@ -25,8 +27,8 @@ MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 MAX_DOCUMENTS = 20
 MIN_LEFT_SHARE = 0.3
-#: Ids of rejected documents that are sent to every task; more are joined by a shuffle.
-SENT_IDS = 1_000_000
+#: Rows of a table that is sent to every task; with more, it is joined by a shuffle.
+SENT_ROWS = 250_000
 
 
 def text_counts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", *keep: str) -> DataFrame:
@@ -92,73 +94,59 @@ def base_failed(min_words: int = MIN_WORDS, max_repeated_percent: int = MAX_REPE
     return (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeated_percent * F.col("n_words"))
 
 
-def line_table(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source") -> DataFrame:
-    """One row per line with a word: document, host, hash, words, companion and the document's words.
+def line_hashes(text_col: str = "text", host_col: str = "source") -> Column:
+    """Hash, over host and line, and words of each line with a word.
 
-    Lines are compared in lower case with white space collapsed.  ``companion``
-    is the smallest hash among the document's other lines, null if it has none.
+    Lines are compared in lower case with white space collapsed.
     """
-    hashed = docs.select(
-        F.col(id_col).alias("doc_id"),
-        F.coalesce(F.col(host_col).cast("string"), F.lit("")).alias("host"),
-        F.expr(
-            f"""transform(
-                array_remove(transform(split(coalesce({text_col}, ''), '\\n'), l -> trim(regexp_replace(l, '{WIDE_GAP}', ' '))), ''),
-                l -> struct(xxhash64(lower(l)) as line,
-                            cast(octet_length(l) - octet_length(replace(l, ' ', '')) + 1 as long) as words))"""
-        ).alias("_all"),
-    ).withColumns(
-        {
-            "_low": F.expr("slice(array_sort(array_distinct(_all.line)), 1, 2)"),
-            "n_words": F.expr("aggregate(_all.words, 0L, (a, x) -> a + x)"),
-        }
-    )
-    return hashed.select("doc_id", "host", "n_words", "_low", F.explode("_all").alias("_l")).select(
-        "doc_id",
-        "host",
-        "n_words",
-        F.col("_l.line").alias("line"),
-        F.col("_l.words").alias("words"),
-        F.expr("if(get(_low, 0) = _l.line, get(_low, 1), get(_low, 0))").alias("companion"),
+    return F.expr(
+        f"""transform(
+            array_remove(transform(split(coalesce({text_col}, ''), '\\n'), l -> {_CLEAN}), ''),
+            l -> struct({_hash("l", host_col)} as line,
+                        cast(octet_length(l) - octet_length(replace(l, ' ', '')) + 1 as long) as words))"""
     )
 
 
-def boilerplate_lines(lines: DataFrame, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
-    """The (host, line) pairs above the limit, with the number of documents that hold them.
+_CLEAN = f"trim(regexp_replace(l, '{WIDE_GAP}', ' '))"
+
+
+def _hash(line: str, host_col: str) -> str:
+    return f"xxhash64(coalesce(cast({host_col} as string), ''), lower({line}))"
+
+
+def document_hash() -> Column:
+    """Equal for documents of one host with the same lines; from ``lines``, as ``line_hashes`` gives them."""
+    return F.xxhash64(F.array_sort("lines.line"))
+
+
+def _sent(table: DataFrame) -> DataFrame:
+    table = table.checkpoint()
+    return F.broadcast(table) if table.count() <= SENT_ROWS else table
+
+
+def boilerplate(documents: DataFrame, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
+    """Hashes of the boilerplate lines of each ``document`` that has any, as ``shared``.
 
-    Counted in two steps, by companion and then by line, each combined before its
-    shuffle, so a line that most documents share costs no task more than others.
+    ``documents`` has the columns ``document`` and ``lines``.  Lines are counted after copies are
+    brought together, combined before each shuffle, so a line that most documents share costs
+    no task more than others.
     """
-    return (
-        lines.groupBy("host", "line", "companion", "doc_id")
-        .agg(F.lit(1).alias("one"))
-        .groupBy("host", "line", "companion")
-        .count()
-        .groupBy("host", "line")
-        .agg(F.sum("count").alias("documents"), F.max("count").alias("alike"))
-        .where((F.col("documents") > max_documents) & (2 * F.col("alike") <= F.col("documents")))
-        .select("host", "line", "documents")
-    )
+    held = documents.select("document", F.explode(F.array_distinct("lines.line")).alias("line")).distinct()
+    common = held.groupBy("line").count().where(F.col("count") > max_documents).select("line")
+    return _sent(held.join(_sent(common), "line").groupBy("document").agg(F.collect_list("line").alias("shared")))
 
 
-def boilerplate_words(
-    docs: DataFrame,
-    id_col: str = "doc_id",
-    text_col: str = "text",
-    host_col: str = "source",
-    max_documents: int = MAX_DOCUMENTS,
-) -> DataFrame:
-    """Words that each document has in boilerplate lines; documents without any are left out."""
-    # Hashes are a small part of the texts; stored once, they serve both the count and the join.
-    lines = line_table(docs, id_col, text_col, host_col).checkpoint()
+def _with_boilerplate(documents: DataFrame, found: DataFrame) -> DataFrame:
+    """Adds ``boilerplate_words``, ``boilerplate_lines`` and ``line_words``, the words of all lines."""
+    words = "aggregate({}.words, 0L, (a, x) -> a + x)"
     return (
-        lines.join(boilerplate_lines(lines, max_documents), ["host", "line"])
-        .groupBy("doc_id")
-        .agg(
-            F.sum("words").alias("boilerplate_words"),
-            F.count(F.lit(1)).alias("boilerplate_lines"),
-            F.max("n_words").alias("line_words"),
-        )
+        documents.join(found, "document", "left")
+        .withColumn("_held", F.expr("filter(lines, l -> array_contains(shared, l.line))"))
+        .withColumns({
+            "boilerplate_words": F.expr(words.format("_held")),
+            "boilerplate_lines": F.size("_held").cast("long"),
+            "line_words": F.expr(words.format("lines")),
+        })
     )
 
 
@@ -180,12 +168,12 @@ def judge(
     ``kept`` is false for documents that fail the base rules or keep less than
     ``min_left_share`` of their words outside boilerplate lines.
     """
-    shared = boilerplate_words(docs, id_col, text_col, host_col, max_documents)
+    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), line_hashes(text_col, host_col).alias("lines"))
+    # Counts and hashes are a small part of the texts; stored once, they serve all that follows.
+    counted = text_counts(rows, "doc_id", "text", "lines").withColumn("document", document_hash()).checkpoint()
     return (
-        text_counts(docs, id_col, text_col)
+        _with_boilerplate(counted, boilerplate(counted, max_documents))
         .withColumn("base_failed", base_failed())
-        .join(shared, "doc_id", "left")
-        .fillna(0, ["boilerplate_words", "boilerplate_lines", "line_words"])
         .withColumn("kept", ~F.col("base_failed") & ~depleted(min_left_share))
         .select(
             "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
@@ -197,12 +185,11 @@ def judge(
 def keep_good(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source") -> DataFrame:
     """The rows of ``docs`` whose document ``judge`` keeps, as they are.
 
-    The base rules are applied where a row is read.  Only ids of depleted documents are joined, and sent
-    to every task if there are few, so texts are not shuffled for them.
+    The base rules are applied where a row is read.  Boilerplate is sent to every task if there
+    is little, so texts are not shuffled for it.
     """
-    whole = docs.select(F.col(id_col), F.col(text_col), F.struct("*").alias("_row"))
-    good = text_counts(whole, id_col, text_col, "_row").where(~base_failed())
-    out = boilerplate_words(docs, id_col, text_col, host_col).where(depleted()).select("doc_id").checkpoint()
-    if out.count() <= SENT_IDS:
-        out = F.broadcast(out)
-    return good.join(out, "doc_id", "left_anti").select("_row.*")
+    lines = line_hashes(text_col, host_col).alias("lines")
+    found = boilerplate(docs.select(lines).select("lines", document_hash().alias("document")).checkpoint())
+    whole = docs.select(F.col(id_col), F.col(text_col), lines, F.struct("*").alias("_row"))
+    good = text_counts(whole, id_col, text_col, "_row", "lines").where(~base_failed()).withColumn("document", document_hash())
+    return _with_boilerplate(good, found).where(~depleted()).select("_row.*")

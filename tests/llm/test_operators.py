@@ -153,6 +153,16 @@ def test_documents_of_shared_lines_are_rejected_and_copies_are_not(spark):
     assert {r["doc_id"] for r in quality.keep_good(docs).collect()} == kept
 
 
+def test_documents_of_a_fixed_template_are_rejected(spark):
+    rng = random.Random(10)
+    rows = []
+    for host in range(4):
+        fixed = [made_up_text(rng, 12) for _ in range(10)]
+        rows += [(1000 * host + i, "\n".join([*fixed, made_up_text(rng, 9), made_up_text(rng, 9)]), f"h{host}") for i in range(60)]
+    found = quality.judge(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert {(r["boilerplate_lines"], r["boilerplate_words"], r["kept"]) for r in found} == {(10, 120, False)}
+
+
 def test_benchmark_items_are_found_and_nothing_else(spark, docs):
     rng = random.Random(9)
     items = [(i, made_up_text(rng, 12 + i)) for i in range(20)] + [(90, "two words"), (91, None), (92, "")]
