@@ -23,15 +23,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Distinct pages that must hold a token, and their share of the host's, for it to be template.
+#: Distinct pages that must hold a block, and their share of the host's, for it to be template.
 MIN_PAGES = 5
 MIN_SHARE = 0.5
-#: Template tokens that are sent to every task; with more, templates are joined by host instead.
+#: Template blocks that are sent to every task; with more, templates are joined by host instead.
 SENT_TOKENS = 500_000
 
 TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)
-    |<(?P<raw>script|style|noscript|template|textarea|select|button|svg|iframe|object|title)\b[^>]*+>.*?(?:</(?P=raw)\s*+>|\Z)
+    |<(?P<raw>script|style|noscript|template|textarea|select|button|svg|iframe|object|title)\b[^>]*+(?:(?<=/)>|>.*?(?:</(?P=raw)\s*+>|\Z))
     |<(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<rest>(?:[^>"']++|"[^"]*+"|'[^']*+'|["'])*+)>
     |<[!?/][^>]*+>""",
     re.S | re.I | re.X,
@@ -47,24 +47,25 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 #: Elements that end where the next one of their kind begins.
 OPEN_ENDED = frozenset("p li dt dd td th tr option".split())
 MAIN = frozenset(("article", "main"))
-ASIDE = frozenset("nav header footer aside form menu dialog figcaption".split())
-#: Words in class, id or role that mark parts around the article.
+ASIDE = frozenset("nav footer aside menu dialog".split())
+#: A class, id or role made of these words alone marks a part around the article.
 ASIDE_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary consent "
     "contentinfo cookie cookies disqus footer form header masthead menu modal nav navbar navigation newsletter notice notices "
     "pager pagination popup promo promotion related replies respond share sharing sidebar social sponsor sponsored subscribe "
     "toolbar widget".split()
 )
-WORD = re.compile(r"[a-z]+")
+COMMENT_WORDS = frozenset("comment comments disqus replies respond".split())
+WORD = re.compile(r"[^\W\d_]+")
 
 
 class Block:
     """Text between two block boundaries: white space collapsed, references decoded."""
 
-    __slots__ = ("aside", "holder", "main", "text")
+    __slots__ = ("aside", "form", "holder", "main", "text")
 
-    def __init__(self, text: str, holder: int, aside: bool, main: bool):
-        self.text, self.holder, self.aside, self.main = text, holder, aside, main
+    def __init__(self, text: str, holder: int, aside: bool, main: bool, form: int):
+        self.text, self.holder, self.aside, self.main, self.form = text, holder, aside, main, form
 
 
 def _hash(text: str) -> int:
@@ -73,19 +74,33 @@ def _hash(text: str) -> int:
     return xxh64_intdigest(text.encode("utf-8", "surrogatepass")) - (1 << 63)
 
 
+def _aside(tag: str, names: str, in_main: bool) -> int:
+    """0 for an element that isn't around the article, 1 if only an article inside it isn't, 2 if all of it is."""
+    if tag in ("html", "body", "main"):
+        return 0
+    found = 2 if tag in ASIDE else int(tag == "header" and not in_main)
+    for name in names.split():
+        words = set(WORD.findall(name))
+        if not words or not words <= ASIDE_WORDS or in_main and words == {"header"} or tag == "form" and words == {"form"}:
+            continue
+        found = max(found, 1 if words.isdisjoint(COMMENT_WORDS) else 2)
+    return found if tag != "article" or found == 2 else 0
+
+
 def read_page(source: str) -> tuple[list[Block], list[int]]:
     """Blocks of text in page order, and the token of every element; broken markup is read as far as it goes."""
     blocks: list[Block] = []
     elements: list[int] = []
-    stack: list[tuple[str, int, bool, bool]] = []  # tag, token, in an aside, in the main part
+    stack: list[tuple[str, int, int, bool, int]] = []  # tag, path, aside, in the main part, outermost form
     line: list[str] = []
+    forms = 0
 
     def close_block() -> None:
         text = " ".join("".join(line).split())
         line.clear()
         if text:
-            _, holder, aside, main = stack[-1] if stack else ("", 0, False, False)
-            blocks.append(Block(text, holder, aside, main))
+            _, holder, aside, main, form = stack[-1] if stack else ("", 0, 0, False, 0)
+            blocks.append(Block(text, holder, aside > 0, main, form))
 
     at = 0
     for found in TOKEN.finditer(source):
@@ -107,7 +122,7 @@ def read_page(source: str) -> tuple[list[Block], list[int]]:
             continue
         rest = found["rest"]
         names = " ".join(a or b or c for a, b, c in NAMES.findall(rest)).lower() if "=" in rest else ""
-        aside = tag in ASIDE or bool(names) and tag not in MAIN and tag not in ("html", "body") and not ASIDE_WORDS.isdisjoint(WORD.findall(names))
+        aside = _aside(tag, names, bool(stack) and stack[-1][3])
         if tag in INLINE and not aside:
             continue
         close_block()
@@ -115,13 +130,24 @@ def read_page(source: str) -> tuple[list[Block], list[int]]:
             continue
         while stack and (stack[-1][0] == "p" and tag not in INLINE or stack[-1][0] == tag and tag in OPEN_ENDED):
             stack.pop()
-        _, parent, in_aside, in_main = stack[-1] if stack else ("", 0, False, False)
+        _, parent, around, in_main, form = stack[-1] if stack else ("", 0, 0, False, 0)
+        if tag == "main" or tag == "article" and around < 2:
+            around = form = 0
+        elif tag == "form" and not form:
+            forms += 1
+            form = forms
         token = _hash(f"{parent}<{tag} {names}")
         elements.append(token)
         if not rest.endswith("/") or tag not in ("path", "g"):
-            stack.append((tag, token, in_aside or aside, in_main or tag in MAIN))
+            stack.append((tag, token, max(around, aside), in_main or tag in MAIN, form))
     line.append(html.unescape(source[at:]) if not source[at:].startswith("<") else "")
     close_block()
+    if forms:  # one that holds most of the text is the page itself
+        held = Counter()
+        for b in blocks:
+            held[b.form] += 0 if b.aside else len(b.text)
+        for b in blocks:
+            b.aside |= b.form > 0 and 2 * held[b.form] <= held.total()
     return blocks, elements
 
 
@@ -131,11 +157,9 @@ def block_token(block: Block) -> int:
 
 def main_text(source: str, template: frozenset[int] = frozenset()) -> str:
     """Slots of the page's main part, joined by spaces; all slots outside asides if no part is marked."""
-    blocks, _ = read_page(source)
-    slots = [b for b in blocks if not b.aside and not (template and block_token(b) in template)]
-    if any(b.main for b in blocks):
-        slots = [b for b in slots if b.main]
-    return " ".join(b.text for b in slots)
+    blocks = [b for b in read_page(source)[0] if not b.aside and not (template and block_token(b) in template)]
+    main = [b for b in blocks if b.main]
+    return " ".join(b.text for b in main or blocks)
 
 
 def host_of(url: Column) -> Column:

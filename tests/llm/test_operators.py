@@ -222,3 +222,20 @@ def test_page_text_leaves_out_what_surrounds_the_article(spark):
     rows += [(10 + i, f"http://b.example/{i}", f"<div>Read our rules</div><div>story {i}</div>") for i in range(8)]
     found = {r["page_id"]: r["text"] for r in pages.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert found == {1: "T & t one twothree four", 2: "", 3: ""} | {10 + i: f"story {i}" for i in range(8)}
+
+
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        ('<div class="layout with-sidebar"><p>story</p><div class="sidebar">x</div></div>', "story"),
+        ("<form><div>a long story</div></form><nav>x</nav>", "a long story"),
+        ("<form><input><article>story</article>x</form>", "story"),
+        ("<p>a long story</p><form>send</form>", "a long story"),
+        ("<header>x</header><article><header><h1>title</h1></header><figure><figcaption>caption</figcaption></figure></article>", "title caption"),
+        ("<p>before <svg/>after</p><svg><title>x</title></svg>", "before after"),
+        ('<article>story</article><div class="comments"><article>x</article></div>', "story"),
+        ("<div>story</div><aside><article>x</article></aside>", "story"),
+    ],
+)
+def test_only_what_surrounds_the_article_is_left_out(page, text):
+    assert pages.main_text(page) == text
