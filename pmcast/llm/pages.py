@@ -1,14 +1,10 @@
-"""Main text of web pages by deducing each host's template.
+"""Main text of web pages, without what surrounds the article.
 
-A page is a run of tokens: its elements, named by their path, and its blocks of text.  Tokens
-that occur equally often on every page of a host share an occurrence vector and form an
-equivalence class.  Classes found on enough pages and held by elements that are themselves in
-the template nest into the host's template.  What a page has besides is its slots.
-Slots in menus, headers, footers, sidebars, notices, adverts, forms and comments are left
-out, and if the page marks an article or main part, so are those outside.
+A page is read into blocks of text.  Blocks in menus, page headers, footers, sidebars, notices,
+adverts, forms and comments are left out.  If the page marks an article or main part, the rest of
+that part is the text, whole.  Of other pages, blocks that many pages of the host hold in the
+same place are left out as well.
 
-Occurrence vectors are summed up as they are counted: a vector's mark is the sum of its pages'
-hashes times the token's count there, so vectors are compared without gathering a host.
 Pages with equal blocks count once, so that copies of an article don't look like a template.
 """
 
@@ -87,10 +83,9 @@ def _aside(tag: str, names: str, in_main: bool) -> int:
     return found if tag != "article" or found == 2 else 0
 
 
-def read_page(source: str) -> tuple[list[Block], list[int]]:
-    """Blocks of text in page order, and the token of every element; broken markup is read as far as it goes."""
+def read_page(source: str) -> list[Block]:
+    """Blocks of text in page order; broken markup is read as far as it goes."""
     blocks: list[Block] = []
-    elements: list[int] = []
     stack: list[tuple[str, int, int, bool, int]] = []  # tag, path, aside, in the main part, outermost form
     line: list[str] = []
     forms = 0
@@ -136,10 +131,8 @@ def read_page(source: str) -> tuple[list[Block], list[int]]:
         elif tag == "form" and not form:
             forms += 1
             form = forms
-        token = _hash(f"{parent}<{tag} {names}")
-        elements.append(token)
         if not rest.endswith("/") or tag not in ("path", "g"):
-            stack.append((tag, token, max(around, aside), in_main or tag in MAIN, form))
+            stack.append((tag, _hash(f"{parent}<{tag} {names}"), max(around, aside), in_main or tag in MAIN, form))
     line.append(html.unescape(source[at:]) if not source[at:].startswith("<") else "")
     close_block()
     if forms:  # one that holds most of the text is the page itself
@@ -148,7 +141,7 @@ def read_page(source: str) -> tuple[list[Block], list[int]]:
             held[b.form] += 0 if b.aside else len(b.text)
         for b in blocks:
             b.aside |= b.form > 0 and 2 * held[b.form] <= held.total()
-    return blocks, elements
+    return blocks
 
 
 def block_token(block: Block) -> int:
@@ -156,10 +149,10 @@ def block_token(block: Block) -> int:
 
 
 def main_text(source: str, template: frozenset[int] = frozenset()) -> str:
-    """Slots of the page's main part, joined by spaces; all slots outside asides if no part is marked."""
-    blocks = [b for b in read_page(source)[0] if not b.aside and not (template and block_token(b) in template)]
+    """Blocks of the page's main part, joined by spaces; if none is marked, all outside asides and template."""
+    blocks = [b for b in read_page(source) if not b.aside]
     main = [b for b in blocks if b.main]
-    return " ".join(b.text for b in main or blocks)
+    return " ".join(b.text for b in main or blocks if b.main or not template or block_token(b) not in template)
 
 
 def host_of(url: Column) -> Column:
@@ -168,40 +161,30 @@ def host_of(url: Column) -> Column:
 
 
 def templates(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE) -> DataFrame:
-    """Text tokens of each host's template, from columns ``host`` and ``html``."""
+    """Blocks of each host's template, as ``token``, from columns ``host`` and ``html``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for host, source in zip(batch.column("host").to_pylist(), batch.column("html"), strict=True):
-                blocks, elements = read_page(source.as_py() or "")
-                texts = [(block_token(b), b.holder) for b in blocks]
-                counts = Counter(elements)
-                counts.update(t for t, _ in texts)
-                holders = dict(texts)
-                mark = _hash(" ".join(str(t) for t, _ in texts))
-                rows.append((host, mark, [{"token": t, "n": n, "holder": holders.get(t)} for t, n in counts.items()]))
-            if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), kinds, strict=True)], ["host", "page", "tokens"])
-
-    kinds = [pa.string(), pa.int64(), pa.list_(pa.struct([("token", pa.int64()), ("n", pa.int32()), ("holder", pa.int64())]))]
-    read = pages.select("host", "html").mapInArrow(run, "host string, page long, tokens array<struct<token:long,n:int,holder:long>>")
+            marks, tokens = [], []
+            for source in batch.column("html"):
+                found = [block_token(b) for b in read_page(source.as_py() or "")]
+                marks.append(_hash(" ".join(map(str, found))))
+                tokens.append(list(set(found)))
+            columns = [batch.column("host"), pa.array(marks, pa.int64()), pa.array(tokens, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, ["host", "page", "tokens"])
+
+    read = pages.select("host", "html").mapInArrow(run, "host string, page long, tokens array<long>")
     distinct = read.dropDuplicates(["host", "page"])
     sizes = distinct.groupBy("host").agg(F.count(F.lit(1)).alias("held"))
-    mark = F.shiftright(F.xxhash64("page"), 24) * F.col("t.n")
-    vectors = (
-        distinct.select("host", "page", F.explode("tokens").alias("t"))
-        .groupBy("host", F.col("t.token").alias("token"), F.col("t.holder").alias("holder"))
-        .agg(F.count(F.lit(1)).alias("pages"), F.sum(mark).alias("vector"))
+    return (
+        distinct.select("host", F.explode("tokens").alias("token"))
+        .groupBy("host", "token")
+        .agg(F.count(F.lit(1)).alias("pages"))
         .where(F.col("pages") >= min_pages)
         .join(sizes, "host")
         .where(F.col("pages") >= min_share * F.col("held"))
+        .select("host", "token")
     )
-    # Classes by occurrence vector; a text is template if the element that holds it is in a class as well.
-    classes = vectors.groupBy("host", "vector", "pages").agg(F.collect_list(F.struct("token", "holder")).alias("members"))
-    members = classes.select("host", F.explode("members").alias("m")).select("host", "m.token", "m.holder")
-    elements = members.where("holder is null").select("host", F.col("token").alias("holder"))
-    return members.where("holder is not null").join(elements, ["host", "holder"]).select("host", "token").distinct()
 
 
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:

@@ -239,3 +239,10 @@ def test_page_text_leaves_out_what_surrounds_the_article(spark):
 )
 def test_only_what_surrounds_the_article_is_left_out(page, text):
     assert pages.main_text(page) == text
+
+
+def test_subheadings_that_articles_share_stay(spark):
+    # Pages made up for the test.
+    rows = [(i, f"http://a.example/{i}", f"<div>Menu</div><article><h2>Background</h2><p>story {i}</p></article>") for i in range(8)]
+    found = pages.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r["page_id"]: r["text"] for r in found} == {i: f"Background story {i}" for i in range(8)}
