@@ -17,8 +17,8 @@ from pmcast.session import run_path
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that pass the quality rules, unchanged."""
-    return quality.keep_good(docs)
+    """Documents that pass the quality rules, without lines that many documents of their host share."""
+    return quality.keep_good(docs).withColumn("n_chars", F.char_length("text").cast("long"))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

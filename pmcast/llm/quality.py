@@ -183,7 +183,7 @@ def judge(
 
 
 def keep_good(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source") -> DataFrame:
-    """The rows of ``docs`` whose document ``judge`` keeps, as they are.
+    """The rows of ``docs`` whose document ``judge`` keeps, their texts without boilerplate lines.
 
     The base rules are applied where a row is read.  Boilerplate is sent to every task if there
     is little, so texts are not shuffled for it.
@@ -192,4 +192,8 @@ def keep_good(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", h
     found = boilerplate(docs.select(lines).select("lines", document_hash().alias("document")).checkpoint())
     whole = docs.select(F.col(id_col), F.col(text_col), lines, F.struct("*").alias("_row"))
     good = text_counts(whole, id_col, text_col, "_row", "lines").where(~base_failed()).withColumn("document", document_hash())
-    return _with_boilerplate(good, found).where(~depleted()).select("_row.*")
+    left = F.expr(
+        f"""if(shared is null, _row.{text_col}, array_join(filter(split(_row.{text_col}, '\\n'),
+            l -> not array_contains(shared, {_hash(_CLEAN, f"_row.{host_col}")})), '\\n'))"""
+    )
+    return _with_boilerplate(good, found).where(~depleted()).select(F.col("_row").withField(text_col, left).alias("_row")).select("_row.*")

@@ -163,6 +163,15 @@ def test_documents_of_a_fixed_template_are_rejected(spark):
     assert {(r["boilerplate_lines"], r["boilerplate_words"], r["kept"]) for r in found} == {(10, 120, False)}
 
 
+def test_kept_texts_lose_boilerplate_lines_only(spark):
+    rng = random.Random(11)
+    own = [[made_up_text(rng, 40), "", "  " + made_up_text(rng, 40)] for _ in range(30)]
+    rows = [(None, "\n".join([" Read  OUR rules", *lines, "read our rules"])) for lines in own] + [(1, "\n".join([*own[0], "More"]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("source", F.lit("host"))
+    found = sorted(r["text"] for r in quality.keep_good(docs).collect())
+    assert found == sorted(["\n".join(lines) for lines in own] + [rows[-1][1]])
+
+
 def test_benchmark_items_are_found_and_nothing_else(spark, docs):
     rng = random.Random(9)
     items = [(i, made_up_text(rng, 12 + i)) for i in range(20)] + [(90, "two words"), (91, None), (92, "")]
