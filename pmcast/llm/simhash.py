@@ -188,13 +188,18 @@ def group_near_duplicates(
     width: int = SHINGLE_WORDS,
     max_bits: int = MAX_BITS,
 ) -> DataFrame:
-    """Fingerprint and component of every document; a component is named by its smallest id.
+    """Fingerprint and component of every row; a component is named by its smallest id.
 
     Documents within ``max_bits`` differing bits are linked, and links carry on.  Texts
-    without words all have fingerprint 0 and are linked like any others.
+    without words all have fingerprint 0 and are linked like any others.  Ids may be null or
+    repeated: only fingerprints link rows, and a component without any id has a null name.
     """
     prints = fingerprints(docs, id_col, text_col, width).checkpoint()
-    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("id")).checkpoint()
-    found = components(near_links(distinct, max_bits))
-    named = distinct.join(found, "id", "left").select("fingerprint", F.coalesce("component", "id").alias("component_id"))
+    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least")).checkpoint()
+    found = components(near_links(distinct.select("fingerprint", F.col("fingerprint").alias("id")), max_bits))
+    rooted = distinct.join(found.withColumnRenamed("id", "fingerprint"), "fingerprint", "left").select(
+        "fingerprint", "least", F.coalesce("component", "fingerprint").alias("root")
+    )
+    names = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
+    named = rooted.join(names, "root").select("fingerprint", "component_id")
     return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")

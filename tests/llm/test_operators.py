@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from pmcast.llm import decontaminate, language_id, language_model, packing, pages, quality, quality_model, repeats, sharding, simhash
 
 ODD_TEXTS = [None, "", " \n\t ", "word", "éè ê", "a" * 5000, "same words again " * 300]
@@ -82,6 +83,17 @@ def test_near_duplicates_equal_all_pairs(docs, texts):
     assert simhash.group_near_duplicates(empty(docs)).count() == 0
 
 
+def test_near_duplicates_with_null_and_repeated_ids(spark):
+    rng = random.Random(12)
+    a, b, c, d = (made_up_text(rng, 80) for _ in range(4))
+    rows = [(5, a), (5, a), (None, a), (5, b), (None, c), (None, c), (7, d), (3, d)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {(r["doc_id"], r["component_id"]) for r in simhash.group_near_duplicates(docs).collect()}
+    assert found == {(5, 5), (None, 5), (None, None), (7, 3), (3, 3)}
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "").collect()
+    assert Counter(map(tuple, kept)) == Counter([(5, a), (5, b), (None, c), (3, d)])
+
+
 def test_grid_joins_all_fingerprints_within_reach():
     rng = np.random.default_rng(3)
     base = rng.integers(0, 1 << 63, 300, dtype=np.uint64)
