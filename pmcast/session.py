@@ -70,6 +70,12 @@ def run_path(spark: SparkSession, *parts: str) -> str:
     return work_path(spark, *parts, uuid.uuid4().hex)
 
 
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder from :func:`run_path` that the caller wrote in this run and no longer reads."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Path of table ``name`` stored as one Parquet file or folder in ``data_dir``."""
     return posixpath.join(data_dir.rstrip("/"), f"{name}.parquet")
