@@ -14,11 +14,14 @@ from pmcast.llm import (
     language_model,
     packing,
     pages,
+    personal_data,
+    phrases,
     quality,
     quality_model,
     repeats,
     sharding,
     simhash,
+    whitening,
 )
 from pmcast.session import checkpoint_root, table_path
 
@@ -106,3 +109,29 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and verdict of the quality rules for every document."""
     return quality.judge(read(spark, data_dir, "documents"))
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 most cohesive phrases of each language of the documents."""
+    return phrases.find_collocations(read(spark, data_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding along the four directions of most variance, with unit variance in each."""
+    found = whitening.whiten(read(spark, data_dir, "embeddings"))
+    return found.withColumn("deviation", F.expr("try_cast(deviation AS long)"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts of what the strict rules find, and digests of all spans."""
+    docs = read(spark, data_dir, "documents")
+    found = personal_data.find_personal_data(docs, personal_data.fit(docs))
+    rules = F.filter("spans", lambda s: s.rule)
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    def counted(kind: str) -> Column:
+        return F.size(F.filter(rules, lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(counted, personal_data.KINDS), F.sha2(listed(rules), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
