@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 SCALE = 256
 COMPONENTS = 4
 NODES = 16
+COMBINERS = 16
 #: Eigenvalues below this share of all variance count as zero.
 LEAST_SHARE = 1e-10
 _SAFE = 1 << 62
@@ -168,51 +169,54 @@ def _matrix(batch: pa.RecordBatch) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
 
-def _summed(vectors: DataFrame, add: Callable[[np.ndarray], np.ndarray]) -> dict[int, float]:
-    """Per place, the sum over all rows of an array that ``add`` makes of a batch of vectors."""
+def _summed(vectors: DataFrame, add: Callable[[np.ndarray], np.ndarray]) -> np.ndarray | None:
+    """Sum over all rows of a flat array of numbers that ``add`` makes of a batch of vectors.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = None
-        for batch in batches:
-            if batch.num_rows:
-                found = add(_matrix(batch))
-                total = found if total is None else total + found
-        if total is not None:
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(total.size)), pa.array(total.ravel())], ["place", "part"])
+    Each task sends one array, and ``COMBINERS`` tasks add those up, so the driver gets few however many
+    partitions there are.  Arrays of whole numbers (Python's, of any size) stay exact.
+    """
 
-    return dict(vectors.select("x").mapInArrow(run, "place long, part double").groupBy("place").agg(F.sum("part")).collect())
+    def total(parts: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        found = None
+        for part in parts:
+            found = part if found is None else found + part
+        if found is not None:
+            whole = found.dtype == object
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([None if whole else found.tobytes()], pa.binary()), pa.array([list(map(str, found)) if whole else None], pa.list_(pa.string()))],
+                ["real", "whole"],
+            )
 
+    def read(real: bytes | None, whole: list[str] | None) -> np.ndarray:
+        return np.frombuffer(real) if whole is None else np.array(list(map(int, whole)), dtype=object)
 
-def _exact_sums(vectors: DataFrame) -> tuple[int, list[int]]:
-    """Number of vectors, and the exact sum of each of their entries."""
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return total(add(_matrix(batch)) for batch in batches if batch.num_rows)
+
+    def both(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return total(read(r["real"], r["whole"]) for batch in batches for r in batch.to_pylist())
+
+    schema = "real binary, whole array<string>"
+    rows = vectors.select("x").mapInArrow(each, schema).repartition(COMBINERS).mapInArrow(both, schema).collect()
+    return sum(read(*row) for row in rows) if rows else None
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, total = 0, None
-        for batch in batches:
-            if batch.num_rows:
-                x = _matrix(batch)
-                wide = int(np.abs(x.astype(float)).max()) * len(x) >= _SAFE
-                found = (x.astype(object) if wide else x).sum(axis=0).astype(object)
-                rows, total = rows + len(x), found if total is None else total + found
-        if total is not None:
-            sums = [str(s) for s in [rows, *total]]
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(sums))), pa.array(sums)], ["place", "part"])
 
-    parts = vectors.select("x").mapInArrow(run, "place long, part string")
-    sums = parts.groupBy("place").agg(F.sum(F.col("part").cast("decimal(38,0)"))).orderBy("place").collect()
-    return (int(sums[0][1]), [int(s) for _, s in sums[1:]]) if sums else (0, [])
+def _count_and_sums(x: np.ndarray) -> np.ndarray:
+    """Number of vectors and the sum of each entry, as Python's whole numbers."""
+    wide = int(np.abs(x.astype(float)).max()) * len(x) >= _SAFE
+    return np.array([len(x), *(x.astype(object) if wide else x).sum(axis=0).tolist()], dtype=object)
 
 
 def fit(vectors: DataFrame, components: int = COMPONENTS) -> Whitening | None:
     """Whitening of the distinct vectors ``x``, along at most ``components`` directions; None without vectors."""
     distinct = vectors.select("x").distinct().checkpoint()
-    n, sums = _exact_sums(distinct)
-    if not n:
+    found = _summed(distinct, _count_and_sums)
+    if found is None:
         return None
+    n, *sums = found.tolist()
     size = len(sums)
     mean = np.array([s / n for s in sums])
-    products = _summed(distinct, lambda x: (x - mean).T @ (x - mean))
-    covariance = np.array([products[i] for i in range(size * size)]).reshape(size, size) / n
+    covariance = _summed(distinct, lambda x: ((x - mean).T @ (x - mean)).ravel()).reshape(size, size) / n
     covariance = (covariance + covariance.T) / 2
     values, vectors_found = leading_eigenpairs(covariance, components)
     model = Whitening(n, sums, values, vectors_found, float(np.trace(covariance)))
@@ -224,9 +228,8 @@ def fit(vectors: DataFrame, components: int = COMPONENTS) -> Whitening | None:
         white = model.apply(x)
         return np.concatenate([white.sum(axis=0), (white.T @ white).ravel()])
 
-    found = _summed(distinct, moments)
-    found = np.array([found[i] for i in range(k + k * k)]) / n
-    spread = found[k:].reshape(k, k) - np.outer(found[:k], found[:k])
+    first, second = np.split(_summed(distinct, moments) / n, [k])
+    spread = second.reshape(k, k) - np.outer(first, first)
     return Whitening(n, sums, values, vectors_found, model.variance, float(np.abs(spread - np.eye(k)).max()))
 
 
