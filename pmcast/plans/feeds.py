@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pmcast.functions.ordering import version_rank
-from pmcast.operators.ingest import READING_KEY, classify_pm25
+from pmcast.functions.timecols import utc_date
+from pmcast.operators.ingest import READING_KEY, classify_pm25, valid_pm25
 from pmcast.operators.reports import ingest_delays, reading_outcomes
 from pmcast.operators.split import number_rows
 from pmcast.plans.series import CURATED_PM25_SQL, CURATED_WEATHER_SQL
@@ -51,6 +52,12 @@ def ingest_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_delays(read_feed(spark, data_dir, "air_readings"))
 
 
+def landing_order(raw: DataFrame) -> DataFrame:
+    """Landing files by their earliest ``fetched_at``, ties by name, with their rows and ``row_index`` from 0."""
+    files = raw.groupBy("batch_file").agg(F.min("fetched_at").alias("first_fetch"), F.count(F.lit(1)).alias("n_rows"))
+    return number_rows(files, ["first_fetch", "batch_file"])
+
+
 def batch_log(raw: DataFrame, prior: DataFrame | None = None, order_offset: int = 0) -> DataFrame:
     """What each landing file changes when files are applied one at a time in landing order.
 
@@ -66,10 +73,7 @@ def batch_log(raw: DataFrame, prior: DataFrame | None = None, order_offset: int
     key's few versions gives the same log as applying the files in sequence,
     without one job per file.
     """
-    files = raw.groupBy("batch_file").agg(
-        F.min("fetched_at").alias("first_fetch"), F.count(F.lit(1)).alias("n_rows")
-    )
-    ordered = number_rows(files, ["first_fetch", "batch_file"]).select(
+    ordered = landing_order(raw).select(
         "batch_file", "n_rows", (F.col("row_index") + 1 + order_offset).alias("batch_order")
     )
     classified = classify_pm25(raw)
@@ -120,6 +124,23 @@ def batch_log(raw: DataFrame, prior: DataFrame | None = None, order_offset: int
     )
 
 
+def apply_landings(store: ReadingStore, raw: DataFrame, portions: int = 1) -> None:
+    """Apply the landing files that the store hasn't seen, in landing order, and log each.
+
+    A long backlog can be taken in ``portions``; a stop then loses the work of one at most.
+    Files already in the log are skipped, so running again changes nothing.
+    """
+    raw = raw.join(store.applied_batches().select("batch_file"), "batch_file", "left_anti")
+    order = landing_order(raw).checkpoint()
+    pending = order.count()
+    for i in range(min(portions, pending)):
+        own = order.where((F.col("row_index") >= pending * i // portions) & (F.col("row_index") < pending * (i + 1) // portions))
+        rows = raw.join(own.select("batch_file"), "batch_file", "left_semi") if portions > 1 else raw
+        offset = store.applied_batches().agg(F.max("batch_order")).first()[0] or 0
+        days = [r[0] for r in valid_pm25(rows).select(utc_date("ts")).distinct().collect()]
+        store.upsert(rows, batch_log(rows, store.table_of_days(days) if offset else None, offset).checkpoint())
+
+
 def merge_reading_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the landing files to the curated table in landing order and log each file.
 
@@ -127,20 +148,23 @@ def merge_reading_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     nothing.  The curated table ends equal to a one-shot ingest.
     """
     store = ReadingStore(spark, store_root(spark, "air_readings_batches", data_dir))
-    raw = read_feed(spark, data_dir, "air_readings")
-    applied = store.applied_batches()
-    prior, offset = None, 0
-    if applied is not None:
-        raw = raw.join(applied.select("batch_file"), "batch_file", "left_anti")
-        offset = applied.agg(F.max("batch_order")).first()[0] or 0
-        prior = store.table()
-    log = batch_log(raw, prior, offset).checkpoint(eager=True)
-    if not log.isEmpty():
-        store.upsert(raw)
-        store.record_batches(log)
+    apply_landings(store, read_feed(spark, data_dir, "air_readings"))
     return store.applied_batches()
 
 
+LANDING_PORTIONS = 4
+
+
+def compact_reading_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take in the landing files bit by bit, then gather the small files that this left.
+
+    One row per UTC day of the curated table: its keys, and the data files that hold it before and after.
+    """
+    store = ReadingStore(spark, store_root(spark, "air_readings_compacted", data_dir))
+    apply_landings(store, read_feed(spark, data_dir, "air_readings"), LANDING_PORTIONS)
+    return store.compact()
+
+
 REASON_SQL = r"""CASE
       WHEN lower(regexp_replace(parameter, '^\s+|\s+$', '', 'g')) IS DISTINCT FROM 'pm25' THEN 'other_parameter'
       WHEN value IS NULL THEN 'null_value'

@@ -168,7 +168,7 @@ def fit_early_stopped(
 def predict(model: PipelineModel, df: DataFrame, out: str = "y_pred") -> DataFrame:
     """``df`` with the model's prediction as ``out``; feature columns are found by name.
 
-    Fails with ``KeyError`` naming every listed feature the table lacks.
+    Fails with ``UnfitFeatures`` naming every listed feature the table lacks.
     """
     check_features(df, list(model.stages[0].getInputCols()))
     scored = model.transform(df).drop("features_vec")

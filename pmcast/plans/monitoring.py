@@ -9,6 +9,7 @@ from pmcast.functions.metrics import squared_error
 from pmcast.functions.quality import is_present
 from pmcast.functions.timecols import utc_date
 from pmcast.operators import accuracy as acc
+from pmcast.operators.replay import features_as_known
 from pmcast.plans.series import SERIES_SQL, pm25_series
 from pmcast.sources.tables import read_feed
 
@@ -33,6 +34,16 @@ def compare_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return acc.compare_versions(forecast_actuals(spark, data_dir))
 
 
+def replay_forecast_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model features each served forecast could have seen when it was scored, one row per forecast."""
+    forecasts = read_feed(spark, data_dir, "forecasts").dropDuplicates(["forecast_id"])
+    asked = forecasts.select(
+        F.col("forecast_id").alias("request"), "station_id", F.col("issued_at").alias("ts"), F.col("scored_at").alias("known_at")
+    )
+    found = features_as_known(asked, read_feed(spark, data_dir, "air_readings"), read_feed(spark, data_dir, "weather_obs"))
+    return found.withColumnsRenamed({"request": "forecast_id", "ts": "issued_at"})
+
+
 FORECAST_ACTUALS_SQL = "WITH " + SERIES_SQL + r""",
 f AS (SELECT DISTINCT * FROM forecasts)
 SELECT f.forecast_id, f.station_id, f.model_version, f.horizon_min, f.target_ts, f.y_pred,

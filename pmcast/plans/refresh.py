@@ -1,13 +1,12 @@
 """Incremental refresh of the 15-minute feature table after late landings.
 
-The table is stored partitioned by UTC date.  When new measurement or
-weather rows land, they are merged into the curated stores; the buckets
-they can affect are derived from the rules of the features (a reading moves
-its own bucket, the next hour of lags and trailing statistics, and the label
-30 minutes earlier; an observation moves the buckets of the following three
-hours).  Only the dates holding such buckets are recomputed, from the
-stores with one day of context, and compared with the stored rows; dates
-where some bucket changed are overwritten, all others are left untouched.
+When new measurement or weather rows land, they are appended to the curated
+stores; the buckets they can affect are derived from the rules of the features
+(a reading moves its own bucket, the next hour of lags and trailing statistics,
+and the label 30 minutes earlier; an observation moves the buckets of the
+following three hours).  Only the dates holding such buckets are recomputed,
+from the stores with one day of context, and compared with the stored rows.
+Buckets that changed are appended as a new revision; no stored row is rewritten.
 The result equals a full rebuild over all landed rows.
 """
 
@@ -18,12 +17,12 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
-from pmcast.config import SPEC_15M, STEP_15M, WEATHER_TOLERANCE_S
+from pmcast.config import CALENDAR_COLUMNS, SPEC_15M, STEP_15M, WEATHER_TOLERANCE_S
 from pmcast.functions.timecols import MICROS_PER_SECOND, bucket_start, shift_seconds, utc_date
 from pmcast.operators.features import build_feature_table
 from pmcast.operators.ingest import in_live_period, valid_pm25
+from pmcast.plans.changes import ChangeStore
 from pmcast.plans.series import FEATURE_TABLE_COLUMNS
 from pmcast.plans.store import ReadingStore, WeatherStore
 
@@ -67,40 +66,54 @@ def changed_rows(fresh: DataFrame, old: DataFrame) -> DataFrame:
 
 
 class FeatureTableStore:
-    """A date-partitioned feature table kept in step with curated stores."""
+    """A feature table kept in step with curated stores; changed buckets are appended as new revisions."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root
-        self.table_path = posixpath.join(root, "features")
         self.readings = ReadingStore(spark, posixpath.join(root, "readings"))
         self.weather = WeatherStore(spark, posixpath.join(root, "weather"))
-        self.log_path = posixpath.join(root, "refresh_log")
-
-    def _write_days(self, rows: DataFrame) -> None:
-        (
-            rows.withColumn("date", utc_date("ts"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("date")
-            .parquet(self.table_path)
+        types = {c: "int" if c in CALENDAR_COLUMNS else "double" for c in FEATURE_TABLE_COLUMNS}
+        types |= {"station_id": "string", "ts": "timestamp", "revision": "long"}
+        schemas = {
+            "features": ", ".join(f"{c} {t}" for c, t in types.items()),
+            "refreshes": "revision long, n_days_checked int, n_buckets_written long",
+        }
+        self.changes = ChangeStore(spark, posixpath.join(root, "features"), schemas)
+
+    def _append(self, rows: DataFrame, n_days: int) -> int:
+        """Write the rows as the next revision, together with its line in the log; return their number."""
+        revision = self.changes.version() + 1
+        rows = rows.select(*FEATURE_TABLE_COLUMNS, F.lit(revision).cast("long").alias("revision")).checkpoint()
+        n = rows.count()
+        log = rows.sparkSession.createDataFrame([(revision, n_days, n)], self.changes.schemas["refreshes"])
+        self.changes.commit(
+            {
+                "features": rows.withColumn("day", utc_date("ts")).hint("rebalance", "day"),
+                "refreshes": log.withColumn("day", F.lit("1970-01-01").cast("date")),
+            }
         )
+        return n
 
     def rebuild(self, readings: DataFrame, weather: DataFrame) -> None:
         """Merge the given landings into the stores and write the whole table."""
         self.readings.upsert(readings)
         self.weather.upsert(weather)
-        table = build_feature_table(self.readings.table(), self.weather.table(), SPEC_15M)
-        self._write_days(table.select(*FEATURE_TABLE_COLUMNS))
+        self._append(build_feature_table(self.readings.table(), self.weather.table(), SPEC_15M), 0)
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        values = [c for c in FEATURE_TABLE_COLUMNS if c not in ("station_id", "ts")]
+        latest = rows.groupBy("station_id", "ts").agg(*[F.max_by(c, "revision").alias(c) for c in values])
+        return latest.select(*FEATURE_TABLE_COLUMNS)
 
     def table(self) -> DataFrame:
-        return self.spark.read.parquet(self.table_path).select(*FEATURE_TABLE_COLUMNS)
+        """The newest revision of every bucket."""
+        return self._latest(self.changes.read("features"))
 
-    def refresh(self, new_readings: DataFrame, new_weather: DataFrame) -> int:
-        """Merge later landings and rewrite only the dates whose buckets changed.
+    def refreshes(self) -> DataFrame:
+        """What each revision checked and wrote."""
+        return self.changes.read("refreshes").drop("day")
 
-        Returns the number of buckets inserted or changed.
-        """
+    def refresh(self, new_readings: DataFrame, new_weather: DataFrame) -> int:
+        """Merge later landings and append the buckets that they changed; returns how many."""
         touched = affected_buckets(new_readings, new_weather)
         # One value per affected UTC date: bounded by the time span of the landings.
         days = sorted(r[0] for r in touched.select(utc_date("ts").alias("d")).distinct().collect())
@@ -109,24 +122,7 @@ class FeatureTableStore:
         if not days:
             return 0
         context = sorted({d + timedelta(days=k) for d in days for k in (-1, 0, 1)})
-        readings = self.readings.table_with_day().where(F.col("day").isin(context)).drop("day")
-        weather = self.weather.table_with_day().where(F.col("day").isin(context)).drop("day")
-        fresh = (
-            build_feature_table(readings, weather, SPEC_15M)
-            .select(*FEATURE_TABLE_COLUMNS)
-            .where(utc_date("ts").isin(days))
-            .checkpoint(eager=True)
-        )
-        try:
-            old = self.spark.read.parquet(self.table_path).where(F.col("date").isin(days)).select(*FEATURE_TABLE_COLUMNS)
-            changed = changed_rows(fresh, old).checkpoint(eager=True)
-        except AnalysisException:
-            changed = fresh
-        n_changed = changed.count()
-        rewrite = [r[0] for r in changed.select(utc_date("ts")).distinct().collect()]
-        if rewrite:
-            self._write_days(fresh.where(utc_date("ts").isin(rewrite)))
-        self.spark.createDataFrame(
-            [(len(days), len(rewrite), n_changed)], "n_dates_checked int, n_dates_rewritten int, n_buckets_rewritten long"
-        ).write.mode("append").json(self.log_path)
-        return n_changed
+        fresh = build_feature_table(self.readings.table_of_days(context), self.weather.table_of_days(context), SPEC_15M)
+        # Rows of the outer days lack part of their own surroundings.
+        fresh = fresh.select(*FEATURE_TABLE_COLUMNS).where(utc_date("ts").isin(days))
+        return self._append(changed_rows(fresh, self._latest(self.changes.read("features", days))), len(days))

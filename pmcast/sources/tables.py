@@ -16,13 +16,13 @@ def read_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_feed_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read table ``name`` as a file stream, in landing (file) order.
 
-    The table is every file named like it and every file in folders named like it.
+    The table is the file or folder of that name, and those that add a part after a dash (``name-001.parquet``).
     New files that land later are picked up by later micro-batches.
     """
     reader = spark.readStream.schema(BY_NAME[name]).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(table_path(data_dir, f"{name}*"))
+    return reader.parquet(table_path(data_dir, name + "{,-*}"))
 
 
 def read_table(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pmcast.config import BoostingSettings
+from pmcast.operators.features import UnfitFeatures
 from pmcast.plans import model as mdl
 from pmcast.sources import requests as req
 
@@ -56,7 +57,7 @@ def test_round_trip_and_feature_list(spark, planted, tmp_path):
     before = mdl.predict(fitted.model, val, "p0")
     both = mdl.predict(loaded, before, "p1")
     assert both.where(F.col("p0") != F.col("p1")).count() == 0
-    with pytest.raises(KeyError, match="x2"):
+    with pytest.raises(UnfitFeatures, match="x2"):
         mdl.predict(loaded, val.drop("x2"))
 
 
