@@ -3,9 +3,10 @@
 Everything here is DataFrame expressions: words, repeated lines and repeated
 word windows are counted inside the row, and only line hashes are shuffled.
 
-A line is *boilerplate* on a host when more than ``max_documents`` documents
-there hold it, where documents with the same lines count once, so that copies of
-an article don't look like a template.  A document that has too few of its words
+A line is *boilerplate* on a host when more than ``max_documents`` documents and more than
+``max_share`` of all documents there hold it, where documents with the same lines count once,
+so that copies of an article don't look like a template.  The share keeps short headings and
+common phrases of large hosts.  A document that has too few of its words
 outside boilerplate lines is rejected.
 
 What is boilerplate in a document depends on its host and lines alone.  It is looked
@@ -26,6 +27,7 @@ SYMBOLS = r"[#*$%&|<>]"
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 MAX_DOCUMENTS = 20
+MAX_SHARE = 0.05
 MIN_LEFT_SHARE = 0.3
 #: Rows of a table that is sent to every task; with more, it is joined by a shuffle.
 SENT_ROWS = 250_000
@@ -114,6 +116,10 @@ def _hash(line: str, host_col: str) -> str:
     return f"xxhash64(coalesce(cast({host_col} as string), ''), lower({line}))"
 
 
+def host_hash(host_col: str = "source") -> Column:
+    return F.xxhash64(F.coalesce(F.col(host_col).cast("string"), F.lit("")))
+
+
 def document_hash() -> Column:
     """Equal for documents of one host with the same lines; from ``lines``, as ``line_hashes`` gives them."""
     return F.xxhash64(F.array_sort("lines.line"))
@@ -124,15 +130,17 @@ def _sent(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if table.count() <= SENT_ROWS else table
 
 
-def boilerplate(documents: DataFrame, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
+def boilerplate(documents: DataFrame, max_documents: int = MAX_DOCUMENTS, max_share: float = MAX_SHARE) -> DataFrame:
     """Hashes of the boilerplate lines of each ``document`` that has any, as ``shared``.
 
-    ``documents`` has the columns ``document`` and ``lines``.  Lines are counted after copies are
+    ``documents`` has the columns ``host``, ``document`` and ``lines``.  Lines are counted after copies are
     brought together, combined before each shuffle, so a line that most documents share costs
     no task more than others.
     """
-    held = documents.select("document", F.explode(F.array_distinct("lines.line")).alias("line")).distinct()
-    common = held.groupBy("line").count().where(F.col("count") > max_documents).select("line")
+    hosts = documents.select("host", "document").distinct().groupBy("host").agg(F.count(F.lit(1)).alias("n"))
+    held = documents.select("host", "document", F.explode(F.array_distinct("lines.line")).alias("line")).distinct()
+    often = held.groupBy("host", "line").count().where(F.col("count") > max_documents)
+    common = often.join(_sent(hosts), "host").where(F.col("count") > max_share * F.col("n")).select("line")
     return _sent(held.join(_sent(common), "line").groupBy("document").agg(F.collect_list("line").alias("shared")))
 
 
@@ -162,17 +170,19 @@ def judge(
     host_col: str = "source",
     max_documents: int = MAX_DOCUMENTS,
     min_left_share: float = MIN_LEFT_SHARE,
+    max_share: float = MAX_SHARE,
 ) -> DataFrame:
     """Counts and verdict for every document.
 
     ``kept`` is false for documents that fail the base rules or keep less than
     ``min_left_share`` of their words outside boilerplate lines.
     """
-    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), line_hashes(text_col, host_col).alias("lines"))
+    lines = line_hashes(text_col, host_col).alias("lines")
+    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), host_hash(host_col).alias("host"), lines)
     # Counts and hashes are a small part of the texts; stored once, they serve all that follows.
-    counted = text_counts(rows, "doc_id", "text", "lines").withColumn("document", document_hash()).checkpoint()
+    counted = text_counts(rows, "doc_id", "text", "host", "lines").withColumn("document", document_hash()).checkpoint()
     return (
-        _with_boilerplate(counted, boilerplate(counted, max_documents))
+        _with_boilerplate(counted, boilerplate(counted, max_documents, max_share))
         .withColumn("base_failed", base_failed())
         .withColumn("kept", ~F.col("base_failed") & ~depleted(min_left_share))
         .select(
@@ -189,7 +199,7 @@ def keep_good(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", h
     is little, so texts are not shuffled for it.
     """
     lines = line_hashes(text_col, host_col).alias("lines")
-    found = boilerplate(docs.select(lines).select("lines", document_hash().alias("document")).checkpoint())
+    found = boilerplate(docs.select(host_hash(host_col).alias("host"), lines).select("host", "lines", document_hash().alias("document")).checkpoint())
     whole = docs.select(F.col(id_col), F.col(text_col), lines, F.struct("*").alias("_row"))
     good = text_counts(whole, id_col, text_col, "_row", "lines").where(~base_failed()).withColumn("document", document_hash())
     left = F.expr(

@@ -267,3 +267,17 @@ def test_subheadings_that_articles_share_stay(spark):
     rows = [(i, f"http://a.example/{i}", f"<div>Menu</div><article><h2>Background</h2><p>story {i}</p></article>") for i in range(8)]
     found = pages.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
     assert {r["page_id"]: r["text"] for r in found} == {i: f"Background story {i}" for i in range(8)}
+
+
+def test_shared_lines_are_judged_against_the_size_of_their_host(spark):
+    from pmcast.llm import quality
+
+    own = [" ".join(f"w{i}x{k}" for k in range(60)) for i in range(900)]
+    rows = [(i, "\n".join([t, "Menu and search", *(["Introduction"] if i < 30 else [])]), "large") for i, t in enumerate(own)]
+    rows += [(1000 + i, t + "\nIntroduction", "small") for i, t in enumerate(own[:30])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    texts = {r.doc_id: r.text for r in quality.keep_good(docs).collect()}
+    assert len(texts) == len(rows)
+    assert texts[5] == own[5] + "\nIntroduction"  # 30 of 900 documents
+    assert texts[500] == own[500]
+    assert texts[1005] == own[5]  # all 30 of 30
