@@ -39,3 +39,12 @@ def all_finite(cols: list[str]) -> Column:
 def any_missing(cols: list[str]) -> Column:
     """True when any column is null, NaN or infinite."""
     return ~all_finite(cols)
+
+
+def none_infinite(cols: list[str]) -> Column:
+    """No column is infinite; nulls and NaN pass."""
+    cond = F.lit(True)
+    for c in cols:
+        x = F.abs(F.col(c).cast("double"))
+        cond = cond & (x.isNull() | (x != float("inf")))
+    return cond

@@ -19,7 +19,7 @@ import posixpath
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from pmcast.config import DEFAULT_BOOSTING, BoostingSettings
-from pmcast.functions.quality import all_finite
+from pmcast.functions.quality import all_finite, none_infinite
 from pmcast.operators.features import check_features
 
 TRAINER_KINDS = {"boosted_trees", "gbt", "xgboost"}
@@ -41,9 +41,13 @@ def check_trainer_kind(kind: str) -> str:
     return kind.lower()
 
 
-def training_frame(df: DataFrame, features: list[str], label: str, keys: list[str]) -> tuple[DataFrame, int]:
+def training_frame(
+    df: DataFrame, features: list[str], label: str, keys: list[str], keep_missing: bool = False
+) -> tuple[DataFrame, int]:
     """Usable rows as ``keys, features, label``, laid out deterministically and checkpointed.
 
+    With ``keep_missing`` null and NaN features stay; infinite ones never do.
+
     Row sampling in boosting draws per partition, so the same rows must land
     in the same partitions in the same order on every run: rows are
     hash-partitioned by key and scan position into a count that depends only
@@ -51,7 +55,8 @@ def training_frame(df: DataFrame, features: list[str], label: str, keys: list[st
     storage.
     """
     check_features(df, features)
-    rows = df.where(all_finite(features + [label])).select(
+    usable = all_finite([label]) & none_infinite(features) if keep_missing else all_finite(features + [label])
+    rows = df.where(usable).select(
         *keys, *[F.col(c).cast("double").alias(c) for c in features], F.col(label).cast("double").alias(label)
     )
     n = rows.count()
@@ -67,6 +72,24 @@ def _assembler(features: list[str]) -> VectorAssembler:
     return VectorAssembler(inputCols=features, outputCol="features_vec", handleInvalid="keep")
 
 
+# A missing value stands beyond all real ones, once on each side, so a split can send it either way.
+BEYOND = "1e30D"
+LOW, HIGH = "__or_low", "__or_high"
+
+
+def _both_sides(features: list[str]) -> SQLTransformer:
+    """Adds two columns per feature: its value, with missing ones below or above all others."""
+    filled = [
+        f"coalesce(nanvl(cast(`{f}` as double), null), {sign}{BEYOND}) as `{f}{end}`" for sign, end in (("-", LOW), ("", HIGH)) for f in features
+    ]
+    return SQLTransformer(statement=f"SELECT *, {', '.join(filled)} FROM __THIS__")
+
+
+def model_features(model: PipelineModel) -> list[str]:
+    """The ordered features that a model reads from a table."""
+    return [c.removesuffix(LOW) for c in model.stages[-2].getInputCols() if not c.endswith(HIGH)]
+
+
 LOSSES = {"squared_error": "squared", "absolute_error": "absolute"}
 
 
@@ -90,15 +113,25 @@ def _estimator(label: str, rounds: int, s: BoostingSettings) -> GBTRegressor:
     )
 
 
-def fit(train: DataFrame, features: list[str], label: str, rounds: int, s: BoostingSettings = DEFAULT_BOOSTING) -> PipelineModel:
-    """Fit ``rounds`` trees on a prepared training frame."""
-    return Pipeline(stages=[_assembler(features), _estimator(label, rounds, s)]).fit(train)
+def fit(
+    train: DataFrame,
+    features: list[str],
+    label: str,
+    rounds: int,
+    s: BoostingSettings = DEFAULT_BOOSTING,
+    keep_missing: bool = False,
+) -> PipelineModel:
+    """Fit ``rounds`` trees on a prepared training frame; with ``keep_missing`` they learn from missing values."""
+    if not keep_missing:
+        return Pipeline(stages=[_assembler(features), _estimator(label, rounds, s)]).fit(train)
+    inputs = [f + end for end in (LOW, HIGH) for f in features]
+    return Pipeline(stages=[_both_sides(features), _assembler(inputs), _estimator(label, rounds, s)]).fit(train)
 
 
 def rmse_curve(model: PipelineModel, df: DataFrame) -> list[float]:
     """RMSE of the model made of trees ``0..r`` for every round ``r``, in one pass."""
-    assembled = model.stages[0].transform(df)
-    gbt = model.stages[-1]
+    *before, gbt = model.stages
+    assembled = PipelineModel(before).transform(df)
     return [math.sqrt(x) for x in gbt.evaluateEachIteration(assembled, "squared")]
 
 
@@ -147,13 +180,18 @@ class EarlyStopped:
 
 
 def fit_early_stopped(
-    train: DataFrame, val: DataFrame, features: list[str], label: str, s: BoostingSettings = DEFAULT_BOOSTING
+    train: DataFrame,
+    val: DataFrame,
+    features: list[str],
+    label: str,
+    s: BoostingSettings = DEFAULT_BOOSTING,
+    keep_missing: bool = False,
 ) -> EarlyStopped:
     """Fit with patience on the validation RMSE, growing the budget until the rule fires."""
     budget = min(s.first_budget, s.max_rounds)
     guessed = False
     while True:
-        model = fit(train, features, label, budget, s)
+        model = fit(train, features, label, budget, s, keep_missing)
         curve = rmse_curve(model, val)
         best, stop = patience_rule(curve, s.patience, s.max_rounds)
         if stop is not None:
@@ -161,7 +199,7 @@ def fit_early_stopped(
         budget, guessed = next_budget(budget, best, s.patience, allow_exact=not guessed)
         budget = min(budget, s.max_rounds)
     if stop + 1 != budget:
-        model = fit(train, features, label, stop + 1, s)
+        model = fit(train, features, label, stop + 1, s, keep_missing)
     return EarlyStopped(model, best, stop, curve[: stop + 1])
 
 
@@ -170,8 +208,9 @@ def predict(model: PipelineModel, df: DataFrame, out: str = "y_pred") -> DataFra
 
     Fails with ``UnfitFeatures`` naming every listed feature the table lacks.
     """
-    check_features(df, list(model.stages[0].getInputCols()))
-    scored = model.transform(df).drop("features_vec")
+    check_features(df, model_features(model))
+    added = [c for c in model.stages[-2].getInputCols() if c.endswith((LOW, HIGH))]
+    scored = model.transform(df).drop("features_vec", *added)
     return scored if out == "y_pred" else scored.withColumnRenamed("y_pred", out)
 
 
@@ -212,6 +251,6 @@ def load_model(spark: SparkSession, folder: str) -> tuple[PipelineModel, list[st
     """Load a saved pipeline and its feature list, checking that they agree."""
     features = load_feature_list(spark, folder)
     model = PipelineModel.load(posixpath.join(folder, "model"))
-    if list(model.stages[0].getInputCols()) != features:
+    if model_features(model) != features:
         raise ValueError(f"feature list in {folder} does not match the saved model")
     return model, features

@@ -9,6 +9,7 @@ from pmcast.functions.metrics import squared_error
 from pmcast.functions.quality import is_present
 from pmcast.functions.timecols import utc_date
 from pmcast.operators import accuracy as acc
+from pmcast.operators.episodes import episode_warnings, pollution_episodes
 from pmcast.operators.replay import features_as_known
 from pmcast.plans.series import SERIES_SQL, pm25_series
 from pmcast.sources.tables import read_feed
@@ -44,6 +45,24 @@ def replay_forecast_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.withColumnsRenamed({"request": "forecast_id", "ts": "issued_at"})
 
 
+def pollution_episode_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's pollution episodes and how early a served forecast warned of them."""
+    return episode_warnings(pollution_episodes(pm25_series(spark, data_dir)), read_feed(spark, data_dir, "forecasts"))
+
+
+POLLUTION_EPISODE_WARNINGS_SQL = "WITH " + SERIES_SQL + r""",
+high AS (SELECT *, CASE WHEN ts <= lag(ts) OVER w + INTERVAL 60 MINUTE THEN 0 ELSE 1 END AS fresh
+         FROM series WHERE round(pm25, 6) > 55.4 WINDOW w AS (PARTITION BY station_id ORDER BY ts)),
+numbered AS (SELECT *, sum(fresh) OVER (PARTITION BY station_id ORDER BY ts) AS episode FROM high),
+e AS (SELECT station_id, min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS n_high, max(pm25) AS peak_pm25
+      FROM numbered GROUP BY station_id, episode)
+SELECT e.station_id, start_ts, end_ts, n_high, peak_pm25, min(scored_at) AS warned_at,
+       (epoch_us(start_ts) - epoch_us(min(scored_at))) / 60e6 AS lead_min
+FROM e LEFT JOIN forecasts f ON f.station_id = e.station_id AND target_ts BETWEEN start_ts AND end_ts
+  AND isfinite(y_pred) AND y_pred > 55.4
+GROUP BY 1, 2, 3, 4, 5"""
+
+
 FORECAST_ACTUALS_SQL = "WITH " + SERIES_SQL + r""",
 f AS (SELECT DISTINCT * FROM forecasts)
 SELECT f.forecast_id, f.station_id, f.model_version, f.horizon_min, f.target_ts, f.y_pred,

@@ -28,7 +28,7 @@ from pyspark.sql.utils import AnalysisException
 
 from pmcast.config import DEFAULT_BOOSTING, FEATURES_1H, FEATURES_15M, LABEL_1H, LABEL_15M, BoostingSettings
 from pmcast.functions.metrics import error_metrics
-from pmcast.functions.quality import all_finite
+from pmcast.functions.quality import all_finite, any_missing, none_infinite
 from pmcast.operators.features import check_features
 from pmcast.operators.split import time_split as split_rows
 from pmcast.plans import model as mdl
@@ -113,17 +113,21 @@ def run_training(
     trainer: str = TRAINER,
     experiment: str = EXPERIMENT,
     split_ts=None,
+    keep_missing: bool = False,
 ) -> TrainingRun:
-    """Fit with early stopping, measure on the validation rows and write every artifact."""
+    """Fit with early stopping, measure on the validation rows and write every artifact.
+
+    With ``keep_missing`` rows that lack features train and count too.
+    """
     trainer_kind = mdl.check_trainer_kind(trainer)
     check_features(train_df, features)
     check_features(val_df, features)
     t0 = time.time()
-    train, n_train = mdl.training_frame(train_df, features, label, KEYS)
-    val, n_val = mdl.training_frame(val_df, features, label, KEYS)
+    train, n_train = mdl.training_frame(train_df, features, label, KEYS, keep_missing)
+    val, n_val = mdl.training_frame(val_df, features, label, KEYS, keep_missing)
     n_train_all = train_df.count()
     n_val_all = val_df.count()
-    stopped = mdl.fit_early_stopped(train, val, features, label, settings)
+    stopped = mdl.fit_early_stopped(train, val, features, label, settings, keep_missing)
     mdl.save_model(stopped.model, features, folder)
     preds = mdl.predict(stopped.model, val).select(F.col(label).alias("y_true"), "y_pred")
     write_predictions_csv(preds, posixpath.join(folder, "val_predictions"))
@@ -268,6 +272,34 @@ def train_and_evaluate(
     )
 
 
+def train_with_missing_values(
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = DEFAULT_BOOSTING
+) -> DataFrame:
+    """Train and measure the forecaster with incomplete rows kept, as patchy stations send them.
+
+    One row: usable rows, those among them that lack a feature, dropped rows, trees, and the error over all
+    usable validation rows and over the incomplete ones.
+    """
+    train, val = (read_feed(spark, data_dir, t) for t in ("train_rows", "val_rows"))
+    runs = runs_folder(spark, "15m_missing", data_dir, ["train_rows", "val_rows"], settings)
+    run = train_in(
+        spark, runs, train, val, FEATURES_15M, LABEL_15M,
+        settings=settings, experiment="pm25_gbt_missing_values", keep_missing=True,
+    )
+    incomplete = any_missing(FEATURES_15M)
+    usable = all_finite([LABEL_15M]) & none_infinite(FEATURES_15M)
+    model, _ = mdl.load_model(spark, run.folder)
+    scored = mdl.predict(model, val.where(usable & incomplete))
+    missed = scored.agg(F.count(F.lit(1)).alias("n"), *error_metrics(LABEL_15M, "y_pred")).first()
+    n_train_missing = train.where(usable & incomplete).count()
+    s = run.summary
+    return spark.createDataFrame(
+        [(s.n_train, s.n_val, n_train_missing, missed.n, s.n_train_dropped, s.n_val_dropped, s.rounds, s.rmse, s.mape, missed.rmse)],
+        "n_train long, n_val long, n_train_missing long, n_val_missing long, n_train_dropped long, n_val_dropped long, "
+        "rounds int, rmse double, mape double, rmse_missing double",
+    )
+
+
 def early_stopping_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Best and stopping round of the patience rule, and the refit's tree count."""
     s = trained_forecaster(spark, data_dir).summary

@@ -99,3 +99,25 @@ def test_next_budget_guesses_then_doubles():
     assert mdl.next_budget(40, 38, 30, allow_exact=True) == (80, False)
     # Right after a failed guess: double even when flat.
     assert mdl.next_budget(63, 40, 30, allow_exact=False) == (126, False)
+
+
+def test_missing_values_are_learned_and_null_equals_nan(spark, tmp_path):
+    missing = F.col("id") % 3 == 0
+    rows = spark.range(1500).select(
+        F.lit("S").alias("station_id"),
+        F.col("id").alias("ts"),
+        F.when(missing, F.when(F.col("id") % 2 == 0, F.lit(None)).otherwise(F.lit(float("nan")))).otherwise(F.rand(3) * 200 - 100).alias("x1"),
+        F.rand(4).alias("x2"),
+        F.when(missing, 50.0).otherwise(10.0).alias("y"),
+    ).checkpoint()
+    frame, n = mdl.training_frame(rows.union(rows.limit(1).withColumn("x2", F.lit(float("inf")))), ["x1", "x2"], "y", ["station_id", "ts"], True)
+    assert n == 1500
+    fitted = mdl.fit_early_stopped(frame, frame, ["x1", "x2"], "y", SMALL, keep_missing=True)
+    assert fitted.val_curve[fitted.best_round] < 0.5
+    mdl.save_model(fitted.model, ["x1", "x2"], str(tmp_path / "m"))
+    loaded, _ = mdl.load_model(spark, str(tmp_path / "m"))
+    scored = mdl.predict(loaded, rows)
+    assert scored.columns == [*rows.columns, "y_pred"]
+    assert scored.where("abs(y_pred - y) > 1").count() == 0
+    other = mdl.predict(loaded, rows.withColumn("x1", F.coalesce("x1", F.lit(float("nan")))), "p")
+    assert other.join(scored, "ts").where("p <> y_pred").count() == 0
