@@ -22,7 +22,16 @@ def read_feed_stream(spark: SparkSession, data_dir: str, name: str, max_files_pe
     reader = spark.readStream.schema(BY_NAME[name]).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(table_path(data_dir, name + "{,-*}"))
+    return reader.parquet(_landing_files(data_dir, name))
+
+
+def read_landed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """All that :func:`read_feed_stream` would read of table ``name``, as a batch."""
+    return spark.read.schema(BY_NAME[name]).parquet(_landing_files(data_dir, name))
+
+
+def _landing_files(data_dir: str, name: str) -> str:
+    return table_path(data_dir, name + "{,-*}")
 
 
 def read_table(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:

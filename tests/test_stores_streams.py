@@ -172,6 +172,31 @@ def test_stream_monitor_equals_batch_on_settled_days(spark, small_dir, split_dir
     assert checked > 0
 
 
+def test_late_forecasts_reach_their_day(spark, small_dir, tmp_path):
+    """Every seventh forecast lands in a last file, most of them weeks after their target."""
+    landing = tmp_path / "late"
+    landing.mkdir()
+    table = pq.read_table(os.path.join(small_dir, "forecasts.parquet"))
+    last = [i for i in range(table.num_rows) if i % 7 == 0]
+    rest = table.take([i for i in range(table.num_rows) if i % 7])
+    parts = {"forecasts-0": rest.slice(0, 1000), "forecasts-1": rest.slice(1000), "air_readings": pq.read_table(os.path.join(small_dir, "air_readings.parquet"))}
+    folder = str(tmp_path / "monitor")
+    for k, (name, rows) in enumerate([*parts.items(), ("forecasts-9", table.take(last))]):
+        path = landing / f"{name}.parquet"
+        pq.write_table(rows, path)
+        os.utime(path, (time.time() - 1000 + k,) * 2)
+        if name == "air_readings":
+            s_monitor.monitor_stream_to(spark, str(landing), folder, 1)
+    got = {(r.station_id, r.model_version, r.day): r for r in s_monitor.monitor_stream_to(spark, str(landing), folder, 1).collect()}
+    newest = max(table.column("target_ts").to_pylist()).replace(tzinfo=None)
+    settled = [r for r in monitoring.monitor_forecast_accuracy(spark, small_dir).collect() if (newest.date() - r.day).days > 3]
+    assert len(settled) > 20
+    for r in settled:
+        g = got[r.station_id, r.model_version, r.day]
+        assert (g.n, g.n_unmatched) == (r.n, r.n_unmatched), (g, r)
+        assert r.rmse is None or math.isclose(g.rmse, r.rmse, rel_tol=1e-9)
+
+
 def _land(src_dir, name, out_dir, parts, which):
     """Copy the given parts of a table split into ``parts`` files, in landing order."""
     table = pq.read_table(os.path.join(src_dir, f"{name}.parquet"))
