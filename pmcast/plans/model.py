@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import math
 import posixpath
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
@@ -93,6 +93,32 @@ def model_features(model: PipelineModel) -> list[str]:
 LOSSES = {"squared_error": "squared", "absolute_error": "absolute"}
 
 
+# What each setting may be, in words and as a test.
+_LIMITS = {
+    "learning_rate": ("above 0 and at most 1", lambda v: 0 < v <= 1),
+    "max_depth": ("a whole number from 1 to 30", lambda v: v == int(v) and 1 <= v <= 30),
+    "subsample": ("above 0 and at most 1", lambda v: 0 < v <= 1),
+    "colsample": ("above 0 and at most 1", lambda v: 0 < v <= 1),
+    "max_rounds": ("a whole number above 0", lambda v: v == int(v) and v > 0),
+    "patience": ("a whole number above 0", lambda v: v == int(v) and v > 0),
+    "max_bins": ("a whole number above 1", lambda v: v == int(v) and v > 1),
+    "seed": ("a whole number", lambda v: v == int(v)),
+    "loss": ("one of " + ", ".join(LOSSES), lambda v: v in LOSSES),
+}
+
+
+def changed_settings(settings: BoostingSettings, change: dict) -> BoostingSettings:
+    """The settings with some changed; fails naming what the trainer doesn't know or can't honour."""
+    unknown = sorted(set(change) - set(_LIMITS))
+    if unknown:
+        raise ValueError(f"unknown trainer settings: {', '.join(unknown)}")
+    for name, value in change.items():
+        wanted, fits = _LIMITS[name]
+        if isinstance(value, str) != (name == "loss") or not fits(value):
+            raise ValueError(f"{name} is {value!r}, but must be {wanted}")
+    return replace(settings, **change)
+
+
 def _estimator(label: str, rounds: int, s: BoostingSettings) -> GBTRegressor:
     if s.loss not in LOSSES:
         raise ValueError(f"unknown loss {s.loss!r}; known: {', '.join(LOSSES)}")

@@ -9,6 +9,7 @@ from pmcast.functions.metrics import squared_error
 from pmcast.functions.quality import is_present
 from pmcast.functions.timecols import utc_date
 from pmcast.operators import accuracy as acc
+from pmcast.operators.air_quality import city_index
 from pmcast.operators.episodes import episode_warnings, pollution_episodes
 from pmcast.operators.replay import features_as_known
 from pmcast.plans.series import SERIES_SQL, pm25_series
@@ -35,9 +36,8 @@ def compare_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return acc.compare_versions(forecast_actuals(spark, data_dir))
 
 
-def replay_forecast_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The model features each served forecast could have seen when it was scored, one row per forecast."""
-    forecasts = read_feed(spark, data_dir, "forecasts").dropDuplicates(["forecast_id"])
+def features_when_scored(spark: SparkSession, data_dir: str, forecasts: DataFrame) -> DataFrame:
+    """The model features that were known when each forecast was scored; ``forecast_id`` must be unique."""
     asked = forecasts.select(
         F.col("forecast_id").alias("request"), "station_id", F.col("issued_at").alias("ts"), F.col("scored_at").alias("known_at")
     )
@@ -45,6 +45,36 @@ def replay_forecast_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.withColumnsRenamed({"request": "forecast_id", "ts": "issued_at"})
 
 
+def replay_forecast_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model features each served forecast could have seen when it was scored, one row per forecast."""
+    return features_when_scored(spark, data_dir, acc.distinct_forecasts(read_feed(spark, data_dir, "forecasts")))
+
+
+def city_air_quality_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily air quality index and category of every city with stations."""
+    return city_index(pm25_series(spark, data_dir), read_feed(spark, data_dir, "stations"))
+
+
+CITY_AIR_QUALITY_INDEX_SQL = "WITH " + SERIES_SQL + r""",
+places AS (
+  SELECT station_id, country_code, lower(regexp_replace(city, '^\s+|\s+$', '', 'g')) AS city,
+         CASE WHEN regexp_full_match(tz_offset, '[+-]\d\d:\d\d')
+              THEN CAST(tz_offset[1] || '1' AS INT) * (CAST(tz_offset[2:3] AS INT) * 60 + CAST(tz_offset[5:6] AS INT)) ELSE 0 END AS minutes
+  FROM stations),
+daily AS (
+  SELECT country_code, city, station_id, CAST(timezone('UTC', ts) + to_minutes(minutes) AS DATE) AS day, avg(pm25) AS pm25
+  FROM series JOIN places USING (station_id) GROUP BY ALL),
+cities AS (SELECT country_code, city, day, count(*) AS n_stations, round(round(avg(pm25), 10), 6) AS pm25 FROM daily GROUP BY ALL),
+scale(low, high, at_low, at_high, category) AS (VALUES
+  (-1, 9, -50 / 9.0, 50, 'good'), (9, 35.4, 50, 100, 'moderate'), (35.4, 55.4, 100, 150, 'sensitive'),
+  (55.4, 125.4, 150, 200, 'unhealthy'), (125.4, 225.4, 200, 300, 'very_unhealthy'), (225.4, 325.4, 300, 500, 'hazardous'),
+  (325.4, 1e9, 500, 500, 'hazardous'))
+SELECT country_code, city, day, n_stations, pm25,
+       CAST(at_low AS DOUBLE) + (pm25 - CAST(low AS DOUBLE)) * (CAST(at_high AS DOUBLE) - CAST(at_low AS DOUBLE)) / (CAST(high AS DOUBLE) - CAST(low AS DOUBLE)) AS aqi,
+       category
+FROM cities JOIN scale ON pm25 > CAST(low AS DOUBLE) AND pm25 <= CAST(high AS DOUBLE)"""
+
+
 def pollution_episode_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's pollution episodes and how early a served forecast warned of them."""
     return episode_warnings(pollution_episodes(pm25_series(spark, data_dir)), read_feed(spark, data_dir, "forecasts"))

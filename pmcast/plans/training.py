@@ -32,7 +32,8 @@ from pmcast.functions.quality import all_finite, any_missing, none_infinite
 from pmcast.operators.features import check_features
 from pmcast.operators.split import time_split as split_rows
 from pmcast.plans import model as mdl
-from pmcast.session import run_path, work_path
+from pmcast.session import run_path, table_path, work_path
+from pmcast.sources.files import states_of_files
 from pmcast.sources.tables import read_feed
 
 KEYS = ["station_id", "ts"]
@@ -51,18 +52,15 @@ def _tag(*parts: str) -> str:
     return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
 
 
-def rows_digest(table: DataFrame) -> str:
-    """Count and sum of the row hashes of a table, whatever the order of its rows."""
-    total = F.sum(F.xxhash64(*table.columns).cast("decimal(20,0)"))
-    return "{}:{}".format(*table.agg(F.count(F.lit(1)), total).first())
-
-
 def runs_folder(
     spark: SparkSession, variant: str, data_dir: str, tables: list[str], settings: BoostingSettings = DEFAULT_BOOSTING
 ) -> str:
-    """Folder of all runs of ``variant`` made with ``settings`` from the rows that ``tables`` hold now."""
-    digests = [rows_digest(read_feed(spark, data_dir, t)) for t in tables]
-    return work_path(spark, "models", variant, _tag(repr(settings), *digests))
+    """Folder of all runs of ``variant`` made with ``settings`` from the files that ``tables`` consist of now.
+
+    Files are told apart by name, size and time, so no row is read to find a model.
+    """
+    files = [f"{t}:{states_of_files(spark, table_path(data_dir, t))}" for t in tables]
+    return work_path(spark, "models", variant, _tag(repr(settings), *files))
 
 
 @dataclass
@@ -254,6 +252,55 @@ def retrain_forecaster(spark: SparkSession, data_dir: str) -> TrainingRun:
     )
 
 
+def train_challenger(spark: SparkSession, data_dir: str) -> tuple[TrainingRun, DataFrame]:
+    """A forecaster fitted on the raw feeds' training part alone, and the validation rows it hasn't seen.
+
+    The last fifth of the training part decides when to stop.
+    """
+    from pmcast.plans.series import written_feature_table
+
+    table = written_feature_table(spark, data_dir, run_path(spark, "training_features"))
+    train, validation, _ = _split_usable(table, FEATURES_15M, LABEL_15M)
+    first, second, split_ts = _split_usable(train, FEATURES_15M, LABEL_15M)
+    run = train_in(
+        spark, runs_folder(spark, "challenger", data_dir, RAW_FEEDS), first, second, FEATURES_15M, LABEL_15M,
+        split_ts=split_ts, experiment="pm25_gbt_challenger",
+    )
+    return run, validation
+
+
+#: Changes to the usual settings that are compared by default.
+COMPARED = ({}, {"max_depth": 4}, {"learning_rate": 0.3}, {"loss": "absolute_error"})
+
+
+def tune_trainer_settings(spark: SparkSession, data_dir: str, changes: tuple[dict, ...] = COMPARED) -> DataFrame:
+    """Fit the forecaster under each change of the usual settings and keep the one with the least validation error.
+
+    Settings that the trainer doesn't know or can't honour fail by name before anything is fitted.  One row per
+    run; the chosen model is stored with its features, settings and measures, like that of any training run.
+    """
+    tried = [mdl.changed_settings(DEFAULT_BOOSTING, change) for change in changes]
+    train, val = (
+        mdl.training_frame(read_feed(spark, data_dir, t), FEATURES_15M, LABEL_15M, KEYS)[0] for t in ("train_rows", "val_rows")
+    )
+    rows, best = [], None
+    for number, settings in enumerate(tried, 1):
+        fitted = mdl.fit_early_stopped(train, val, FEATURES_15M, LABEL_15M, settings)
+        found = mdl.predict(fitted.model, val).agg(*error_metrics(LABEL_15M, "y_pred")).first()
+        rows.append((number, settings.learning_rate, settings.max_depth, mdl.LOSSES[settings.loss], fitted.n_trees, found.rmse, found.mape))
+        if best is None or found.rmse < best[0]:
+            best = (found.rmse, number, fitted.model, settings)
+    rmse, chosen, model, settings = best
+    folder = run_path(spark, "models", "tuned")
+    mdl.save_model(model, FEATURES_15M, folder)
+    mape = rows[chosen - 1][-1]
+    write_run_record(spark, folder, "pm25_gbt_tuned", settings.seed, TRAINER, settings.as_params(), rmse, mape, time.time(), time.time())
+    return spark.createDataFrame(
+        [(*row, row[0] == chosen) for row in rows],
+        "run int, learning_rate double, max_depth int, loss string, rounds int, rmse double, mape double, chosen boolean",
+    )
+
+
 def train_and_evaluate(
     spark: SparkSession,
     data_dir: str,

@@ -39,3 +39,15 @@ def write_new(spark: SparkSession, path: str, text: str) -> None:
     stream.close()
     if files.exists(place) or not files.rename(draft_place, place):
         raise FileExistsError(f"{path} was written by another job")
+
+
+def states_of_files(spark: SparkSession, path: str) -> str:
+    """Name, size and time of a file, or of all files below a folder; empty if there are none."""
+    files, place = _open(spark, path)
+    if not files.exists(place):
+        return ""
+    found, listing = [], files.listFiles(place, True)
+    while listing.hasNext():
+        state = listing.next()
+        found.append(f"{state.getPath()}:{state.getLen()}:{state.getModificationTime()}")
+    return "|".join(sorted(found))

@@ -38,6 +38,7 @@ CASES = [
     ("monitor_forecast_accuracy", monitoring.monitor_forecast_accuracy, monitoring.MONITOR_FORECAST_ACCURACY_SQL, ["station_id", "model_version", "day"]),
     ("accuracy_by_model_version", monitoring.accuracy_by_model_version, monitoring.ACCURACY_BY_MODEL_VERSION_SQL, ["model_version", "horizon_min"]),
     ("compare_model_versions", monitoring.compare_model_versions, monitoring.COMPARE_MODEL_VERSIONS_SQL, ["version_a", "version_b", "horizon_min"]),
+    ("city_air_quality_index", monitoring.city_air_quality_index, monitoring.CITY_AIR_QUALITY_INDEX_SQL, ["country_code", "city", "day"]),
     ("pollution_episode_warnings", monitoring.pollution_episode_warnings, monitoring.POLLUTION_EPISODE_WARNINGS_SQL, ["station_id", "start_ts"]),
 ]
 
