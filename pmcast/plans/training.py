@@ -10,7 +10,7 @@ A training run writes below one folder:
 
 Training jobs always fit, each run in a folder of its own below the session's
 work folder.  Jobs that score with "the trained model" load the newest run made
-from the same rows and settings, and fit one only if there is none.
+from the same files and settings, and fit one only if there is none.
 """
 
 from __future__ import annotations
