@@ -7,14 +7,17 @@ shares one, multiplied by a word's share among them, so every word has a probabi
 
     P(word | past) = P(class | past) * P(output | class, past) * (count + 1) / (rest tokens + rest words + 1)
 
-Network and dictionary come from a bounded sample of training documents.  All counts are exact
-and cover every training document: dictionary words are counted where the text
-is read, all others are brought together by hash.
+The dictionary and a first network come from a sample of passages.  The network then learns from
+every training document: in each round all tasks start from the same weights, learn from their own
+documents, and the weights are averaged by the tokens behind them.  All counts are exact and cover
+every training document: dictionary words are counted where the text is read, all others are
+brought together by hash.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from copy import copy
 from typing import NamedTuple
 
 import numpy as np
@@ -24,11 +27,19 @@ from pyspark.sql import functions as F
 
 from pmcast.llm.arrays import LOWER, block_schema, by_block, chunks, from_blocks, per_text, span_hashes, text_array, word_spans
 
-#: About so many documents are drawn, by a hash of their id.
+#: Documents in the sample that gives the dictionary, about, and characters taken of each.
 SAMPLE_DOCUMENTS = 3000
-#: Longer documents aren't drawn into the sample; they are counted and scored like any other.
-SAMPLE_MAX_CHARS = 20_000
-TRAINING_TOKENS = 600_000
+SAMPLE_CHARS = 20_000
+#: Sample tokens that the first network learns from, before it learns from the whole corpus.
+FIRST_TOKENS = 600_000
+#: Each training document is learned from in one of the rounds.
+ROUNDS = 3
+#: Tokens that a task holds and learns from at a time.
+TASK_TOKENS = 1 << 20
+TASK_STREAMS = 256
+TASK_RATE = 0.004
+#: Weights travel in so many parts, so that they are averaged in as many tasks.
+WEIGHT_PARTS = 32
 HIDDEN = 32
 CLASSES = 48
 OUTPUT_WORDS = 1000
@@ -141,6 +152,18 @@ class RecurrentModel:
         self.w |= {"class_bias": (classes - classes.mean()).astype(np.float32), "word_bias": usual.astype(np.float32)}
         self.hidden = hidden
 
+    def weights(self) -> np.ndarray:
+        """All weights in a row."""
+        return np.concatenate([self.w[k].ravel() for k in sorted(self.w)])
+
+    def copy(self, weights: np.ndarray | None = None) -> RecurrentModel:
+        """A model of its own with these weights, in the order of ``weights``, or the same ones."""
+        new = copy(self)
+        flat = self.weights() if weights is None else weights
+        ends = np.cumsum([self.w[k].size for k in sorted(self.w)])
+        new.w = {k: part.reshape(self.w[k].shape).copy() for k, part in zip(sorted(self.w), np.split(flat, ends[:-1]), strict=True)}
+        return new
+
     def step(self, h: np.ndarray, seen: np.ndarray) -> tuple[np.ndarray, tuple]:
         """Next state for a batch, and what its gradient needs."""
         n = self.hidden
@@ -268,16 +291,80 @@ def text_columns(vocabulary: Vocabulary, tokens: Tokens) -> tuple[np.ndarray, np
 
 
 def train(texts: list[str]) -> tuple[Vocabulary, RecurrentModel]:
+    """Dictionary and first network from sample texts in random order."""
     vocabulary = build_vocabulary(texts)
     raw = [t.encode() for t in texts]
     data = np.frombuffer(b"".join(raw), dtype=np.uint8)
     tokens = read_tokens(vocabulary, data, np.cumsum([0, *map(len, raw)]))
     columns, _ = text_columns(vocabulary, tokens)
     model = RecurrentModel(vocabulary.edges, np.bincount(columns, minlength=vocabulary.edges[-1]))
-    model.fit(columns[:TRAINING_TOKENS])
+    model.fit(columns[:FIRST_TOKENS])
     return vocabulary, model
 
 
+def _learn(vocabulary: Vocabulary, model: RecurrentModel, rate: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Weights after learning from a task's texts, in parts, and the number of tokens behind them."""
+    model = model.copy()
+    held: list[np.ndarray] = []
+    waiting = learned = 0
+
+    def learn() -> None:
+        nonlocal waiting, learned
+        model.fit(np.concatenate([np.zeros(1, dtype=np.int32), *held]), streams=TASK_STREAMS, rate=rate)
+        learned += waiting
+        waiting = 0
+        held.clear()
+
+    for batch in batches:
+        for _, _, data, offsets in chunks(text_array(batch, "text")):
+            held.append(text_columns(vocabulary, read_tokens(vocabulary, data, offsets))[0].astype(np.int32))
+            waiting += len(held[-1])
+            if waiting >= TASK_TOKENS:
+                learn()
+    if waiting:
+        learn()
+    if learned:
+        parts = np.array_split(model.weights(), WEIGHT_PARTS)
+        columns = [pa.array(range(WEIGHT_PARTS), pa.int64()), pa.array([learned] * WEIGHT_PARTS), pa.array([p.tobytes() for p in parts])]
+        yield pa.RecordBatch.from_arrays(columns, ["part", "tokens", "weights"])
+
+
+def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Mean of each part's weights, by tokens."""
+    sums: dict[int, np.ndarray] = {}
+    tokens: dict[int, int] = {}
+    for batch in batches:
+        for part, n, raw in zip(batch.column("part").to_pylist(), batch.column("tokens").to_pylist(), batch.column("weights"), strict=True):
+            sums[part] = sums.get(part, 0.0) + n * np.frombuffer(raw.as_py(), dtype=np.float32).astype(np.float64)
+            tokens[part] = tokens.get(part, 0) + n
+    if sums:
+        columns = [pa.array(list(sums)), pa.array([tokens[p] for p in sums]), pa.array([(v / tokens[p]).astype(np.float32).tobytes() for p, v in sums.items()])]
+        yield pa.RecordBatch.from_arrays(columns, ["part", "tokens", "weights"])
+
+
+def learn_from_all(texts: DataFrame, vocabulary: Vocabulary, model: RecurrentModel, rounds: int = ROUNDS) -> tuple[RecurrentModel, int]:
+    """The model after learning from every row of ``texts`` (columns ``key`` and ``text``), and the tokens it learned from.
+
+    Only one averaged set of weights reaches the driver in each round.
+    """
+    shape = "part long, tokens long, weights binary"
+    learned = 0
+    for turn in range(rounds):
+        sent = texts.sparkSession.sparkContext.broadcast((vocabulary, model))
+        rate = TASK_RATE * (1 - turn / rounds)
+        share = texts.where(F.pmod(F.shiftright("key", 9), F.lit(rounds)) == turn).select("text")
+        found = (
+            share.mapInArrow(lambda b, sent=sent, rate=rate: _learn(*sent.value, rate, b), shape)
+            .repartition(WEIGHT_PARTS, "part")
+            .mapInArrow(_average, shape)
+            .collect()
+        )
+        if found:
+            model = model.copy(np.frombuffer(b"".join(r["weights"] for r in sorted(found)), dtype=np.float32))
+            learned += found[0]["tokens"]
+    return model, learned
+
+
 def _count_known(vocabulary: Vocabulary, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(len(vocabulary.hashes), dtype=np.int64)
     for batch in batches:
@@ -289,9 +376,13 @@ def _count_known(vocabulary: Vocabulary, batches: Iterator[pa.RecordBatch]) -> I
 
 
 def _send_rare(vocabulary: Vocabulary, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Words outside the dictionary by hash, with their document; the low bits hold class and use."""
+    """Words outside the dictionary by hash, with their row's key; the low bits hold class and use.
+
+    Each row with such words also sends its own key as a word of class ``END_CLASS``, which no word has:
+    rows that are equal share a key, and these marks count them.
+    """
     for batch in batches:
-        ids, learn = batch.column("doc_id").to_numpy(), batch.column("learn").to_numpy(zero_copy_only=False)
+        ids, learn = batch.column("key").to_numpy(), batch.column("learn").to_numpy(zero_copy_only=False)
         words, docs = [], []
         for first, _, data, offsets in chunks(text_array(batch, "text")):
             tokens = read_tokens(vocabulary, data, offsets)
@@ -300,6 +391,9 @@ def _send_rare(vocabulary: Vocabulary, buckets: int, batches: Iterator[pa.Record
             low = tokens.kind[rare].astype(np.uint64) << np.uint64(1) | learn[text].astype(np.uint64)
             words.append(tokens.hashes[rare] & ~np.uint64(127) | low)
             docs.append(ids[text])
+            marked = ids[np.unique(text)]
+            words.append(marked.view(np.uint64) & ~np.uint64(127))
+            docs.append(marked)
         if not words:
             continue
         word, doc = np.concatenate(words), np.concatenate(docs)
@@ -312,7 +406,7 @@ def _send_rare(vocabulary: Vocabulary, buckets: int, batches: Iterator[pa.Record
 
 
 def _count_rare(batches: Iterator[pa.RecordBatch], blocks: int) -> Iterator[pa.RecordBatch]:
-    """Per document: sum of log10(count + 1) over its rare words, and how many are known.
+    """Per row key: sum of log10(count + 1) over its rare words, how many are known, and how many rows share the key.
 
     A last row, of block -1, holds the tokens and words of each class.
     """
@@ -322,26 +416,29 @@ def _count_rare(batches: Iterator[pa.RecordBatch], blocks: int) -> Iterator[pa.R
     )
     names, at = np.unique(word >> np.uint64(1), return_inverse=True)
     counts = np.bincount(at, (word & np.uint64(1)).astype(np.int64), len(names))
-    known = counts > 0
     kind = (names & np.uint64(63)).astype(np.int64)
+    mark = kind == END_CLASS
+    counts[mark] = 0
+    known = counts > 0
     ids, owner = np.unique(doc, return_inverse=True)
     logs = np.bincount(owner, np.log10(counts + 1)[at], len(ids))
     held_known = np.bincount(owner, known[at], len(ids)).astype(np.int64)
-    yield by_block(ids, blocks, logs, held_known)
+    yield by_block(ids, blocks, logs, held_known, np.bincount(owner, mark[at], len(ids)).astype(np.int64))
     tokens = np.bincount(kind, counts, CLASSES)
     words = np.bincount(kind[known], minlength=CLASSES).astype(np.int64)
-    row = (-1, *[v.tobytes() for v in (np.arange(CLASSES), tokens, words)])
-    yield pa.RecordBatch.from_arrays([pa.array([x]) for x in row], ["block", "0", "1", "2"])
+    row = (-1, *[v.tobytes() for v in (np.arange(CLASSES), tokens, words, np.zeros(CLASSES, dtype=np.int64))])
+    yield pa.RecordBatch.from_arrays([pa.array([x]) for x in row], ["block", "0", "1", "2", "3"])
 
 
 def _sum_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sums per document and, apart from them, per class."""
+    """Sums for one row of each key and, apart from them, per class."""
     held = list(batches)
     for is_class in (False, True):
         some = [b.filter(pa.array((b.column("block").to_numpy() < 0) == is_class)) for b in held]
-        ids, logs, known = from_blocks(iter(some), "<f8", "<i8")
+        ids, *values = from_blocks(iter(some), "<f8", "<i8", "<i8")
         names, at = np.unique(ids, return_inverse=True)
-        sums = [np.bincount(at, v, len(names)) for v in (logs, known)]
+        *sums, rows = (np.bincount(at, v, len(names)) for v in values)
+        sums = [v / np.maximum(rows, 1) for v in sums]
         yield pa.RecordBatch.from_arrays(
             [pa.array(names), pa.array(np.full(len(names), is_class)), pa.array(sums[0].astype(np.float64)), pa.array(sums[1].astype(np.int64))],
             ["id", "is_class", "logs", "known"],
@@ -353,15 +450,24 @@ def score_documents(docs: DataFrame, learn: Column, id_col: str = "doc_id", text
 
     ``learn`` marks the documents to learn from.  A text is its words in lower case (ASCII) and an end,
     so a null or empty one is just an end.  ``base_score`` adds log10((c + 1) / (N + V + 1)) per token;
-    ``n_known`` counts tokens with c > 0 and ``train_tokens`` is N.
+    ``n_known`` counts tokens with c > 0 and ``train_tokens`` is N.  Ids may be null or repeated; where
+    ``learn`` is null, the text is scored but not learned from.
     """
     spark = docs.sparkSession
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"), learn.alias("learn"))
+    texts = docs.select(
+        F.col(id_col).cast("long").alias("doc_id"),
+        F.col(text_col).alias("text"),
+        F.coalesce(learn, F.lit(False)).alias("learn"),
+        F.xxhash64(F.col(id_col).cast("long"), F.col(text_col)).alias("key"),
+    )
     learned = texts.where("learn").count()
-    luck = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) / 1_000_003.0
-    sample = texts.where(F.col("learn") & (luck * learned < SAMPLE_DOCUMENTS) & (F.char_length("text") <= SAMPLE_MAX_CHARS))
-    vocabulary, model = train([r["text"] for r in sorted(sample.select("doc_id", "text").collect())])
+    luck = F.pmod("key", F.lit(1_000_003)) / 1_000_003.0
+    place = F.lit(1) + F.pmod(F.shiftright("key", 20), F.greatest(F.lit(1), F.char_length("text") - SAMPLE_CHARS + 1))
+    sample = texts.where(F.col("learn") & (luck * learned < SAMPLE_DOCUMENTS) & F.col("text").isNotNull())
+    passages = sample.select("key", F.substring("text", place.cast("int"), F.lit(SAMPLE_CHARS)).alias("text")).collect()
+    vocabulary, model = train([r["text"] for r in sorted(passages)])
+    model, _ = learn_from_all(texts.where("learn"), vocabulary, model)
     sent = spark.sparkContext.broadcast((vocabulary, model))
 
     counts = np.zeros(len(vocabulary.hashes), dtype=np.int64)
@@ -371,7 +477,7 @@ def score_documents(docs: DataFrame, learn: Column, id_col: str = "doc_id", text
     rare = (
         texts.mapInArrow(lambda b: _send_rare(sent.value[0], buckets, b), "bucket long, word binary, doc binary")
         .repartition(buckets, "bucket")
-        .mapInArrow(lambda b: _count_rare(b, buckets), block_schema(2))
+        .mapInArrow(lambda b: _count_rare(b, buckets), block_schema(3))
         .repartition(buckets, "block")
         .mapInArrow(_sum_up, "id long, is_class boolean, logs double, known long")
         .checkpoint()
@@ -409,14 +515,14 @@ def score_documents(docs: DataFrame, learn: Column, id_col: str = "doc_id", text
             logs, inside, known = np.concatenate(sums, axis=1)
             natural = model.score(np.concatenate(columns), np.concatenate([[0], np.cumsum(size)]))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("learn"), *map(pa.array, (size, known.astype(np.int64), logs, natural / np.log(10) + inside))],
-                ["doc_id", "learn", "n_tokens", "known", "logs", "score"],
+                [*map(batch.column, ("doc_id", "learn", "key")), *map(pa.array, (size, known.astype(np.int64), logs, natural / np.log(10) + inside))],
+                ["doc_id", "learn", "key", "n_tokens", "known", "logs", "score"],
             )
 
-    scored = texts.mapInArrow(run, "doc_id long, learn boolean, n_tokens long, known long, logs double, score double")
-    rest = rare.where("not is_class").select(F.col("id").alias("doc_id"), F.col("logs").alias("more"), F.col("known").alias("also"))
+    scored = texts.mapInArrow(run, "doc_id long, learn boolean, key long, n_tokens long, known long, logs double, score double")
+    rest = rare.where("not is_class").select(F.col("id").alias("key"), F.col("logs").alias("more"), F.col("known").alias("also"))
     more, also = F.coalesce("more", F.lit(0.0)), F.coalesce("also", F.lit(0))
-    return scored.join(rest, "doc_id", "left").select(
+    return scored.join(rest, "key", "left").select(
         "doc_id",
         "learn",
         "n_tokens",

@@ -209,6 +209,81 @@ def test_language_model_counts_and_gain(docs, texts):
         assert rows[i]["score"] < 0
 
 
+def test_language_model_with_null_and_repeated_ids(spark):
+    rows = [(1, "one zeta eta"), (1, "one zeta eta"), (1, "theta two two"), (None, "one iota"), (None, None), (2, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    found = language_model.score_documents(docs, F.col("doc_id") < 5).collect()
+    counts = Counter(w for i, t in rows if i for w in [*(t or "").split(), None])
+    total = counts.total() + len(counts) + 1
+
+    def expected(i, text):
+        own = [*(text or "").split(), None]
+        return (i or 0, len(own), sum(counts[w] > 0 for w in own), round(float(sum(np.log10((counts[w] + 1) / total) for w in own)), 6))
+
+    got = sorted((r["doc_id"] or 0, r["n_tokens"], r["n_known"], round(r["base_score"], 6)) for r in found)
+    assert got == sorted(expected(*row) for row in rows)
+
+
+def test_network_scores_like_one_step_at_a_time():
+    rng = np.random.default_rng(3)
+    edges = np.array([0, 1, 5, 9])
+    model = language_model.RecurrentModel(edges, np.arange(9))
+    model.fit(rng.integers(0, 9, 3000))
+    texts = [[*rng.integers(1, 9, n), 0] for n in (0, 1, 7, 90)]
+    w, n = {k: v.astype(float) for k, v in model.w.items()}, model.hidden
+
+    def log_softmax(x, at):
+        return x[at] - np.log(np.exp(x).sum())
+
+    plain = []
+    for text in texts:
+        h, last, total = np.zeros(n), 0, 0.0
+        for word in text:
+            x, u = w["seen"][last], h @ w["again"]
+            keep, use = (1 / (1 + np.exp(-(x[k : k + n] + u[k : k + n]))) for k in (0, n))
+            h = keep * h + (1 - keep) * np.tanh(x[2 * n :] + use * u[2 * n :])
+            kind = int(np.searchsorted(edges, word, side="right")) - 1
+            first, end = edges[kind], edges[kind + 1]
+            total += log_softmax(h @ w["by_class"] + w["class_bias"], kind)
+            total += log_softmax((h @ w["by_word"] + w["word_bias"])[first:end], word - first)
+            last = word
+        plain.append(total)
+    first = np.cumsum([0, *map(len, texts)])
+    assert model.score(np.concatenate(texts), first, at_once=20) == pytest.approx(plain, rel=1e-4)
+
+
+def test_network_learns_from_every_document(spark):
+    # Each word but the first follows from the one before, which word counts can't tell.
+    rng = random.Random(8)
+    names = [a + b for a in "abcdefgh" for b in "klmn"]
+    follows = dict(zip(names, rng.sample(names, len(names)), strict=True))
+
+    def chain(words: int) -> str:
+        out = [rng.choice(names)]
+        while len(out) < words:
+            out.append(follows[out[-1]] if rng.random() < 0.9 else rng.choice(names))
+        return " ".join(out)
+
+    rows = [(i, chain(rng.randint(20, 200))) for i in range(600)] + [(600, chain(30_000))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    found = {r["doc_id"]: r for r in language_model.score_documents(docs, F.col("doc_id") % 5 != 1).collect()}
+    assert np.mean([r["score"] > r["base_score"] for i, r in found.items() if i % 5 == 1]) > 0.95
+
+    vocabulary, start = language_model.train([t for _, t in rows[:50]])
+    keyed = docs.select(F.xxhash64("text").alias("key"), "text")
+    model, tokens = language_model.learn_from_all(keyed, vocabulary, start)
+    assert tokens == sum(len(t.split()) + 1 for _, t in rows)
+    raw = [t.encode() for _, t in rows[50:150]]
+    read = language_model.read_tokens(vocabulary, np.frombuffer(b"".join(raw), dtype=np.uint8), np.cumsum([0, *map(len, raw)]))
+    columns, first = language_model.text_columns(vocabulary, read)
+    assert model.score(columns, first).sum() > start.score(columns, first).sum()
+
+
+def test_language_model_of_an_empty_table(spark):
+    docs = spark.createDataFrame([], "doc_id long, text string")
+    assert language_model.score_documents(docs, F.lit(True)).count() == 0
+
+
 def test_output_probabilities_add_up_to_one():
     edges = np.array([0, 1, 5, 9])
     model = language_model.RecurrentModel(edges, np.arange(9))
