@@ -102,15 +102,18 @@ class ByteNetwork:
                     p -= pace * (m / (1 - 0.9**turn)) / (np.sqrt(v / (1 - 0.99**turn)) + 1e-7)
 
 
-def fit(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> ByteNetwork | None:
-    """Network from about ``SAMPLE_TEXTS`` texts of each language, drawn by hash; None if no row has a language."""
-    known = docs.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("text is not null and lang is not null and text != ''")
+def fit(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", id_col: str = "doc_id") -> ByteNetwork | None:
+    """Network from about ``SAMPLE_TEXTS`` texts of each language, drawn by hash; None if no row has a language.
+
+    The hash is over id and text, so copies are drawn one by one.
+    """
+    known = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("text is not null and lang is not null and text != ''")
     counts = known.groupBy("lang").agg(F.count(F.lit(1)).alias("held"))
-    draw = F.xxhash64("text", F.lit(5))
+    draw = F.xxhash64("id", "text", F.lit(5))
     luck = F.pmod(draw, F.lit(1_000_003)) / 1_000_003.0
     place = F.lit(1) + F.pmod(F.shiftright(draw, 20), F.greatest(F.lit(1), F.char_length("text") - SAMPLE_CHARS + 1))
-    sample = (
-        known.join(counts, "lang")
+    sample = (  # the network has an output for each language, so their counts are few
+        known.join(F.broadcast(counts), "lang")
         .where(luck * F.col("held") < SAMPLE_TEXTS)
         .select("lang", F.substring("text", place.cast("int"), F.lit(SAMPLE_CHARS)).alias("text"))
         .collect()

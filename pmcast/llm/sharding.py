@@ -3,7 +3,7 @@
 The key is a hash of the text, so equal texts lie side by side.  A sample that
 favours large records gives quantile boundaries for many small ranges; exact
 range sizes then decide where each shard starts.  A range that turns out
-overfull, as when one text fills it, is subdivided by record id.  Only
+overfull is subdivided by text, and a text that alone fills a range by record id.  Only
 ids, sizes and hashes are shuffled, never texts.
 """
 
@@ -58,8 +58,8 @@ def range_of(cuts: list[int]) -> F.Column:
 def assign_shards(docs: DataFrame, shards: int = 8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Shard and slot of every record; shard sizes differ by little more than one record.
 
-    Equal texts share a shard unless they fill more than about two hundredths of one
-    or lie on a boundary.  Slots number the records of a shard from zero without gaps.
+    Equal texts share a shard unless they lie in an overfull range and alone would fill a usual one,
+    which is less than a hundredth of a shard.  Slots number the records of a shard from zero without gaps.
     An empty table gives an empty result.
     """
     records = record_sizes(docs, id_col, text_col)
@@ -74,8 +74,21 @@ def assign_shards(docs: DataFrame, shards: int = 8, id_col: str = "doc_id", text
     parts = sizes.select(
         "range", F.greatest(F.lit(1), F.least(F.ceil(F.col("held") / (2 * fair)), F.col("n"))).cast("int").alias("parts")
     )
-    finer = placed.join(F.broadcast(parts), "range").withColumn("part", F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int"))
-    # At most twice as many cells as ranges: a bounded table of running totals.
+    # Texts that alone fill a usual range: there can't be more of them than ranges.
+    large = (
+        placed.join(F.broadcast(parts.where("parts > 1")), "range", "left_semi")
+        .groupBy("range", "key")
+        .agg(F.sum("size").alias("held"), F.count(F.lit(1)).alias("n"))
+        .where(F.col("held") > fair)
+        .select("range", "key", F.least(F.ceil(F.col("held") / fair), F.col("n")).alias("pieces"))
+    )
+    part = F.when(F.col("pieces").isNull(), F.pmod(F.xxhash64("key"), F.col("parts"))).otherwise(-1 - F.pmod(F.xxhash64("doc_id"), F.col("pieces")))
+    finer = (
+        placed.join(F.broadcast(parts), "range")
+        .join(F.broadcast(large), ["range", "key"], "left")
+        .withColumn("part", part.cast("int"))
+    )
+    # At most four times as many cells as ranges: a bounded table of running totals.
     cells = finer.groupBy("range", "part").agg(F.sum("size").alias("held"), F.count(F.lit(1)).alias("n"))
     in_order = Window.orderBy("range", "part").rowsBetween(Window.unboundedPreceding, -1)
     starts = cells.select(
@@ -86,7 +99,7 @@ def assign_shards(docs: DataFrame, shards: int = 8, id_col: str = "doc_id", text
         "middle", F.col("before") + F.sum("size").over(within.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size") / 2
     )
     group = Window.partitionBy("range", "part", "key")
-    anchor = F.when(F.col("parts") == 1, F.min("middle").over(group)).otherwise(F.col("middle"))
+    anchor = F.when(F.col("pieces").isNull(), F.min("middle").over(group)).otherwise(F.col("middle"))
     sharded = run.withColumn("shard", F.least(F.lit(shards - 1), F.floor(anchor * shards / total)).cast("int"))
 
     counts = sharded.groupBy("shard", "range", "part").agg(F.count(F.lit(1)).alias("n"))

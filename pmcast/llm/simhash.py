@@ -7,6 +7,10 @@ in at most four bits, one half of their 32 counts lies within distance two, so t
 two share a cell when each enters the cells within distance one of its own, for either half.
 The bits of fingerprints that meet in a cell are then compared exactly.
 
+Crowded cells are split by blocks of bits: of five blocks, two fingerprints that differ in at most
+four bits share one.  Cells that many fingerprints must enter are split before the shuffle,
+others that turn out crowded where they are compared.
+
 Copies with one fingerprint are linked beforehand.  A cell gives a tree of
 links, not all its pairs.
 """
@@ -26,8 +30,14 @@ from pmcast.llm.components import components
 SHINGLE_WORDS = 4
 SEED = 42
 MAX_BITS = 4
-#: Fingerprints of one cell that are compared with each other at a time.
+#: Fingerprints of one group that are compared with each other at a time.
 BLOCK = 1024
+#: A cell is split before the shuffle if random fingerprints would crowd it beyond this.
+CELL_ROWS = 1 << 14
+#: Cells with more fingerprints are split where they are compared.
+SPLIT_ROWS = 32
+#: Every fifth bit, from each of the first five on.
+COMBS = np.array([sum(1 << bit for bit in range(first, 64, 5)) for first in range(5)], dtype=np.uint64)
 _EVEN = np.uint64(0x5555555555555555)
 
 
@@ -84,8 +94,13 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     return rows.mapInArrow(run, "doc_id long, fingerprint long")
 
 
-def cells(prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Grid cells that each fingerprint enters, and the fingerprint's index for each cell."""
+def cells(prints: np.ndarray, rows: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """Grid cells that each fingerprint enters, and the fingerprint's index for each cell.
+
+    ``rows`` is the number of fingerprints in all.  Of random ones, a share of
+    (33 - k) * 2**(k - 32) enters a cell with k counts of one; cells too crowded by that are split
+    in five by 13 bits in a row, and each fingerprint enters one part of each split.
+    """
     points = (prints & _EVEN) + ((prints >> np.uint64(1)) & _EVEN)
     keys, owners = [], []
     everyone = np.arange(len(prints))
@@ -100,15 +115,48 @@ def cells(prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             for fits, moved in ((count < 2, own + unit), (count > 0, own - unit)):
                 keys.append(moved[fits] | tag)
                 owners.append(everyone[fits])
+    key, owner = np.concatenate(keys), np.concatenate(owners)
+    ones = np.bitwise_count(key & _EVEN & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    crowded = rows * (33 - ones) * 2.0 ** (ones - 32) > CELL_ROWS
+    if not crowded.any():
+        return key, owner
+    split, held = key[crowded], owner[crowded]
+    keys, owners = [key[~crowded]], [owner[~crowded]]
+    for block in range(5):
+        bits = (prints[held] >> np.uint64(13 * block)) & np.uint64(0x1FFF)
+        keys.append(split | np.uint64((block + 1) << 33) | bits << np.uint64(36))
+        owners.append(held)
     return np.concatenate(keys), np.concatenate(owners)
 
 
 def close_pairs(cell: np.ndarray, prints: np.ndarray, max_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Index pairs of rows, sorted by cell, that share a cell and differ in at most ``max_bits`` bits.
 
-    Rows are compared at growing distance, as long as any cell is that large; large cells block by block.
+    Crowded cells are divided by every fifth bit, from each of the first five on; a pair can come several times.
+    """
+    size = np.diff(group_edges(cell))
+    crowded = np.repeat(size, size) > SPLIT_ROWS
+    few, many = np.flatnonzero(~crowded), np.flatnonzero(crowded)
+    for i, j in pairs_in_groups(group_edges(cell[few]), prints[few], max_bits):
+        yield few[i], few[j]
+    for comb in COMBS if many.size else ():
+        rows = many[np.lexsort((prints[many] & comb, cell[many]))]
+        for i, j in pairs_in_groups(group_edges(cell[rows], prints[rows] & comb), prints[rows], max_bits):
+            yield rows[i], rows[j]
+
+
+def group_edges(*keys: np.ndarray) -> np.ndarray:
+    """Where each run of equal keys starts, and the end of the last one."""
+    if not len(keys[0]):
+        return np.zeros(1, dtype=np.int64)
+    return np.flatnonzero(np.concatenate([[True], np.logical_or.reduce([k[1:] != k[:-1] for k in keys]), [True]]))
+
+
+def pairs_in_groups(edges: np.ndarray, prints: np.ndarray, max_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Index pairs within each group that differ in at most ``max_bits`` bits.
+
+    Rows are compared at growing distance, as long as any group is that large; large groups block by block.
     """
-    edges = np.flatnonzero(np.concatenate([[True], cell[1:] != cell[:-1], [True]])) if len(cell) else np.zeros(1, int)
     size = np.diff(edges)
     last = np.repeat(edges[1:], size)
     rows = np.flatnonzero(np.repeat(size, size) <= BLOCK)
@@ -155,12 +203,14 @@ def near_links(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     if not 0 <= max_bits <= MAX_BITS:
         raise ValueError(f"the grid reaches {MAX_BITS} bits at most")
 
+    total = distinct.count()
+
     def enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, 4000):
                 part = batch.slice(start, 4000)
                 prints = part.column("fingerprint").to_numpy()
-                cell, owner = cells(prints.view(np.uint64))
+                cell, owner = cells(prints.view(np.uint64), total)
                 ids = part.column("id").to_numpy()
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(cell.view(np.int64)), pa.array(prints[owner]), pa.array(ids[owner])], ["cell", "fingerprint", "id"]

@@ -284,6 +284,42 @@ def test_language_model_of_an_empty_table(spark):
     assert language_model.score_documents(docs, F.lit(True)).count() == 0
 
 
+@pytest.mark.parametrize("rows", [0, 10**9])
+def test_crowded_cells_lose_no_close_fingerprints(rows):
+    rng = np.random.default_rng(6)
+    prints = rng.integers(0, 1 << 12, 1500, dtype=np.uint64) * np.uint64(0x0040_1004_0100_4001)
+    near = rng.integers(0, 1 << 64, 500, dtype=np.uint64)
+    for bits in range(5):
+        moved = near.copy()
+        for _ in range(bits):
+            moved ^= np.uint64(1) << rng.integers(0, 64, len(near), dtype=np.uint64)
+        prints = np.concatenate([prints, moved])
+    prints = np.unique(prints)
+    cell, owner = simhash.cells(prints, rows)
+    order = np.argsort(cell, kind="stable")
+    found = set()
+    for i, j in simhash.close_pairs(cell[order], prints[owner[order]], 4):
+        a, b = owner[order][i], owner[order][j]
+        found |= set(zip(np.minimum(a, b).tolist(), np.maximum(a, b).tolist(), strict=True))
+    i, j = np.nonzero(np.triu(np.bitwise_count(prints[:, None] ^ prints[None, :]) <= 4, 1))
+    assert {p for p in found if p[0] != p[1]} == set(zip(i.tolist(), j.tolist(), strict=True))
+
+
+def test_only_an_overfull_text_is_divided_among_shards(spark):
+    rng = random.Random(9)
+    rows = [made_up_text(rng, 20) for _ in range(1300)] * 2 + ["the same text in every row " * 4] * 1500
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    found = sharding.assign_shards(docs, 4).collect()
+    homes, held = {}, Counter()
+    for r in found:
+        held[r["shard"]] += r["size"]
+        homes.setdefault(r["text_crc32"], set()).add(r["shard"])
+    assert sum(len(h) > 1 for h in homes.values()) == 1
+    assert max(held.values()) < 1.05 * min(held.values())
+    for shard in range(4):
+        assert sorted(r["slot"] for r in found if r["shard"] == shard) == list(range(sum(r["shard"] == shard for r in found)))
+
+
 def test_output_probabilities_add_up_to_one():
     edges = np.array([0, 1, 5, 9])
     model = language_model.RecurrentModel(edges, np.arange(9))
