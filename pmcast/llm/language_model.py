@@ -231,7 +231,7 @@ class RecurrentModel:
             found, back = self.log_probabilities(np.concatenate(states), wanted, grads)
             losses.append(float(-found.mean()))
             back = back.reshape(len(states), streams, n)
-            carry = np.zeros_like(h)
+            carry, inputs = np.zeros_like(h), []
             for t in reversed(range(len(states))):
                 before, word, keep, use, new, u = saved[t]
                 dh = back[t] + carry
@@ -240,9 +240,13 @@ class RecurrentModel:
                 duse = dnew * u * use * (1 - use)
                 dx = np.concatenate([dkeep, duse, dnew], axis=1)
                 du = np.concatenate([dkeep, duse, dnew * use], axis=1)
-                np.add.at(grads["seen"], word, dx)
+                inputs.append((word, dx))
                 grads["again"] += before.T @ du
                 carry = dh * keep + du @ self.w["again"].T
+            words, slopes = (np.concatenate(v) for v in zip(*inputs, strict=True))
+            order = np.argsort(words, kind="stable")
+            there, first = np.unique(words[order], return_index=True)
+            grads["seen"][there] = np.add.reduceat(slopes[order], first, axis=0)
             norm = np.sqrt(sum(float((g * g).sum()) for g in grads.values())) / len(wanted)
             scale = min(1.0, 1.0 / max(norm, 1e-9)) / len(wanted)
             pace = rate * (1 - 0.9 * turn / total)
