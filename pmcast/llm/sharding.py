@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pmcast.session import remove_own, run_path
+
 RANGES_PER_SHARD = 128
 SAMPLES_PER_RANGE = 30
 ROWS_PER_RANGE = 500_000
@@ -111,7 +113,20 @@ def assign_shards(docs: DataFrame, shards: int = 8, id_col: str = "doc_id", text
     )
 
 
-def write_shards(docs: DataFrame, path: str, shards: int = 8, id_col: str = "doc_id", text_col: str = "text") -> None:
-    """Write the records below ``path``, one folder per shard."""
-    where = assign_shards(docs, shards, id_col, text_col).select(F.col("doc_id").alias(id_col), "shard", "slot")
-    docs.join(where, id_col).repartition("shard", F.floor(F.col("slot") / 100_000)).write.partitionBy("shard").parquet(path)
+def write_shards(docs: DataFrame, path: str, shards: int = 8, text_col: str = "text") -> None:
+    """Write every record once below ``path``, one folder per shard, with its ``slot``.
+
+    Ids play no part, so they may be null or repeated: rows are numbered and stored for the time of the run.
+    Columns named ``shard`` or ``slot`` are replaced.
+    """
+    spark = docs.sparkSession
+    row = "_row"
+    while row in docs.columns:
+        row += "_"
+    stored = run_path(spark, "shards")
+    docs.drop("shard", "slot").withColumn(row, F.monotonically_increasing_id()).write.parquet(stored)
+    rows = spark.read.parquet(stored)
+    where = assign_shards(rows, shards, row, text_col).select(F.col("doc_id").alias(row), "shard", "slot")
+    placed = rows.join(where, row).drop(row)
+    placed.repartition("shard", F.floor(F.col("slot") / 100_000)).write.partitionBy("shard").parquet(path)
+    remove_own(spark, stored)

@@ -320,6 +320,15 @@ def test_only_an_overfull_text_is_divided_among_shards(spark):
         assert sorted(r["slot"] for r in found if r["shard"] == shard) == list(range(sum(r["shard"] == shard for r in found)))
 
 
+def test_written_shards_hold_every_row_once(spark, tmp_path):
+    rows = [(1, "one", 5), (1, "two", 6), (None, "three", 7), (None, None, 8), (1, "one", 5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _row int")
+    sharding.write_shards(docs, str(tmp_path / "out"), 2)
+    found = spark.read.parquet(str(tmp_path / "out"))
+    assert Counter(map(tuple, found.select("doc_id", "text", "_row").collect())) == Counter(rows)
+    assert found.select("shard", "slot").distinct().count() == len(rows)
+
+
 def test_output_probabilities_add_up_to_one():
     edges = np.array([0, 1, 5, 9])
     model = language_model.RecurrentModel(edges, np.arange(9))
