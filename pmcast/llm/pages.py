@@ -1,29 +1,23 @@
 """Main text of web pages, without what surrounds the article.
 
 A page is read into blocks of text.  Blocks in menus, page headers, footers, sidebars, notices,
-adverts, forms and comments are left out.  If the page marks an article or main part, the rest of
-that part is the text, whole.  Of other pages, blocks that many pages of the host hold in the
-same place are left out as well.
-
-Pages with equal blocks count once, so that copies of an article don't look like a template.
+adverts, forms and comments are left out.  If the page marks its article or main part, the rest of
+that part is the text, whole.  Of other pages, what the template of their host prints is left out
+as well (see ``page_templates``), so that the slots it fills remain.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Distinct pages that must hold a block, and their share of the host's, for it to be template.
-MIN_PAGES = 5
-MIN_SHARE = 0.5
-#: Template blocks that are sent to every task; with more, templates are joined by host instead.
-SENT_TOKENS = 500_000
+from pmcast.llm.page_templates import deduce_templates, with_template
 
 TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)
@@ -44,7 +38,8 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 OPEN_ENDED = frozenset("p li dt dd td th tr option".split())
 MAIN = frozenset(("article", "main"))
 ASIDE = frozenset("nav footer aside menu dialog".split())
-#: A class, id or role made of these words alone marks a part around the article.
+#: A class, id or role made of these words alone marks a part around the article; one with other words
+#: as well (``ad-slot``) does so unless that part holds most of the page's text.
 ASIDE_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary consent "
     "contentinfo cookie cookies disqus footer form header masthead menu modal nav navbar navigation newsletter notice notices "
@@ -52,16 +47,39 @@ ASIDE_WORDS = frozenset(
     "toolbar widget".split()
 )
 COMMENT_WORDS = frozenset("comment comments disqus replies respond".split())
+#: Words of names that tell what a part has beside it or lacks (``with-sidebar``), not what it is.
+TELLING_WORDS = frozenset("has layout no with without".split())
 WORD = re.compile(r"[^\W\d_]+")
+DIGITS = re.compile(r"\d+")
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Elements that belong to the running text of the part around them.
+RUNNING = HEADINGS | frozenset("blockquote figcaption figure header hgroup p pre".split())
+
+#: How surely an element is around the article: unless it holds most of the text, but for an article in it, wholly.
+DOUBTFUL, OUTER, WHOLLY = 1, 2, 3
 
 
+@dataclass(slots=True)
 class Block:
     """Text between two block boundaries: white space collapsed, references decoded."""
 
-    __slots__ = ("aside", "form", "holder", "main", "text")
+    text: str
+    holder: int  #: hash of the path of elements around it
+    aside: bool
+    main: int  #: 0 outside a main part, 1 in ``<main>``, else the number of its outermost article
+    doubt: int  #: number of the innermost doubtful element around it, or 0
+    part: int  #: number of the element whose running text it belongs to
+    heading: bool
 
-    def __init__(self, text: str, holder: int, aside: bool, main: bool, form: int):
-        self.text, self.holder, self.aside, self.main, self.form = text, holder, aside, main, form
+
+@dataclass(slots=True)
+class Element:
+    tag: str
+    path: int = 0
+    aside: int = 0
+    main: int = 0
+    doubt: int = 0
+    part: int = 0
 
 
 def _hash(text: str) -> int:
@@ -71,31 +89,35 @@ def _hash(text: str) -> int:
 
 
 def _aside(tag: str, names: str, in_main: bool) -> int:
-    """0 for an element that isn't around the article, 1 if only an article inside it isn't, 2 if all of it is."""
+    """How surely an element is around the article; 0 if nothing says so."""
     if tag in ("html", "body", "main"):
         return 0
-    found = 2 if tag in ASIDE else int(tag == "header" and not in_main)
+    found = WHOLLY if tag in ASIDE else OUTER if tag == "header" and not in_main else DOUBTFUL if tag == "form" else 0
     for name in names.split():
         words = set(WORD.findall(name))
-        if not words or not words <= ASIDE_WORDS or in_main and words == {"header"} or tag == "form" and words == {"form"}:
+        telling = words & ASIDE_WORDS
+        if not telling or words & TELLING_WORDS or in_main and telling == {"header"} or tag == "form" and telling == {"form"}:
+            continue
+        if tag in INLINE and (telling != words or words == {"comment"}):  # as in highlighted code
             continue
-        found = max(found, 1 if words.isdisjoint(COMMENT_WORDS) else 2)
-    return found if tag != "article" or found == 2 else 0
+        found = max(found, WHOLLY if telling & COMMENT_WORDS else OUTER if telling == words else DOUBTFUL)
+    return found if tag != "article" or found == WHOLLY else 0
 
 
 def read_page(source: str) -> list[Block]:
     """Blocks of text in page order; broken markup is read as far as it goes."""
     blocks: list[Block] = []
-    stack: list[tuple[str, int, int, bool, int]] = []  # tag, path, aside, in the main part, outermost form
+    stack = [Element("")]
     line: list[str] = []
-    forms = 0
+    doubts = [0]  # of each doubtful element, the one around it
+    opened = 1
 
     def close_block() -> None:
         text = " ".join("".join(line).split())
         line.clear()
         if text:
-            _, holder, aside, main, form = stack[-1] if stack else ("", 0, 0, False, 0)
-            blocks.append(Block(text, holder, aside > 0, main, form))
+            e = stack[-1]
+            blocks.append(Block(text, e.path, e.aside > 0, e.main, e.doubt, e.part, e.tag in HEADINGS))
 
     at = 0
     for found in TOKEN.finditer(source):
@@ -109,50 +131,102 @@ def read_page(source: str) -> list[Block]:
         if found["end"]:
             if tag not in INLINE:
                 close_block()
-            for k in range(len(stack) - 1, -1, -1):
-                if stack[k][0] == tag:
+            for k in range(len(stack) - 1, 0, -1):
+                if stack[k].tag == tag:
                     close_block()
                     del stack[k:]
                     break
             continue
         rest = found["rest"]
         names = " ".join(a or b or c for a, b, c in NAMES.findall(rest)).lower() if "=" in rest else ""
-        aside = _aside(tag, names, bool(stack) and stack[-1][3])
+        aside = _aside(tag, names, stack[-1].main > 0)
         if tag in INLINE and not aside:
             continue
         close_block()
         if tag in VOID:
             continue
-        while stack and (stack[-1][0] == "p" and tag not in INLINE or stack[-1][0] == tag and tag in OPEN_ENDED):
+        while stack[-1].tag == "p" and tag not in INLINE or stack[-1].tag == tag and tag in OPEN_ENDED:
             stack.pop()
-        _, parent, around, in_main, form = stack[-1] if stack else ("", 0, 0, False, 0)
-        if tag == "main" or tag == "article" and around < 2:
-            around = form = 0
-        elif tag == "form" and not form:
-            forms += 1
-            form = forms
-        if not rest.endswith("/") or tag not in ("path", "g"):
-            stack.append((tag, _hash(f"{parent}<{tag} {names}"), max(around, aside), in_main or tag in MAIN, form))
+        if rest.endswith("/") and tag in ("path", "g"):
+            continue
+        around = stack[-1]
+        opened += 1
+        shown = "" if tag in ("html", "body") else DIGITS.sub("", names)  # numbers in names differ by page
+        inner = Element(tag, _hash(f"{around.path}<{tag} {shown}"), around.aside, around.main, around.doubt, around.part)
+        if tag not in RUNNING:
+            inner.part = opened
+        if tag == "main" or tag == "article" and around.aside < WHOLLY:
+            inner.aside = inner.doubt = 0
+        if tag in MAIN:
+            inner.main = 1 if tag == "main" else around.main or opened
+        if aside == DOUBTFUL:
+            doubts.append(inner.doubt)
+            inner.doubt = len(doubts) - 1
+        else:
+            inner.aside = max(inner.aside, aside)
+        stack.append(inner)
     line.append(html.unescape(source[at:]) if not source[at:].startswith("<") else "")
     close_block()
-    if forms:  # one that holds most of the text is the page itself
-        held = Counter()
-        for b in blocks:
-            held[b.form] += 0 if b.aside else len(b.text)
-        for b in blocks:
-            b.aside |= b.form > 0 and 2 * held[b.form] <= held.total()
+    if len(doubts) > 1:
+        _settle(blocks, doubts)
     return blocks
 
 
+def _settle(blocks: list[Block], doubts: list[int]) -> None:
+    """Set aside the doubtful elements, but for those that hold most of the text: they are the page itself."""
+    held = [0] * len(doubts)
+    for b in blocks:
+        held[b.doubt] += 0 if b.aside else len(b.text)
+    total = sum(held)
+    for k in range(len(doubts) - 1, 0, -1):
+        if doubts[k]:
+            held[doubts[k]] += held[k]
+    left_out = [False] * len(doubts)
+    for k in range(1, len(doubts)):
+        left_out[k] = left_out[doubts[k]] or 2 * held[k] <= total
+    for b in blocks:
+        b.aside = b.aside or left_out[b.doubt]
+
+
 def block_token(block: Block) -> int:
     return _hash(f"{block.holder}>{block.text}")
 
 
+def page_tokens(source: str) -> list[int]:
+    """What a template is deduced from: in page order, the place of each block and the block there."""
+    return [t for b in read_page(source) for t in (b.holder, block_token(b))]
+
+
+def _marked(blocks: list[Block]) -> list[Block]:
+    """Blocks of the part that the page marks as main; none if it marks several articles that only tease others."""
+    parts = {b.main for b in blocks if b.main}
+    if 1 in parts:
+        return [b for b in blocks if b.main == 1]
+    inside = [b for b in blocks if b.main]
+    if len(parts) > 1 and 2 * sum(len(b.text) for b in inside) < sum(len(b.text) for b in blocks):
+        return []
+    return inside
+
+
+def _slots(blocks: list[Block], template: frozenset[int]) -> list[Block]:
+    """Blocks that the template doesn't print, and its headings between two of them in one running text."""
+    printed = [block_token(b) in template for b in blocks]
+    first: dict[int, int] = {}
+    last: dict[int, int] = {}
+    for k, b in enumerate(blocks):
+        if not printed[k]:
+            first.setdefault(b.part, k)
+            last[b.part] = k
+    return [
+        b for k, b in enumerate(blocks) if not printed[k] or b.heading and b.part in first and first[b.part] < k < last[b.part]
+    ]
+
+
 def main_text(source: str, template: frozenset[int] = frozenset()) -> str:
-    """Blocks of the page's main part, joined by spaces; if none is marked, all outside asides and template."""
+    """Blocks of the page's main part, joined by spaces; if none is marked, the slots of its template."""
     blocks = [b for b in read_page(source) if not b.aside]
-    main = [b for b in blocks if b.main]
-    return " ".join(b.text for b in main or blocks if b.main or not template or block_token(b) not in template)
+    found = _marked(blocks) or _slots([b for b in blocks if not b.main], template)
+    return " ".join(b.text for b in found)
 
 
 def host_of(url: Column) -> Column:
@@ -160,42 +234,28 @@ def host_of(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(F.lower(url), r"^[a-z][a-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1), F.lit(""))
 
 
-def templates(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE) -> DataFrame:
-    """Blocks of each host's template, as ``token``, from columns ``host`` and ``html``."""
+def templates(pages: DataFrame) -> DataFrame:
+    """Tokens that the template of each host prints, as ``host`` and ``token``, from columns ``host`` and ``html``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            marks, tokens = [], []
-            for source in batch.column("html"):
-                found = [block_token(b) for b in read_page(source.as_py() or "")]
-                marks.append(_hash(" ".join(map(str, found))))
-                tokens.append(list(set(found)))
-            columns = [batch.column("host"), pa.array(marks, pa.int64()), pa.array(tokens, pa.list_(pa.int64()))]
+            tokens = [page_tokens(source.as_py() or "") for source in batch.column("html")]
+            marks = pa.array([_hash(" ".join(map(str, found))) for found in tokens], pa.int64())
+            columns = [batch.column("host"), marks, pa.array(tokens, pa.list_(pa.int64()))]
             yield pa.RecordBatch.from_arrays(columns, ["host", "page", "tokens"])
 
     read = pages.select("host", "html").mapInArrow(run, "host string, page long, tokens array<long>")
-    distinct = read.dropDuplicates(["host", "page"])
-    sizes = distinct.groupBy("host").agg(F.count(F.lit(1)).alias("held"))
-    return (
-        distinct.select("host", F.explode("tokens").alias("token"))
-        .groupBy("host", "token")
-        .agg(F.count(F.lit(1)).alias("pages"))
-        .where(F.col("pages") >= min_pages)
-        .join(sizes, "host")
-        .where(F.col("pages") >= min_share * F.col("held"))
-        .select("host", "token")
-    )
+    return deduce_templates(read.dropDuplicates(["host", "page"]))
 
 
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """``page_id``, ``url`` and main ``text`` of every page; a null or empty page has an empty text."""
+    """``page_id``, ``url`` and main ``text`` of every page; a null or empty page has an empty text.
+
+    Null and repeated ids are kept as they are, and other columns are ignored.
+    """
     rows = pages.select(
         F.col(id_col).alias("page_id"), F.col(url_col).alias("url"), host_of(F.col(url_col)).alias("host"), F.col(html_col).alias("html")
     )
-    found = templates(rows).checkpoint()
-    by_host = found.groupBy("host").agg(F.collect_list("token").alias("template"))
-    if found.count() <= SENT_TOKENS:
-        by_host = F.broadcast(by_host)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -203,9 +263,9 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
             texts = []
             for host, source, template in zip(batch.column("host").to_pylist(), batch.column("html"), batch.column("template"), strict=True):
                 if host not in known:
-                    known[host] = frozenset(template.as_py() or ())
+                    known[host] = frozenset(t["token"] for t in template.as_py() or ())
                 texts.append(main_text(source.as_py() or "", known[host]))
             yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
     kind = rows.schema["page_id"].dataType.simpleString()
-    return rows.join(by_host, "host", "left").mapInArrow(run, f"page_id {kind}, url string, text string")
+    return with_template(rows, templates(rows)).mapInArrow(run, f"page_id {kind}, url string, text string")
