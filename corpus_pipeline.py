@@ -13,7 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pmcast.llm import decontaminate, jobs, quality, repeats, simhash
-from pmcast.session import run_path
+from pmcast.session import remove_own, run_path
+
+
+def unused_name(docs: DataFrame, name: str) -> str:
+    """The name, with as many underscores before it as make it differ from all columns."""
+    while name.lower() in map(str.lower, docs.columns):
+        name = f"_{name}"
+    return name
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -27,19 +34,21 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir:
     Rows are numbered and stored first, as ids may be null or repeated.
     """
     path = run_path(spark, "corpus")
-    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    row = unused_name(docs, "row")
+    docs.withColumn(row, F.monotonically_increasing_id()).write.parquet(path)
     rows = spark.read.parquet(path)
-    groups = simhash.group_near_duplicates(rows, "_row").select(F.col("doc_id").alias("_row"), "component_id")
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
-    first = rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(F.min(order).alias("first"))
-    return rows.join(first.select("first._row"), "_row", "left_semi").select(docs.columns)
+    groups = simhash.group_near_duplicates(rows, row).select(F.col("doc_id").alias(row), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", row)
+    first = rows.select(row, "doc_id").join(groups, row).groupBy("component_id").agg(F.min(order).alias("first"))
+    return rows.join(first.select(f"first.{row}"), row, "left_semi").select(docs.columns)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, without passages that an earlier one holds."""
-    others = tuple(c for c in docs.columns if c not in ("doc_id", "text", "n_chars"))
-    kept = repeats.remove_repeats(docs, with_text=True, keep=others).withColumnRenamed("kept_text", "text")
-    return kept.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
+    others = F.struct(*[c for c in docs.columns if c not in ("text", "n_chars")]).alias("others")
+    kept = repeats.remove_repeats(docs.select("doc_id", "text", others), with_text=True, keep=("others",))
+    made = {"text": F.col("kept_text"), "n_chars": F.char_length("kept_text").cast("long")}
+    return kept.select([made.get(c, F.col(f"others.`{c}`")).alias(c) for c in docs.columns])
 
 
 def remove_benchmark_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -62,10 +71,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``; each one's result is written to the work folder and read again."""
-    rows = jobs.read(spark, data_dir, "documents")
+    """Apply all stages to ``documents``; each one's result is written to the work folder and read again.
+
+    What a stage wrote is removed once the next one has written its own.
+    """
+    rows, before = jobs.read(spark, data_dir, "documents"), None
     for _, stage in STAGES:
         path = run_path(spark, "corpus")
         stage(spark, rows, data_dir).write.parquet(path)
         rows = spark.read.parquet(path)
+        if before:
+            remove_own(spark, before)
+        before = path
     return rows

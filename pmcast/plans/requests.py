@@ -7,14 +7,18 @@ from pyspark.sql import functions as F
 
 from pmcast.config import FEATURES_15M
 from pmcast.functions.timecols import utc_date
+from pmcast.operators.skew import feature_skew
+from pmcast.plans.series import feature_table
 from pmcast.sources import requests as req
 from pmcast.sources.tables import read_feed
 
 
-def parsed_requests(spark: SparkSession, data_dir: str, features: list[str] = FEATURES_15M) -> DataFrame:
+def parsed_requests(
+    spark: SparkSession, data_dir: str, features: list[str] = FEATURES_15M, with_keys: bool = False
+) -> DataFrame:
     """Distinct requests, parsed and judged against ``features``."""
     log = req.distinct_requests(read_feed(spark, data_dir, "score_requests"))
-    return req.judge_requests(req.parse_requests(log, features), features)
+    return req.judge_requests(req.parse_requests(log, features, with_keys), features)
 
 
 def _records(spark: SparkSession, data_dir: str, kind: str | None = None) -> DataFrame:
@@ -62,3 +66,15 @@ def request_rejection_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.groupBy(utc_date("received_at").alias("day"), outcome.alias("outcome")).agg(
         F.count(F.lit(1)).alias("n_requests"), F.sum(n_rec).cast("long").alias("n_records")
     )
+
+
+def serving_skew_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feature, how the values that clients sent differ from those built from the feeds.
+
+    Compares the records of accepted requests that name a station and a bucket of the feature table.
+    """
+    judged = parsed_requests(spark, data_dir, with_keys=True)
+    keyed = req.keep_records(judged, F.col("accepted") & F.col("keys").isNotNull())
+    sent = req.explode_records(keyed, FEATURES_15M, ["keys"]).withColumn("key", F.get("keys", F.col("pos")))
+    sent = sent.select("key.station_id", "key.ts", *FEATURES_15M)
+    return feature_skew(sent, feature_table(spark, data_dir), ["station_id", "ts"], FEATURES_15M)

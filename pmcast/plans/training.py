@@ -29,6 +29,7 @@ from pyspark.sql.utils import AnalysisException
 from pmcast.config import DEFAULT_BOOSTING, FEATURES_1H, FEATURES_15M, LABEL_1H, LABEL_15M, BoostingSettings
 from pmcast.functions.metrics import error_metrics
 from pmcast.functions.quality import all_finite, any_missing, none_infinite
+from pmcast.functions.timecols import utc_date
 from pmcast.operators.features import check_features
 from pmcast.operators.split import time_split as split_rows
 from pmcast.plans import model as mdl
@@ -347,6 +348,30 @@ def train_with_missing_values(
     )
 
 
+def backtest_by_month(spark: SparkSession, data_dir: str, settings: BoostingSettings = DEFAULT_BOOSTING) -> DataFrame:
+    """Test the forecaster on each calendar month, trained on all earlier months alone.
+
+    The last fifth of the earlier rows decides when to stop.  ``rmse_persistence`` is the error of
+    predicting that nothing changes.  Months with fewer than two earlier rows aren't tested.
+    """
+    feeds = [read_feed(spark, data_dir, t).select(*KEYS, *FEATURES_15M, LABEL_15M) for t in ("train_rows", "val_rows")]
+    usable = feeds[0].unionByName(feeds[1]).where(all_finite(FEATURES_15M + [LABEL_15M]))
+    month = F.trunc(utc_date("ts"), "month")  # the feature of that name has no year
+    results, n_before = [], 0
+    for first_day, n in sorted(usable.groupBy(month.alias("first_day")).count().collect()):
+        if n_before >= 2:
+            parts = _split_usable(usable.where(month < first_day), FEATURES_15M, LABEL_15M)[:2]
+            train, val = (mdl.training_frame(part, FEATURES_15M, LABEL_15M, KEYS)[0] for part in parts)
+            model = mdl.fit_early_stopped(train, val, FEATURES_15M, LABEL_15M, settings).model
+            tested = mdl.predict(model, usable.where(month == first_day))
+            found = tested.agg(*error_metrics(LABEL_15M, "y_pred"), error_metrics(LABEL_15M, "pm25")[0].alias("rmse_persistence")).first()
+            results.append((first_day, n_before, n, found.rmse, found.mape, found.rmse_persistence))
+        n_before += n
+    return spark.createDataFrame(
+        results, "month date, n_train long, n_test long, rmse double, mape double, rmse_persistence double"
+    )
+
+
 def early_stopping_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Best and stopping round of the patience rule, and the refit's tree count."""
     s = trained_forecaster(spark, data_dir).summary

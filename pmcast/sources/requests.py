@@ -115,9 +115,25 @@ def _csv_record(line: Column, pos: Column, features: list[str]) -> Column:
     )
 
 
-def parse_requests(requests: DataFrame, features: list[str]) -> DataFrame:
+def _record_key(e: Column) -> Column:
+    """Which station and bucket a JSON object is about: a text ``station_id`` and ``ts`` in epoch seconds."""
+    station, ts = F.try_variant_get(e, "$.station_id", "variant"), F.try_variant_get(e, "$.ts", "variant")
+    seconds = F.when(_is_number(ts), F.try_variant_get(ts, "$", "double"))
+    return F.struct(
+        F.when(F.schema_of_variant(station) == "STRING", F.try_variant_get(station, "$", "string")).alias("station_id"),
+        F.when(seconds.between(0, LAST_SECOND), F.timestamp_seconds(seconds)).alias("ts"),
+    )
+
+
+#: End of the year 9999; later times can't be timestamps.
+LAST_SECOND = 253_402_300_799
+
+
+def parse_requests(requests: DataFrame, features: list[str], with_keys: bool = False) -> DataFrame:
     """One row per request with its ``format``, JSON ``kind`` and decoded ``records``.
 
+    ``with_keys`` adds ``keys``: station and bucket of each record of JSON objects, as far as stated.
+
     ``records`` is an array of ``struct<pos, n_fields, values, present, bad>``
     in input order: ``values`` holds the features as doubles (null when
     absent, empty, JSON null or not a number), ``present`` tells whether each
@@ -169,6 +185,9 @@ def parse_requests(requests: DataFrame, features: list[str]) -> DataFrame:
         .when(k == "arrays", F.transform(pitems, lambda e, i: _positional_record(e, i, features)))
         .when(k == "csv", F.transform(F.col("_lines"), lambda s, i: _csv_record(s, i, features)))
     )
+    if with_keys:
+        keys = F.when(k == "object", F.array(_record_key(pv))).when(k == "objects", F.transform(pitems, _record_key))
+        parsed = parsed.withColumn("keys", keys)
     return parsed.withColumn("records", F.coalesce(records, F.array())).drop("_v", "_lines")
 
 
