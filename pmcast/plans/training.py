@@ -402,14 +402,9 @@ def fit_boosted_trees(spark: SparkSession, data_dir: str, rounds: int = 500) ->
 
 
 def score_with_best_round(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validation predictions of the model cut back to its best validation round.
-
-    The fit is deterministic in its input layout, so fitting ``best_round + 1``
-    trees gives exactly the first trees of the early-stopped model.
-    """
+    """Validation predictions of the model cut back to its best validation round."""
     run = trained_forecaster(spark, data_dir)
-    train, _ = mdl.training_frame(read_feed(spark, data_dir, "train_rows"), FEATURES_15M, LABEL_15M, KEYS)
-    best = mdl.fit(train, FEATURES_15M, LABEL_15M, run.summary.best_round + 1)
+    best = run.model.first(run.summary.best_round + 1)
     val = read_feed(spark, data_dir, "val_rows").where(all_finite(FEATURES_15M + [LABEL_15M]))
     return mdl.predict(best, val.dropDuplicates(KEYS)).select("station_id", "ts", "y_pred")
 
