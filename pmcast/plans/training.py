@@ -20,7 +20,9 @@ import posixpath
 import time
 import uuid
 from dataclasses import dataclass
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -41,6 +43,7 @@ KEYS = ["station_id", "ts"]
 RAW_FEEDS = ["air_readings", "weather_obs"]
 EXPERIMENT = "pm25_gbt_baseline"
 TRAINER = "boosted_trees"
+FITS_AT_ONCE = 6  # independent fits share the cluster, as each alone waits for its many short passes
 
 RUNS_SCHEMA = "run string, finished_at double"
 SUMMARY_SCHEMA = (
@@ -357,16 +360,23 @@ def backtest_by_month(spark: SparkSession, data_dir: str, settings: BoostingSett
     feeds = [read_feed(spark, data_dir, t).select(*KEYS, *FEATURES_15M, LABEL_15M) for t in ("train_rows", "val_rows")]
     usable = feeds[0].unionByName(feeds[1]).where(all_finite(FEATURES_15M + [LABEL_15M]))
     month = F.trunc(utc_date("ts"), "month")  # the feature of that name has no year
-    results, n_before = [], 0
+    months, n_before = [], 0
     for first_day, n in sorted(usable.groupBy(month.alias("first_day")).count().collect()):
         if n_before >= 2:
-            parts = _split_usable(usable.where(month < first_day), FEATURES_15M, LABEL_15M)[:2]
-            train, val = (mdl.training_frame(part, FEATURES_15M, LABEL_15M, KEYS)[0] for part in parts)
-            model = mdl.fit_early_stopped(train, val, FEATURES_15M, LABEL_15M, settings).model
-            tested = mdl.predict(model, usable.where(month == first_day))
-            found = tested.agg(*error_metrics(LABEL_15M, "y_pred"), error_metrics(LABEL_15M, "pm25")[0].alias("rmse_persistence")).first()
-            results.append((first_day, n_before, n, found.rmse, found.mape, found.rmse_persistence))
+            months.append((first_day, n_before, n))
         n_before += n
+
+    def test(tested_month: tuple) -> tuple:
+        first_day, n_before, n = tested_month
+        parts = _split_usable(usable.where(month < first_day), FEATURES_15M, LABEL_15M)[:2]
+        train, val = (mdl.training_frame(part, FEATURES_15M, LABEL_15M, KEYS)[0] for part in parts)
+        model = mdl.fit_early_stopped(train, val, FEATURES_15M, LABEL_15M, settings).model
+        tested = mdl.predict(model, usable.where(month == first_day))
+        found = tested.agg(*error_metrics(LABEL_15M, "y_pred"), error_metrics(LABEL_15M, "pm25")[0].alias("rmse_persistence")).first()
+        return first_day, n_before, n, found.rmse, found.mape, found.rmse_persistence
+
+    with ThreadPool(FITS_AT_ONCE) as pool:
+        results = pool.map(inheritable_thread_target(spark)(test), months, chunksize=1)
     return spark.createDataFrame(
         results, "month date, n_train long, n_test long, rmse double, mape double, rmse_persistence double"
     )
