@@ -2,8 +2,9 @@
 
 Features are cut into quantile bins once.  Each level of a tree then takes one pass: every task sums
 the gradients of its rows per node, feature and bin, and the best splits are chosen from the totals,
-whose size depends on bins and nodes but not on the rows.  Residuals stay with the rows, so a fit can go
-on from where it stopped, and a fitted model can be cut back to its first trees.
+whose size depends on bins and nodes but not on the rows.  Rows that make up a single partition need no
+totals from elsewhere, so their task grows all trees that are asked for in one pass.  Residuals stay with
+the rows, so a fit can go on from where it stopped, and a fitted model can be cut back to its first trees.
 
 The first tree predicts the label itself; each later one adds ``learning_rate`` times a tree fitted to the
 gradient of the loss.  Missing values have a bin of their own and go to the side that suits them better.
@@ -12,7 +13,7 @@ gradient of the loss.  Missing values have a bin of their own and go to the side
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,7 +28,7 @@ from pmcast.session import checkpoint_root, remove_own
 
 OUTLINE = 2048  # values by which a task describes a feature
 NODES_AT_ONCE = 256
-ROUNDS_PER_CHECKPOINT = 25
+PASSES_PER_CHECKPOINT = 25
 
 #: Step that the next tree is fitted to, from the residual.
 GRADIENTS = {"squared_error": lambda residual: 2 * residual, "absolute_error": np.sign}
@@ -47,13 +48,15 @@ class Tree:
 
     def leaves(self, x: np.ndarray, limits: np.ndarray, missing: np.ndarray | None) -> np.ndarray:
         """The leaf of each column of ``x``, whose values go left up to the node's entry in ``limits``."""
-        node, rows = np.zeros(x.shape[1], dtype=np.intp), np.arange(x.shape[1])
+        n = x.shape[1]
+        node, rows, values = np.zeros(n, dtype=np.intp), np.arange(n), x.ravel()
+        column = self.feature.astype(np.intp) * n
         for _ in range(self.depth):
-            feature = self.feature[node]
-            right = ~(x[feature, rows] <= limits[node])
+            place = column.take(node) + rows
+            right = ~(values.take(place) <= limits.take(node))
             if missing is not None:
-                right &= ~(missing[feature, rows] & self.missing_left[node])
-            node = self.left[node] + right
+                right &= ~(missing.ravel().take(place) & self.missing_left.take(node))
+            node = self.left.take(node) + right
         return node
 
 
@@ -179,15 +182,95 @@ def best_splits(sums: np.ndarray, allowed: np.ndarray) -> list[tuple | None]:
     return found
 
 
+class NodeRows:
+    """The rows of a block that take part in a tree, dealt to its nodes as it grows."""
+
+    def __init__(self, x: np.ndarray, missing: int | None, rows: np.ndarray):
+        self.x, self.missing, self.held = x, missing, {0: rows}
+
+    def deal(self, tree: Tree) -> dict[int, np.ndarray]:
+        """The rows in each leaf of the tree, as it is by now."""
+        for node, (left, cut) in enumerate(zip(tree.left.tolist(), tree.bin.tolist(), strict=True)):
+            if left != node and node in self.held:
+                rows = self.held.pop(node)
+                values = self.x[tree.feature[node]].take(rows)
+                right = values > cut
+                if self.missing is not None and tree.missing_left[node]:
+                    right &= values != self.missing
+                self.held[left], self.held[left + 1] = rows[~right], rows[right]
+        return self.held
+
+    def sums(self, tree: Tree, nodes: list[int], steps: np.ndarray, width: int) -> np.ndarray:
+        """Count and sum of ``steps`` per node, feature and bin."""
+        held = self.deal(tree)
+        found = np.empty((len(nodes), len(self.x), width, 2))
+        for node, sums in zip(nodes, found, strict=True):
+            rows = held[node]
+            mine = steps.take(rows)
+            for column, out in zip(self.x, sums, strict=True):
+                place = column.take(rows).astype(np.intp)
+                out[:, 0] = np.bincount(place, minlength=width)
+                out[:, 1] = np.bincount(place, mine, width)
+        return found
+
+
+def grow_tree(sums_of: Callable[[Tree, list[int]], np.ndarray], cuts: np.ndarray, s: BoostingSettings, number: int) -> Tree:
+    """The tree with this number; ``sums_of`` gives count and gradient sum per node, feature and bin."""
+    rng = np.random.default_rng([abs(int(s.seed)), number])
+    n_features, bins = cuts.shape
+    n_tried = math.ceil(s.colsample * n_features)
+    rate = s.learning_rate if number else 1.0
+    nodes = [[0, bins, np.inf, True, 0, 0.0]]
+    depth, frontier, sums = 0, [0], None
+
+    def tree() -> Tree:
+        return Tree(*(np.array(column) for column in zip(*nodes, strict=True)), depth)
+
+    while frontier and depth < s.max_depth:
+        halves, grown = [], tree()
+        for start in range(0, len(frontier), NODES_AT_ONCE):
+            part = frontier[start : start + NODES_AT_ONCE]
+            held = sums_of(grown, part) if sums is None else sums
+            if not depth:
+                n, total = held[0, 0].sum(axis=0)
+                nodes[0][-1] = rate * total / max(n, 1)
+            allowed = rng.random((len(part), n_features)).argsort(axis=1) < n_tried
+            for place, (node, split) in enumerate(zip(part, best_splits(held, allowed), strict=True)):
+                if split:
+                    feature, cut, missing_left, *sides = split
+                    first = len(nodes)
+                    nodes[node][:5] = feature, cut, cuts[feature, cut], missing_left, first
+                    nodes += [[0, bins, np.inf, True, first + i, rate * total / n] for i, (n, total) in enumerate(sides)]
+                    small = int(sides[1][0] < sides[0][0])
+                    halves.append((first + small, first + 1 - small, place))
+        depth += bool(halves)
+        whole = len(frontier) <= NODES_AT_ONCE
+        small, large, parents = (list(c) for c in zip(*halves, strict=True)) if halves else ([], [], [])
+        frontier, sums = small + large, None
+        if halves and depth < s.max_depth and whole and len(frontier) <= NODES_AT_ONCE:
+            # The larger half is what the smaller one leaves of its parent.
+            counted = sums_of(tree(), small)
+            sums = np.concatenate([counted, held[parents] - counted])
+    return tree()
+
+
+def subtract(tree: Tree, x: np.ndarray, residual: np.ndarray, missing: int | None) -> None:
+    """Take what the tree predicts off the residuals."""
+    for leaf, rows in NodeRows(x, missing, np.arange(len(residual))).deal(tree).items():
+        residual[rows] -= tree.value[leaf]
+
+
 class Booster:
     """A fit that can go on: binned features and residuals, kept where the rows are, and the trees so far."""
 
     def __init__(self, train: DataFrame, features: list[str], label: str, settings: BoostingSettings):
         self.spark, self.settings = train.sparkSession, settings
-        self.bins, self.seed = width, _ = int(settings.max_bins), abs(int(settings.seed))
+        self.bins = width = int(settings.max_bins)
         checkpoint_root(self.spark)
         self.cuts = cuts = find_cuts(train, features, width)
         self.model = BoostedTrees(list(features), label, [])
+        self._ahead: list[Tree] = []
+        self._wanted = self._passes = 0
         self._before: RDD | None = None
         self._saved: str | None = None
         kind = np.min_scalar_type(width)
@@ -204,17 +287,20 @@ class Booster:
 
         def unpack(row):
             x = np.frombuffer(bytes(row.x), dtype=kind).reshape(len(cuts), -1)
-            return x, np.frombuffer(bytes(row.y)), bool((x == width).any())
+            gaps = bool((x == width).any())
+            return x if gaps else x.astype(np.min_scalar_type(width - 1)), np.frombuffer(bytes(row.y)), gaps
 
         packed = train.select(*_doubles([*features, label])).mapInArrow(pack, "x binary, y binary")
         self._rows: RDD = packed.rdd.map(unpack).persist(StorageLevel.MEMORY_AND_DISK)
 
     def grow_to(self, rounds: int) -> BoostedTrees:
         """Add trees until there are ``rounds``."""
-        while len(self.model.trees) < rounds:
-            tree = self._grow()
-            self.model.trees.append(tree)
-            self._subtract(tree)
+        self._wanted, trees, done = rounds, self.model.trees, len(self.model.trees)
+        while len(trees) < rounds:
+            trees.append(self._grow())
+            if not self._ahead:
+                self._subtract(trees[done:])
+                done = len(trees)
         return self.model.first(rounds)
 
     def close(self) -> None:
@@ -225,16 +311,20 @@ class Booster:
         if self._saved:
             remove_own(self.spark, self._saved)
 
-    def _subtract(self, tree: Tree) -> None:
-        """Take what ``tree`` predicts off the residuals."""
+    def _subtract(self, trees: list[Tree]) -> None:
+        """Take what ``trees`` predict off the residuals."""
         width = self.bins
 
         def less(block):
             x, residual, gaps = block
-            return x, residual - tree.value[tree.leaves(x, tree.bin, x == width if gaps else None)], gaps
+            residual = residual.copy()
+            for tree in trees:
+                subtract(tree, x, residual, width if gaps else None)
+            return x, residual, gaps
 
         self._before, self._rows = self._rows, self._rows.map(less).persist(StorageLevel.MEMORY_AND_DISK)
-        if len(self.model.trees) % ROUNDS_PER_CHECKPOINT == 0:
+        self._passes += 1
+        if self._passes % PASSES_PER_CHECKPOINT == 0:
             self._rows.checkpoint()
 
     def _let_go(self) -> None:
@@ -246,72 +336,43 @@ class Booster:
                 remove_own(self.spark, self._saved)
             self._saved = saved
 
-    def _sums(self, tree: Tree, nodes: list[int]) -> np.ndarray:
-        """Count and gradient sum of the sampled rows per node, feature and bin."""
-        s, number = self.settings, len(self.model.trees)
-        width, n_features, seed = self.bins + 1, len(self.cuts), self.seed
-        gradient = GRADIENTS[s.loss] if number else None
-        shape = (len(nodes), n_features, width, 2)
-        slots = np.full(len(tree.left), -1)
-        slots[nodes] = np.arange(len(nodes))
+    def _grow(self) -> Tree:
+        """The next tree."""
+        if self._ahead:
+            return self._ahead.pop(0)
+        s, cuts, first, wanted = self.settings, self.cuts, len(self.model.trees), self._wanted
+        bins, width, seed = self.bins, self.bins + 1, abs(int(self.settings.seed))
+
+        def sampled(part: int, block: tuple, number: int) -> Callable[[Tree, list[int]], np.ndarray]:
+            """What gives the sums over the rows of a block that are sampled for a tree."""
+            x, residual, gaps = block
+            rows = np.flatnonzero(np.random.default_rng([seed, number, part]).random(len(residual)) < s.subsample)
+            dealt, steps = NodeRows(x, bins if gaps else None, rows), GRADIENTS[s.loss](residual) if number else residual
+            return lambda tree, nodes: dealt.sums(tree, nodes, steps, width)
 
-        def add_up(part, blocks):
+        def grow_alone(part: int, blocks: Iterator[tuple]) -> Iterator[Tree]:
             for x, residual, gaps in blocks:
-                sampled = np.random.default_rng([seed, number, part]).random(len(residual)) < s.subsample
-                slot = slots[tree.leaves(x, tree.bin, x == width - 1 if gaps else None)]
-                rows = np.flatnonzero(sampled & (slot >= 0))
-                start, step = slot[rows] * width, residual[rows]
-                step = gradient(step) if gradient else step
-                sums = np.empty(shape)
-                for f in range(n_features):
-                    place = start + x[f][rows]
-                    for k, weights in enumerate((None, step)):
-                        sums[:, f, :, k] = np.bincount(place, weights, len(nodes) * width).reshape(-1, width)
-                yield sums
-
-        # Partitions are added in their order, so that the same rows always give the same trees.
-        total = np.zeros(shape)
-        for sums in self._rows.mapPartitionsWithIndex(add_up).collect():
-            total += sums
+                residual = residual.copy()
+                for number in range(first, wanted):
+                    tree = grow_tree(sampled(part, (x, residual, gaps), number), cuts, s, number)
+                    subtract(tree, x, residual, bins if gaps else None)
+                    yield tree
+
+        def sums_of_all(tree: Tree, nodes: list[int]) -> np.ndarray:
+            # Partitions are added in their order, so that the same rows always give the same trees.
+            total = np.zeros((len(nodes), len(cuts), width, 2))
+            for sums in self._pass(lambda part, blocks: (sampled(part, b, first)(tree, nodes) for b in blocks)):
+                total += sums
+            return total
+
+        if self._rows.getNumPartitions() == 1 and (grown := self._pass(grow_alone)):
+            self._ahead = grown[1:]
+            return grown[0]
+        return grow_tree(sums_of_all, cuts, s, first)
+
+    def _pass(self, work: Callable[[int, Iterator[tuple]], Iterator]) -> list:
+        """What ``work`` makes of each partition's number and rows."""
+        found = self._rows.mapPartitionsWithIndex(work).collect()
         if self._before:
             self._let_go()
-        return total
-
-    def _grow(self) -> Tree:
-        s, number = self.settings, len(self.model.trees)
-        rng = np.random.default_rng([self.seed, number])
-        n_features = len(self.cuts)
-        n_tried = math.ceil(s.colsample * n_features)
-        rate = s.learning_rate if number else 1.0
-        nodes = [[0, self.bins, np.inf, True, 0, 0.0]]
-        depth, frontier, sums = 0, [0], None
-
-        def tree() -> Tree:
-            return Tree(*(np.array(column) for column in zip(*nodes, strict=True)), depth)
-
-        while frontier and depth < s.max_depth:
-            halves, grown = [], tree()
-            for start in range(0, len(frontier), NODES_AT_ONCE):
-                part = frontier[start : start + NODES_AT_ONCE]
-                held = self._sums(grown, part) if sums is None else sums
-                if not depth:
-                    n, total = held[0, 0].sum(axis=0)
-                    nodes[0][-1] = rate * total / max(n, 1)
-                allowed = rng.random((len(part), n_features)).argsort(axis=1) < n_tried
-                for place, (node, split) in enumerate(zip(part, best_splits(held, allowed), strict=True)):
-                    if split:
-                        feature, cut, missing_left, *sides = split
-                        first = len(nodes)
-                        nodes[node][:5] = feature, cut, self.cuts[feature, cut], missing_left, first
-                        nodes += [[0, self.bins, np.inf, True, first + i, rate * total / n] for i, (n, total) in enumerate(sides)]
-                        small = int(sides[1][0] < sides[0][0])
-                        halves.append((first + small, first + 1 - small, place))
-            depth += bool(halves)
-            whole = len(frontier) <= NODES_AT_ONCE
-            small, large, parents = (list(c) for c in zip(*halves, strict=True)) if halves else ([], [], [])
-            frontier, sums = small + large, None
-            if halves and depth < s.max_depth and whole and len(frontier) <= NODES_AT_ONCE:
-                # The larger half is what the smaller one leaves of its parent.
-                counted = self._sums(tree(), small)
-                sums = np.concatenate([counted, held[parents] - counted])
-        return tree()
+        return found

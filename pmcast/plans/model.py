@@ -26,10 +26,10 @@ from pmcast.operators.features import check_features
 
 TRAINER_KINDS = {"boosted_trees", "gbt", "xgboost"}
 
-# Small partitions keep all cores busy, but each costs a task per level of a tree.
-ROWS_PER_PARTITION = 20_000
+# Up to this many rows, one task grows a tree sooner than several that wait for each other at every level.
+ROWS_PER_PARTITION = 150_000
 ENOUGH_PARTITIONS = 12
-MOST_ROWS_PER_PARTITION = 1_000_000
+MOST_ROWS_PER_PARTITION = 2_000_000
 
 
 def check_trainer_kind(kind: str) -> str:

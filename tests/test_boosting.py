@@ -22,6 +22,37 @@ def test_early_stopping_grows_each_tree_once(spark, monkeypatch):
     assert mdl.rmse_curve(cut, frame) == fitted.val_curve[:2]
 
 
+def test_one_partition_grows_all_trees_in_one_pass(spark, monkeypatch):
+    rows = spark.range(300).select((F.col("id") % 30).cast("double").alias("x"), (F.col("id") % 30 * F.col("id") % 7).cast("double").alias("y"))
+    passes, run = [], Booster._pass
+    monkeypatch.setattr(Booster, "_pass", lambda self, work: passes.append(1) or run(self, work))
+    settings = BoostingSettings(max_depth=3, max_bins=16)
+    booster = Booster(rows.coalesce(1), ["x"], "y", settings)
+    whole = booster.grow_to(8)
+    booster.close()
+    assert len(whole.trees) == 8 and len(passes) == 1
+    # Going on from where a fit stopped gives the same trees.
+    booster = Booster(rows.coalesce(1), ["x"], "y", settings)
+    booster.grow_to(3)
+    parts = booster.grow_to(8)
+    booster.close()
+    assert [t.value.tolist() for t in parts.trees] == [t.value.tolist() for t in whole.trees]
+
+
+def test_partitions_grow_the_trees_of_all_their_rows(spark):
+    rows = spark.range(400).select(
+        F.when(F.col("id") % 9 > 0, F.col("id") % 20).cast("double").alias("x"), (F.col("id") % 20 * 3 + F.col("id") % 9).cast("double").alias("y")
+    )
+    fitted = []
+    for parts in (1, 3):
+        booster = Booster(rows.repartition(parts, "x", "y"), ["x"], "y", BoostingSettings(max_depth=4, max_bins=16, subsample=1.0))
+        fitted.append(booster.grow_to(4))
+        booster.close()
+    for one, several in zip(fitted[0].trees, fitted[1].trees, strict=True):
+        assert (one.left.tolist(), one.bin.tolist()) == (several.left.tolist(), several.bin.tolist())
+        assert np.allclose(one.value, several.value)
+
+
 def test_best_split_of_a_node():
     # Bins 0 to 3 and one for missing values: count and sum.
     sums = np.array([[[[2, 2.0], [2, 2.0], [2, 20.0], [0, 0.0], [2, 20.0]]]])
