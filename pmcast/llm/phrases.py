@@ -203,8 +203,8 @@ def _mark(table: np.ndarray, counts: DataFrame, least: int) -> np.ndarray:
     return table
 
 
-def _count_phrases(chunks: DataFrame, sent: Broadcast) -> DataFrame:
-    """Occurrences of every marked phrase, by its text."""
+def _find_phrases(chunks: DataFrame, sent: Broadcast) -> DataFrame:
+    """Every marked phrase with its occurrences, added up within each task."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: dict[int, list] = {}
@@ -240,7 +240,14 @@ def _count_phrases(chunks: DataFrame, sent: Broadcast) -> DataFrame:
                 yield from rows()
         yield from rows()
 
-    found = chunks.mapInArrow(run, "lang string, phrase binary, size int, n long")
+    # A task passes on each of its phrases once, so as many tasks as cores pass on fewest, however many files there are.
+    few = chunks.coalesce(chunks.sparkSession.sparkContext.defaultParallelism)
+    return few.mapInArrow(run, "lang string, phrase binary, size int, n long")
+
+
+def _count_phrases(chunks: DataFrame, sent: Broadcast) -> DataFrame:
+    """Occurrences of every marked phrase, by its text."""
+    found = _find_phrases(chunks, sent)
     return found.groupBy("lang", F.col("phrase").cast("string").alias("phrase"), "size").agg(F.sum("n").alias("n"))
 
 

@@ -2,6 +2,9 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+from pyspark.sql import functions as F
+
 from pmcast.llm import phrases
 
 
@@ -56,6 +59,15 @@ def test_copies_share_chunks(spark):
     assert sum(r.words * r.times for r in chunks) == 40 * 3000
 
 
+def test_phrases_are_passed_on_once_a_core(spark):
+    texts = [(" ".join(f"w{(i * k) % 7}" for i in range(400)), "en") for k in range(1, 60)]
+    chunks = phrases.parse(spark.createDataFrame(texts, "text string, lang string")).repartition(40)
+    marked = spark.sparkContext.broadcast(np.full(phrases.TABLE_BITS // 8, 255, dtype=np.uint8))
+    found = phrases._find_phrases(chunks.select("*", F.xxhash64("lang").alias("tongue")), marked)
+    distinct = found.select("lang", "phrase").distinct().count()
+    assert 0 < found.count() <= distinct * spark.sparkContext.defaultParallelism
+
+
 def test_no_rows(spark):
     assert found(spark, [], 1, 10, 1) == []
     assert found(spark, [(None, None), ("", "en")], 1, 10, 1) == []
