@@ -27,7 +27,7 @@ from pmcast.operators.features import check_features
 TRAINER_KINDS = {"boosted_trees", "gbt", "xgboost"}
 
 # Up to this many rows, one task grows a tree sooner than several that wait for each other at every level.
-ROWS_PER_PARTITION = 150_000
+ROWS_PER_PARTITION = 500_000
 ENOUGH_PARTITIONS = 12
 MOST_ROWS_PER_PARTITION = 2_000_000
 

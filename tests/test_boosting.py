@@ -60,3 +60,10 @@ def test_best_split_of_a_node():
     assert (feature, cut, missing_left) == (0, 1, False)
     assert left.tolist() == [4, 4] and right.tolist() == [4, 40]
     assert best_splits(np.ones((1, 1, 5, 2)), np.array([[True]])) == [None]
+
+
+def test_rows_are_split_only_where_that_is_faster(spark):
+    rows = spark.range(550_000).select(F.lit("S").alias("station_id"), F.col("id").alias("ts"), F.col("id").alias("x"), F.col("id").alias("y"))
+    for usable, parts in ((250_000, 1), (550_000, 2)):
+        frame, n = mdl.training_frame(rows.where(F.col("id") < usable), ["x"], "y", ["station_id", "ts"])
+        assert (n, frame.rdd.getNumPartitions()) == (usable, parts)
