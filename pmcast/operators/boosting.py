@@ -12,6 +12,7 @@ gradient of the loss.  Missing values have a bin of their own and go to the side
 
 from __future__ import annotations
 
+import gc
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -372,7 +373,14 @@ class Booster:
 
     def _pass(self, work: Callable[[int, Iterator[tuple]], Iterator]) -> list:
         """What ``work`` makes of each partition's number and rows."""
-        found = self._rows.mapPartitionsWithIndex(work).collect()
+
+        def run(part: int, blocks: Iterator[tuple]) -> Iterator:
+            # Workers collect garbage after every task; what they have imported stays, and needs no search each time.
+            if not gc.get_freeze_count():
+                gc.freeze()
+            return work(part, blocks)
+
+        found = self._rows.mapPartitionsWithIndex(run).collect()
         if self._before:
             self._let_go()
         return found

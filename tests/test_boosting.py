@@ -1,5 +1,7 @@
 """Boosted trees: each tree is grown once, in few tasks, and splits are the best there are."""
 
+import gc
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -67,3 +69,9 @@ def test_rows_are_split_only_where_that_is_faster(spark):
     for usable, parts in ((250_000, 1), (550_000, 2)):
         frame, n = mdl.training_frame(rows.where(F.col("id") < usable), ["x"], "y", ["station_id", "ts"])
         assert (n, frame.rdd.getNumPartitions()) == (usable, parts)
+
+
+def test_workers_need_not_search_their_imports_for_garbage(spark):
+    booster = Booster(spark.range(20).selectExpr("id AS x", "id AS y").coalesce(2), ["x"], "y", BoostingSettings(max_bins=4))
+    assert all(booster._pass(lambda part, blocks: [gc.get_freeze_count()]))
+    booster.close()
