@@ -136,9 +136,16 @@ def apply_landings(store: ReadingStore, raw: DataFrame, portions: int = 1) -> No
     for i in range(min(portions, pending)):
         own = order.where((F.col("row_index") >= pending * i // portions) & (F.col("row_index") < pending * (i + 1) // portions))
         rows = raw.join(own.select("batch_file"), "batch_file", "left_semi") if portions > 1 else raw
-        offset = store.applied_batches().agg(F.max("batch_order")).first()[0] or 0
-        days = [r[0] for r in valid_pm25(rows).select(utc_date("ts")).distinct().collect()]
-        store.upsert(rows, batch_log(rows, store.table_of_days(days) if offset else None, offset).checkpoint())
+        # Every step below goes over these rows, so they are read and picked out once.
+        rows = rows.persist()
+        try:
+            offset = store.applied_batches().agg(F.max("batch_order")).first()[0] or 0
+            prior = None
+            if offset:
+                prior = store.table_of_days([r[0] for r in valid_pm25(rows).select(utc_date("ts")).distinct().collect()])
+            store.upsert(rows, batch_log(rows, prior, offset).checkpoint())
+        finally:
+            rows.unpersist()
 
 
 def merge_reading_batches(spark: SparkSession, data_dir: str) -> DataFrame:
