@@ -255,9 +255,13 @@ FEATURE_TABLE_COLUMNS = ["station_id", "ts", *FEATURES_15M, LABEL_15M]
 
 
 def write_feature_table(table: DataFrame, path: str) -> None:
-    """Write a feature table partitioned by UTC date, replacing only the dates it holds."""
+    """Write a feature table partitioned by UTC date, replacing only the dates it holds.
+
+    Each date is gathered first, so it makes one file, or a few if it is very large, and not one from every task.
+    """
     (
         table.withColumn("date", utc_date("ts"))
+        .hint("rebalance", "date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("date")

@@ -3,9 +3,11 @@
 from datetime import datetime, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
 from pmcast.config import SPEC_15M
 from pmcast.operators.series import resample, series_features, series_gaps
+from pmcast.plans.series import write_feature_table
 
 # One station on 2024-01-01 without the 01:15 bucket; values are made up for the test.
 GAP_SERIES = [
@@ -81,3 +83,9 @@ def test_resample_aligns_to_epoch_and_averages_sensors(spark):
     df = spark.createDataFrame(rows, "station_id string, ts timestamp, pm25 double")
     out = {r.ts.strftime("%H:%M"): (r.pm25, r.n_values) for r in resample(df).collect()}
     assert out == {"00:00": (15.0, 2), "00:15": (30.0, 1)}
+
+
+def test_each_date_of_a_feature_table_makes_one_file(spark, tmp_path):
+    ts = F.timestamp_seconds(F.lit(_ts("00:00").timestamp()) + F.col("id") * 900)
+    write_feature_table(spark.range(4 * 96).select(ts.alias("ts")).repartition(6), str(tmp_path))
+    assert [len(list(day.glob("*.parquet"))) for day in tmp_path.glob("date=*")] == [1] * 4
